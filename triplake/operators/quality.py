@@ -107,7 +107,7 @@ def _null_entries(total):
     )
 
 
-def _null_counts():
+def null_count_columns():
     return [F.count_if(F.col(name).isNull()).alias(f"nulls_{name}") for name in CONTRACT_COLUMNS]
 
 
@@ -116,11 +116,11 @@ def null_profile(raw: DataFrame) -> DataFrame:
 
     A NaN amount is not NULL. Percentages are 0 when there are no rows.
     """
-    counts = enforce_schema(raw).agg(F.count(F.lit(1)).alias("total"), *_null_counts())
+    counts = enforce_schema(raw).agg(F.count(F.lit(1)).alias("total"), *null_count_columns())
     return counts.select(F.explode(_null_entries(F.col("total"))).alias("e")).select("e.*")
 
 
-def _numeric_stats():
+def numeric_stat_columns():
     out = []
     for column, label in NUMERIC_PROFILE_COLUMNS:
         value = F.col(column).cast("double")
@@ -134,7 +134,7 @@ def _numeric_stats():
 
 def numeric_profile(clean: DataFrame) -> DataFrame:
     """Unrounded average, minimum and maximum of passengers, amount and minutes."""
-    return clean.agg(*_numeric_stats())
+    return clean.agg(*numeric_stat_columns())
 
 
 def pickup_range(clean: DataFrame) -> DataFrame:
@@ -155,8 +155,8 @@ def quality_report(trips: DataFrame, run_id: int | None = None, report_time: _dt
     when = report_time or _dt.datetime.now()
     agg = trips.agg(
         F.count(F.lit(1)).alias("total"),
-        *_null_counts(),
-        *_numeric_stats(),
+        *null_count_columns(),
+        *numeric_stat_columns(),
         F.min("tpep_pickup_datetime").alias("earliest_pickup"),
         F.max("tpep_pickup_datetime").alias("latest_pickup"),
     )

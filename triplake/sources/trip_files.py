@@ -116,3 +116,20 @@ def stamp_lineage(df: DataFrame, file_name: str | None = None, run_time: _dt.dat
         year.alias("ingestion_year"),
         month.alias("ingestion_month"),
     )
+
+
+def stamped_periods(
+    spark: SparkSession,
+    source_uri: str,
+    year: int = DEFAULT_YEAR,
+    months: tuple[int, ...] | list[int] = DEFAULT_MONTHS,
+    run_time: _dt.datetime | None = None,
+) -> DataFrame:
+    """Rows of the requested monthly files, each stamped with its own file's lineage."""
+    scan = scan_periods(spark, source_uri, year, months)
+    stamp = run_time or _dt.datetime.now()
+    united = None
+    for (y, m), frame in scan.frames.items():
+        part = stamp_lineage(frame, period_file_name(y, m), stamp)
+        united = part if united is None else united.unionByName(part, allowMissingColumns=True)
+    return united
