@@ -119,3 +119,18 @@ def test_enrich_keeps_every_row_and_one_run_time(spark, data_root):
     assert enriched.count() == clean.count()
     stamps = enriched.select("processing_timestamp").distinct().collect()
     assert len(stamps) == 1 and stamps[0][0] == run
+
+
+def test_minutes_are_wall_clock_in_any_session_zone(spark):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame(
+            [(1, 1.0, 5.0, dt.datetime(2023, 3, 12, 1, 50), dt.datetime(2023, 3, 12, 3, 10)),
+             (1, 1.0, 5.0, dt.datetime(1999, 12, 31, 23, 59, 59, 900000), dt.datetime(2000, 1, 1, 0, 0, 1))],
+            "VendorID long, passenger_count double, total_amount double, "
+            "tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz")
+        minutes = [r.trip_duration_minutes for r in cleaning.clean_trips(df).orderBy("tpep_pickup_datetime").collect()]
+        assert minutes == [2 / 60, 80.0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

@@ -127,3 +127,15 @@ def test_fare_stats_keep_the_last_day_of_may(spark):
     assert hourly[0].pickup_hour == 23 and hourly[0].avg_passenger_count == 2.5
     bands = {r.band: r for r in fare_stats.time_band_occupancy(fare_stats.hourly_occupancy_stats(clean)).collect()}
     assert len(bands) == 6 and bands["late_night"].hours_present == 1 and bands["lunch_time"].avg_passengers is None
+
+
+def test_timestamp_text_ignores_session_zone(spark):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2023, 3, 12, 2, 30),), (dt.datetime(2023, 1, 1, 0, 0, 0, 500),)],
+                                   "t timestamp_ntz")
+        out = [r[0] for r in df.select(X.timestamp_text("t")).collect()]
+        assert out == ["2023-03-12 02:30:00", "2023-01-01 00:00:00.000500"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

@@ -51,12 +51,15 @@ def r2(c: Column | str) -> Column:
 
 
 def whole_epoch_seconds(ts: Column | str) -> Column:
-    """Whole seconds from the wall-clock epoch to a zone-less timestamp.
+    """Whole seconds from 1970-01-01 00:00:00 to a zone-less timestamp, fraction cut off.
 
-    The difference is truncated to whole seconds, which for times after
-    1970 cuts the fraction of a second off the timestamp.
+    Built from the calendar fields of the wall-clock value (days since the
+    epoch, hour, minute, second), so no session time zone or daylight-saving
+    change takes part.
     """
-    return F.timestamp_diff("SECOND", F.lit(_NTZ_EPOCH).cast("timestamp_ntz"), _col(ts))
+    t = _col(ts)
+    days = F.datediff(F.to_date(t), F.lit(_NTZ_EPOCH[:10]).cast("date")).cast("long")
+    return days * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
 
 
 def trip_duration_minutes(pickup: Column | str, dropoff: Column | str) -> Column:
@@ -149,8 +152,14 @@ def period_from_file_name(name: Column | str) -> tuple[Column, Column]:
 
 
 def timestamp_text(ts: Column | str) -> Column:
-    """'yyyy-MM-dd HH:mm:ss', plus '.' and six digits only when the fraction is not zero."""
-    t = _col(ts)
+    """'yyyy-MM-dd HH:mm:ss', plus '.' and six digits only when the fraction is not zero.
+
+    Works from the zone-less value's own text, so the session time zone
+    never shifts it.
+    """
+    text = _col(ts).cast("timestamp_ntz").cast("string")
+    fraction = F.rpad(F.substring(text, 21, 6), 6, "0")
     return F.when(
-        F.date_format(t, "SSSSSS") == F.lit("000000"), F.date_format(t, "yyyy-MM-dd HH:mm:ss")
-    ).otherwise(F.date_format(t, "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+        text.isNotNull(),
+        F.concat(F.substring(text, 1, 19), F.when(F.length(text) > 19, F.concat(F.lit("."), fraction)).otherwise(F.lit(""))),
+    )
