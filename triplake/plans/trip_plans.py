@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.operators import cleaning, fare_stats, marts, quality, reports
+from triplake.operators import cleaning, fare_stats, forecast, marts, quality, reports
 from triplake.session import work_location
 from triplake.sources.tables import read_dataset
 
@@ -230,3 +230,11 @@ def time_band_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analysis_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return fare_stats.analysis_completeness(clean(spark, data_dir))
+
+
+# Demand forecast.
+
+def hourly_demand_forecast(spark: SparkSession, data_dir: str, horizon_days: int = 7) -> DataFrame:
+    """Trips per pickup zone and hour for the week after the latest source file's month."""
+    start = forecast.next_period_start(raw_trips(spark, data_dir))
+    return forecast.forecast_hourly_demand(enriched(spark, data_dir), start, horizon_days)
