@@ -6,7 +6,7 @@ import pytest
 
 from oracle import assert_matches
 from triplake.operators import cleaning, fare_stats, marts, quality, reports, runlog
-from triplake.plans import runlog_plans, trip_plans
+from triplake.plans import quality_plans, runlog_plans, trip_plans
 
 CASES = {
     "enforce_schema": (trip_plans.enforce_schema, cleaning.CONVERTED_TRIPS_SQL),
@@ -48,6 +48,7 @@ CASES = {
     "hourly_occupancy_summary": (trip_plans.hourly_occupancy_summary, fare_stats.HOURLY_OCCUPANCY_SUMMARY_SQL),
     "time_band_occupancy": (trip_plans.time_band_occupancy, fare_stats.TIME_BAND_OCCUPANCY_SQL),
     "analysis_completeness": (trip_plans.analysis_completeness, fare_stats.ANALYSIS_COMPLETENESS_SQL),
+    "quality_report_trend": (quality_plans.quality_report_trend, quality.QUALITY_REPORT_TREND_SQL),
     "run_audit_summary": (runlog_plans.run_audit_summary, runlog.RUN_AUDIT_SUMMARY_SQL),
     "failed_steps_by_layer": (runlog_plans.failed_steps_by_layer, runlog.FAILED_STEPS_BY_LAYER_SQL),
     "layer_duration_stats": (runlog_plans.layer_duration_stats, runlog.LAYER_DURATION_STATS_SQL),

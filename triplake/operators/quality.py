@@ -267,3 +267,53 @@ PICKUP_RANGE_SQL = f"""
 SELECT min(tpep_pickup_datetime) AS earliest_pickup, max(tpep_pickup_datetime) AS latest_pickup
 FROM ({CLEAN_TRIPS_SQL}) c
 """
+
+
+def quality_report_trend(reports: DataFrame) -> DataFrame:
+    """Per calendar month of the report time: reports, failures and profiled volumes.
+
+    Exact repeats of a report row (a report appended twice) count once. A
+    report failed when it carries an error or no row count. Reports with
+    non-zero NULL counts come from the layout that profiled rows before
+    cleaning. Grouping by month is a partial aggregate, so a month with
+    most of the reports is combined inside each task first.
+    """
+    distinct = reports.dropDuplicates()
+    report_time = F.col("report_timestamp").try_cast("timestamp_ntz")
+    failed = F.col("error").isNotNull() | F.col("total_records").isNull()
+    nulls = F.aggregate(
+        F.coalesce(F.col("null_analysis"), F.array().cast(T.ArrayType(NULL_ENTRY_TYPE))),
+        F.lit(0).cast("long"),
+        lambda acc, e: acc + F.coalesce(e["null_count"], F.lit(0).cast("long")),
+    )
+    return (
+        distinct.withColumn("report_month", F.format_string("%04d-%02d", F.year(report_time), F.month(report_time)))
+        .groupBy("report_month")
+        .agg(
+            F.count(F.lit(1)).alias("reports"),
+            F.count_if(failed).alias("failed_reports"),
+            F.count_if(~failed & (nulls > 0)).alias("reports_with_null_counts"),
+            F.avg("total_records").alias("avg_total_records"),
+            F.min("total_records").alias("min_total_records"),
+            F.max("total_records").alias("max_total_records"),
+            F.avg(F.col("numeric_statistics.avg_trip_duration")).alias("avg_trip_duration"),
+        )
+        .orderBy("report_month")
+    )
+
+
+# Reference SQL (DuckDB dialect) over a view named quality_reports.
+QUALITY_REPORT_TREND_SQL = """
+SELECT strftime(TRY_CAST(report_timestamp AS TIMESTAMP), '%Y-%m') AS report_month,
+       count(*) AS reports,
+       count(*) FILTER (WHERE error IS NOT NULL OR total_records IS NULL) AS failed_reports,
+       count(*) FILTER (WHERE NOT (error IS NOT NULL OR total_records IS NULL)
+                        AND coalesce(list_sum([coalesce(e.null_count, 0) FOR e IN null_analysis]), 0) > 0)
+         AS reports_with_null_counts,
+       avg(total_records) AS avg_total_records, min(total_records) AS min_total_records,
+       max(total_records) AS max_total_records,
+       avg(numeric_statistics.avg_trip_duration) AS avg_trip_duration
+FROM (SELECT DISTINCT * FROM quality_reports) d
+GROUP BY 1
+ORDER BY 1
+"""
