@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from triplake.functions.expressions import whole_epoch_seconds
+
 # Layout of the run log.
 RUN_LOG_SCHEMA = T.StructType(
     [
@@ -37,9 +39,23 @@ def distinct_events(steps: DataFrame) -> DataFrame:
     return steps.dropDuplicates().withColumn("event_time", F.col("timestamp").try_cast("timestamp_ntz"))
 
 
-def _status_rank():
-    # A layer's end event sorts after its start when both share a time.
-    return F.when(F.col("status") == "started", F.lit(0)).otherwise(F.lit(1))
+# Status codes; at equal times a higher code counts as the later event.
+_STATUS_CODES = {"started": 0, "completed": 1, "failed": 2}
+
+
+def _event_order():
+    """Event time and status folded into one long: wall-clock microseconds * 4 + status code.
+
+    A single long keeps the per-run "last event" a plain maximum, which
+    Spark aggregates in its hash aggregate, and puts an end event after a
+    start logged at the same time. The microseconds come from the calendar
+    fields, so no session time zone takes part.
+    """
+    t = F.col("event_time")
+    micros = whole_epoch_seconds(t) * 1_000_000 + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("long") % 1_000_000
+    status = F.col("status")
+    code = F.when(status == "completed", _STATUS_CODES["completed"]).when(status == "failed", _STATUS_CODES["failed"]).otherwise(0)
+    return micros * 4 + code
 
 
 def run_audit_summary(steps: DataFrame) -> DataFrame:
@@ -49,12 +65,11 @@ def run_audit_summary(steps: DataFrame) -> DataFrame:
     its last event is a completion and 'incomplete' when it is not.
     """
     events = distinct_events(steps)
-    last_status = F.max_by("status", F.struct(F.col("event_time"), _status_rank()))
     per_run = events.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("total_steps"),
         F.count_if(F.col("status") == "completed").alias("successful_steps"),
         F.count_if(F.col("status") == "failed").alias("failed_steps"),
-        last_status.alias("last_status"),
+        F.max(_event_order()).alias("last_event"),
     )
     return per_run.select(
         "run_id",
@@ -62,7 +77,7 @@ def run_audit_summary(steps: DataFrame) -> DataFrame:
         "successful_steps",
         "failed_steps",
         F.when(F.col("failed_steps") > 0, "failed")
-        .when(F.col("last_status") == "completed", "completed")
+        .when(F.col("last_event") % 4 == _STATUS_CODES["completed"], "completed")
         .otherwise("incomplete")
         .alias("run_status"),
     )
