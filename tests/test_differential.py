@@ -29,6 +29,7 @@ CASES = {
     "mart_vendor": (trip_plans.mart_vendor, marts.VENDOR_MART_SQL),
     "mart_day_type": (trip_plans.mart_day_type, marts.DAY_TYPE_MART_SQL),
     "trips_by_day_part": (trip_plans.trips_by_day_part, marts.DAY_PART_MART_SQL),
+    "trips_by_pickup_zone": (trip_plans.trips_by_pickup_zone, marts.ZONE_MONTHLY_MART_SQL),
     "mart_reconciliation": (trip_plans.mart_reconciliation, marts.MART_RECONCILIATION_SQL),
     "answer_monthly_fare": (trip_plans.answer_monthly_fare, reports.ANSWER_MONTHLY_FARE_SQL),
     "answer_hourly_passengers": (trip_plans.answer_hourly_passengers, reports.ANSWER_HOURLY_PASSENGERS_SQL),

@@ -127,6 +127,26 @@ def day_part_mart(cube: DataFrame) -> DataFrame:
     return cube.groupBy(day_part("pickup_hour").alias("day_part")).agg(*standard_measures())
 
 
+def zone_monthly_mart(enriched: DataFrame) -> DataFrame:
+    """Per pickup zone, year and month: standard measures.
+
+    Built straight from the trips (zones are not in the cube). The partial
+    aggregate combines a hot zone's rows inside each task, so a zone with a
+    large share of all trips does not load one task.
+    """
+    return (
+        enriched.groupBy("PULocationID", "pickup_year", "pickup_month")
+        .agg(
+            F.count(F.lit(1)).alias("total_trips"),
+            r2(F.avg("total_amount")).alias("avg_total_amount"),
+            r2(F.avg("passenger_count")).alias("avg_passenger_count"),
+            r2(F.avg("trip_duration_minutes")).alias("avg_trip_duration_minutes"),
+            r2(F.sum("total_amount")).alias("total_revenue"),
+        )
+        .orderBy("PULocationID", "pickup_year", "pickup_month")
+    )
+
+
 def kpi_mart(cube: DataFrame, run_time: _dt.datetime | None = None) -> DataFrame:
     """One row of business KPIs, also on empty input (then 0 trips and NULL values).
 
@@ -247,6 +267,13 @@ FROM ({ENRICHED_TRIPS_SQL}) t
 GROUP BY 1
 """
 
+ZONE_MONTHLY_MART_SQL = f"""
+SELECT PULocationID, pickup_year, pickup_month, {_STANDARD_SQL}
+FROM ({ENRICHED_TRIPS_SQL}) t
+GROUP BY PULocationID, pickup_year, pickup_month
+ORDER BY PULocationID, pickup_year, pickup_month
+"""
+
 # The KPI row without its run-time column.
 KPI_MART_SQL = f"""
 SELECT total_trips, overall_avg_fare, total_revenue, overall_avg_passengers, overall_avg_duration,

@@ -110,6 +110,11 @@ def pickup_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.pickup_range(clean(spark, data_dir))
 
 
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nested quality report (row count, NULL and numeric profiles, pickup range) of the clean trips."""
+    return quality.quality_report(clean(spark, data_dir))
+
+
 def file_period_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.file_period_mismatch(raw_trips(spark, data_dir))
 
@@ -140,6 +145,10 @@ def mart_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(marts.kpi_mart(cube(spark, data_dir)), "gold_kpis")
 
 
+def trips_by_pickup_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.zone_monthly_mart(enriched(spark, data_dir))
+
+
 def trips_by_day_part(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.day_part_mart(cube(spark, data_dir))
 

@@ -35,13 +35,21 @@ def build_session(master: str | None = None, app_name: str = "triplake", shuffle
     return builder.getOrCreate()
 
 
+def _checkpoint_dir(spark: SparkSession) -> str | None:
+    """The context's checkpoint folder; None when unset or when the session has no local context."""
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:  # a remote (Spark Connect) session exposes no SparkContext
+        return None
+
+
 def shared_root(spark: SparkSession) -> str:
     """The session's shared folder for work data.
 
     The checkpoint folder named by the cluster (``spark.checkpoint.dir``)
     when it is set, else the session's warehouse folder.
     """
-    checkpoint = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    checkpoint = _checkpoint_dir(spark) or spark.conf.get("spark.checkpoint.dir", None)
     if checkpoint:
         return checkpoint.rstrip("/")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
@@ -60,7 +68,7 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     it back. Either way a lost executor recomputes nothing upstream.
     """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
+    if _checkpoint_dir(spark):
         return df.checkpoint(eager=True)
     path = work_location(spark, name)
     df.write.parquet(path)
