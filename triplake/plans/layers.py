@@ -228,8 +228,9 @@ def gold_job(
 ) -> GoldResult:
     """Write the five marts from one scan of the clean table and answer the business questions.
 
-    The trip cube is stored in shared storage first, so the five mart
-    writes read a few thousand rows instead of the clean table.
+    The trip cube is stored in shared storage first (one scan of the clean
+    table), so the five mart writes read a few thousand rows instead of the
+    clean table.
     """
     silver = spark.table(tables.qualified(lake.database, tables.SILVER_TABLE))
     cube = materialize(marts.trip_cube(silver), "trip_cube")

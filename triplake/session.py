@@ -61,15 +61,14 @@ def work_location(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
-    """Cut a plan's lineage by storing its rows in shared storage.
+    """Cut a plan's lineage by storing its rows in shared storage and reading them back.
 
-    Uses a reliable checkpoint when the session has a checkpoint folder,
-    otherwise writes a Parquet table under the warehouse folder and reads
-    it back. Either way a lost executor recomputes nothing upstream.
+    The rows are written once as Parquet under the session's shared folder
+    (the checkpoint folder when set). Unlike an eager ``checkpoint()``,
+    which runs the plan once to count and again to save, the plan runs a
+    single time, and a lost executor afterwards recomputes nothing upstream.
     """
     spark = df.sparkSession
-    if _checkpoint_dir(spark):
-        return df.checkpoint(eager=True)
     path = work_location(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
