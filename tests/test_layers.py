@@ -138,3 +138,17 @@ def test_failed_run_is_logged_and_resumed(spark, source, lake):
     assert (False, "bronze", "started") not in events
     trips = layers.read_mart(spark, lake, "monthly").agg(F.sum("total_trips")).collect()[0][0]
     assert trips == layers.read_silver(spark, lake).count()
+
+
+def test_reload_of_a_smaller_file_empties_its_partitions(spark, source, lake, scratch):
+    layers.bronze_job(spark, lake, source)
+    layers.silver_job(spark, lake)
+    other_files = layers.read_silver(spark, lake).filter(~F.col("source_file").contains("2023-03")).count()
+    smaller = f"{scratch}/smaller"
+    t = dt.datetime(2023, 3, 9, 9)
+    spark.createDataFrame([(1, t, t + dt.timedelta(minutes=7), 1.0, 12.0, 2.0)], DDL).write.parquet(
+        f"{smaller}/{trip_files.period_file_name(2023, 3)}")
+    after = layers.reload_silver_month(spark, lake, smaller, month=3)
+    assert after.filter(F.col("source_file").contains("2023-03")).count() == 1
+    assert after.count() == other_files + 1
+    assert after.filter((F.col("pickup_month") == 4) & F.col("source_file").contains("2023-03")).count() == 0

@@ -21,6 +21,7 @@ import datetime as _dt
 import logging
 import time
 import traceback
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -365,9 +366,9 @@ def reload_silver_month(
     rewritten: their rows from other files are kept as they are, the file's
     rows are replaced by freshly cleaned ones, and every other partition is
     untouched. The new partition contents are staged in shared storage and
-    then swapped in with a dynamic partition overwrite, so reading and
-    overwriting the same table never overlap. Reloading twice gives the same
-    rows.
+    then swapped in one static partition overwrite per touched partition, so
+    reading and overwriting the same table never overlap and a partition
+    left without rows is emptied. Reloading twice gives the same rows.
     """
     bronze_job(spark, lake, source_uri, year, [month], run_time)
     file_name = period_file_name(year, month)
@@ -391,19 +392,19 @@ def reload_silver_month(
     staged = kept.unionByName(fresh.select(*silver.columns))
     stage_path = work_location(spark, "silver_reload")
     staged.write.partitionBy(*PARTITION_COLUMNS).parquet(stage_path)
-    restaged = spark.read.parquet(stage_path)
-    present = {(r.pickup_year, r.pickup_month) for r in restaged.select(*PARTITION_COLUMNS).distinct().collect()}
-    previous_mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    view = f"silver_reload_{uuid.uuid4().hex[:12]}"
+    spark.read.schema(staged.schema).parquet(stage_path).createOrReplaceTempView(view)
+    data_columns = ", ".join(f"`{c}`" for c in silver.columns if c not in PARTITION_COLUMNS)
     try:
-        restaged.select(*silver.columns).write.insertInto(silver_name, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous_mode)
-    for r in touched:
-        if (r.pickup_year, r.pickup_month) not in present:
+        for r in touched:
+            # A static partition overwrite replaces exactly this partition, also when it ends up empty.
             spark.sql(
-                f"ALTER TABLE {silver_name} DROP IF EXISTS PARTITION "
-                f"(pickup_year={r.pickup_year}, pickup_month={r.pickup_month})"
+                f"INSERT OVERWRITE TABLE {silver_name} "
+                f"PARTITION (pickup_year={r.pickup_year}, pickup_month={r.pickup_month}) "
+                f"SELECT {data_columns} FROM {view} "
+                f"WHERE pickup_year = {r.pickup_year} AND pickup_month = {r.pickup_month}"
             )
+    finally:
+        spark.catalog.dropTempView(view)
     spark.catalog.refreshTable(silver_name)
     return read_silver(spark, lake)
