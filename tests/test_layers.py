@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from triplake import cli
 from triplake.operators import cleaning, marts
 from triplake.plans import layers
 from triplake.sources import tables, trip_files
@@ -152,3 +153,21 @@ def test_reload_of_a_smaller_file_empties_its_partitions(spark, source, lake, sc
     assert after.filter(F.col("source_file").contains("2023-03")).count() == 1
     assert after.count() == other_files + 1
     assert after.filter((F.col("pickup_month") == 4) & F.col("source_file").contains("2023-03")).count() == 0
+
+
+def test_attach_lake_in_a_new_catalog_database(spark, source, lake):
+    layers.run_layers(spark, lake, source)
+    again = layers.Lake(lake.root, database=lake.database + "_again")
+    attached = layers.attach_lake(spark, again)
+    assert "silver_taxi_trips_clean" in attached and "bronze_taxi_data_2023_02" in attached
+    assert layers.read_silver(spark, again).count() == layers.read_silver(spark, lake).count()
+    assert sorted(map(tuple, layers.read_mart(spark, again, "monthly").collect())) == sorted(
+        map(tuple, layers.read_mart(spark, lake, "monthly").collect()))
+    status = {r.layer: r.table_count for r in tables.layer_status(spark, again.database).collect()}
+    assert status == {"bronze": 3, "silver": 1, "gold": 5}
+
+
+def test_command_line_runs_the_layers(spark, source, lake):
+    assert cli.main(["run", "--source", source, "--lake", lake.root, "--database", lake.database, "--months", "1-3"]) == 0
+    assert layers.read_mart(spark, lake, "monthly").count() > 0
+    assert cli.parse_args(["run", "--source", "a", "--lake", "b", "--months", "1,3-4"]).months == [1, 3, 4]

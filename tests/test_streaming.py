@@ -1,6 +1,7 @@
 """Streaming jobs restart from their checkpoints without losing or repeating rows."""
 
 import datetime as dt
+import time
 
 from triplake.operators import cleaning, marts
 from triplake.streaming import jobs
@@ -55,3 +56,21 @@ def test_mart_stream_equals_batch_marts(spark, scratch):
     assert sorted(map(tuple, spark.read.parquet(monthly).collect())) == want_m
     want_h = sorted(map(tuple, marts.hourly_mart(cube).collect()))
     assert sorted(map(tuple, spark.read.parquet(hourly).collect())) == want_h
+
+
+def test_bronze_stream_stopped_mid_way_loses_and_repeats_nothing(spark, scratch):
+    landing, bronze, cp = f"{scratch}/landing", f"{scratch}/bronze", f"{scratch}/cp"
+    for month, n in [(1, 11), (2, 12), (3, 13), (4, 14)]:
+        _batch(spark, month, n).coalesce(1).write.mode("append").parquet(landing)
+    first = jobs.start_bronze_stream(
+        jobs.trip_stream(spark, landing, max_files_per_trigger=1), bronze, cp, available_now=False, interval="0 seconds")
+    deadline = time.time() + 120
+    while not [p for p in first.recentProgress if p["numInputRows"] > 0] and time.time() < deadline:
+        time.sleep(0.2)
+    first.stop()
+    landed_before_restart = spark.read.parquet(bronze).count() if first.recentProgress else 0
+    assert 0 < landed_before_restart < 50
+    second = jobs.start_bronze_stream(jobs.trip_stream(spark, landing, max_files_per_trigger=1), bronze, cp)
+    second.awaitTermination()
+    counts = {r.ingestion_month: r.record_count for r in jobs.bronze_file_counts(spark, bronze).collect()}
+    assert counts == {1: 11, 2: 12, 3: 13, 4: 14}

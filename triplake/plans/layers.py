@@ -247,6 +247,44 @@ def gold_job(
     )
 
 
+def _child_folders(spark: SparkSession, path: str) -> list[str]:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return []
+    return sorted(str(st.getPath().getName()) for st in fs.listStatus(jvm_path) if st.isDirectory())
+
+
+def attach_lake(spark: SparkSession, lake: Lake) -> list[str]:
+    """Register a lake's stored tables in this session's catalog; returns the tables attached.
+
+    For sessions whose catalog does not persist between processes: bronze
+    months are found by their ``year=/month=`` folders, the clean table's
+    partitions are recovered from its folders, and the quality history and
+    marts are attached where their folders exist.
+    """
+    tables.ensure_database(spark, lake.database)
+    wanted: dict[str, str] = {}
+    for year_dir in _child_folders(spark, f"{lake.root}/bronze"):
+        for month_dir in _child_folders(spark, f"{lake.root}/bronze/{year_dir}"):
+            y, m = int(year_dir.split("=")[1]), int(month_dir.split("=")[1])
+            wanted[bronze_table_name(y, m)] = lake.bronze_path(y, m)
+    for name, path in [(tables.SILVER_TABLE, lake.silver_path), (tables.QUALITY_TABLE, lake.quality_path)]:
+        wanted[name] = path
+    for mart in tables.GOLD_TABLES:
+        wanted[tables.GOLD_TABLES[mart]] = lake.gold_path(mart)
+    attached = []
+    for name, path in wanted.items():
+        folder, leaf = path.rsplit("/", 1)
+        if leaf not in _child_folders(spark, folder) or tables.table_exists(spark, lake.database, name):
+            continue
+        spark.catalog.createTable(f"{lake.database}.{name}", path=path, source="parquet")
+        if name == tables.SILVER_TABLE:
+            spark.sql(f"ALTER TABLE {tables.qualified(lake.database, name)} RECOVER PARTITIONS")
+        attached.append(name)
+    return attached
+
+
 def read_mart(spark: SparkSession, lake: Lake, mart: str) -> DataFrame:
     return spark.table(tables.qualified(lake.database, tables.GOLD_TABLES[mart]))
 
