@@ -1,6 +1,6 @@
 """Command line for the layer jobs, meant for ``spark-submit``.
 
-    spark-submit -m triplake run --source s3a://bucket/landing --lake s3a://bucket/lake --months 1-5
+    spark-submit --py-files triplake.zip triplake/__main__.py run --source s3a://bucket/landing --lake s3a://bucket/lake --months 1-5
     python -m triplake run --source ... --lake ... --skip bronze --resume --report s3a://bucket/reports/run
     python -m triplake reload --source ... --lake ... --year 2023 --month 2
 
