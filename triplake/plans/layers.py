@@ -22,6 +22,7 @@ import logging
 import time
 import traceback
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -76,6 +77,24 @@ class Lake:
         return f"{self.root}/silver/quarantine"
 
 
+def run_concurrently(tasks: list, max_workers: int = 4) -> None:
+    """Run independent Spark actions from a few driver threads, then raise the first failure.
+
+    Each task is its own Spark job (one month's bronze write, one mart's
+    write); submitting them together lets the scheduler fill idle executors
+    with the next job instead of waiting for the slowest task of each.
+    """
+    if len(tasks) <= 1:
+        for task in tasks:
+            task()
+        return
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(task) for task in tasks]
+    errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
+
+
 def silver_column_order(columns: list[str]) -> list[str]:
     """Clean-table column order: trip columns, minutes, calendar parts, then bronze lineage."""
     derived = [cleaning.DURATION_COLUMN, *cleaning.ENRICH_COLUMNS]
@@ -114,9 +133,15 @@ def bronze_job(
     """
     tables.ensure_database(spark, lake.database)
     scan = scan_periods(spark, source_uri, year, months)
-    for (y, m), frame in scan.frames.items():
-        stamped = stamp_lineage(frame, period_file_name(y, m), run_time)
-        tables.write_table(stamped, lake.database, bronze_table_name(y, m), lake.bronze_path(y, m))
+    stamp = run_time or _dt.datetime.now()
+    run_concurrently(
+        [
+            (lambda y=y, m=m, frame=frame: tables.write_table(
+                stamp_lineage(frame, period_file_name(y, m), stamp), lake.database, bronze_table_name(y, m), lake.bronze_path(y, m)
+            ))
+            for (y, m), frame in scan.frames.items()
+        ]
+    )
     if scan.skipped:
         log.warning("bronze skipped months without a file: %s", scan.skipped)
     inventory = tables.table_inventory(spark, lake.database, tables.BRONZE_PREFIX)
@@ -236,8 +261,14 @@ def gold_job(
     silver = spark.table(tables.qualified(lake.database, tables.SILVER_TABLE))
     cube = materialize(marts.trip_cube(silver), "trip_cube")
     built = marts.build_marts(cube, target_month, run_time or _dt.datetime.now())
-    for name, frame in built.items():
-        tables.write_table(frame.coalesce(1), lake.database, tables.GOLD_TABLES[name], lake.gold_path(name))
+    run_concurrently(
+        [
+            (lambda name=name, frame=frame: tables.write_table(
+                frame.coalesce(1), lake.database, tables.GOLD_TABLES[name], lake.gold_path(name)
+            ))
+            for name, frame in built.items()
+        ]
+    )
     stored = {name: spark.table(tables.qualified(lake.database, t)) for name, t in tables.GOLD_TABLES.items()}
     return GoldResult(
         marts=stored,
@@ -367,7 +398,7 @@ def run_layers(
             try:
                 jobs[layer]()
                 if validate:
-                    row = tables.layer_status(spark, lake.database).filter(F.col("layer") == layer).first()
+                    row = tables.layer_status(spark, lake.database, layers=(layer,)).first()
                     if row is not None and row.status != "valid":
                         message = f"{layer} layer is {row.status} after loading"
                         if strict:

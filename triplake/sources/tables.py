@@ -53,7 +53,7 @@ def write_table(
 
 
 def table_exists(spark: SparkSession, database: str, table: str) -> bool:
-    return spark.catalog.tableExists(table, database)
+    return spark.catalog.tableExists(f"{database}.{table}")
 
 
 def tables_with_prefix(spark: SparkSession, database: str, prefix: str) -> list[str]:
@@ -136,8 +136,9 @@ def layer_status(
     bronze_prefix: str = BRONZE_PREFIX,
     silver_table: str = SILVER_TABLE,
     gold_tables: dict[str, str] | None = None,
+    layers: tuple[str, ...] = ("bronze", "silver", "gold"),
 ) -> DataFrame:
-    """Status, tables found and rows of the bronze, silver and gold layers.
+    """Status, tables found and rows of the bronze, silver and gold layers (or of ``layers``).
 
     Bronze is 'valid' when its tables hold rows, else 'empty'; silver adds
     'not_found'; gold is 'valid' only when all marts exist and hold rows,
@@ -145,26 +146,31 @@ def layer_status(
     """
     gold = list((gold_tables or GOLD_TABLES).values())
     frames = []
-    try:
-        names = tables_with_prefix(spark, database, bronze_prefix)
-        frames.append(_layer_summary(spark, database, "bronze", names, None) if names else _status_row(spark, "bronze", "empty"))
-    except Exception:  # a broken catalog entry must not hide the other layers
-        frames.append(_status_row(spark, "bronze", "error"))
-    try:
-        if table_exists(spark, database, silver_table):
-            frames.append(_layer_summary(spark, database, "silver", [silver_table], None))
-        else:
-            frames.append(_status_row(spark, "silver", "not_found"))
-    except Exception:
-        frames.append(_status_row(spark, "silver", "error"))
-    try:
-        found = [t for t in gold if table_exists(spark, database, t)]
-        if found:
-            frames.append(_layer_summary(spark, database, "gold", found, len(gold)))
-        else:
-            frames.append(_status_row(spark, "gold", "incomplete"))
-    except Exception:
-        frames.append(_status_row(spark, "gold", "error"))
+    if "bronze" in layers:
+        try:
+            names = tables_with_prefix(spark, database, bronze_prefix)
+            frames.append(
+                _layer_summary(spark, database, "bronze", names, None) if names else _status_row(spark, "bronze", "empty")
+            )
+        except Exception:  # a broken catalog entry must not hide the other layers
+            frames.append(_status_row(spark, "bronze", "error"))
+    if "silver" in layers:
+        try:
+            if table_exists(spark, database, silver_table):
+                frames.append(_layer_summary(spark, database, "silver", [silver_table], None))
+            else:
+                frames.append(_status_row(spark, "silver", "not_found"))
+        except Exception:
+            frames.append(_status_row(spark, "silver", "error"))
+    if "gold" in layers:
+        try:
+            found = [t for t in gold if table_exists(spark, database, t)]
+            if found:
+                frames.append(_layer_summary(spark, database, "gold", found, len(gold)))
+            else:
+                frames.append(_status_row(spark, "gold", "incomplete"))
+        except Exception:
+            frames.append(_status_row(spark, "gold", "error"))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
