@@ -171,3 +171,10 @@ def test_command_line_runs_the_layers(spark, source, lake):
     assert cli.main(["run", "--source", source, "--lake", lake.root, "--database", lake.database, "--months", "1-3"]) == 0
     assert layers.read_mart(spark, lake, "monthly").count() > 0
     assert cli.parse_args(["run", "--source", "a", "--lake", "b", "--months", "1,3-4"]).months == [1, 3, 4]
+
+
+def test_silver_without_rebalance_stores_the_same_rows(spark, source, lake):
+    layers.bronze_job(spark, lake, source)
+    shuffled = Counter(map(tuple, layers.silver_job(spark, lake, run_time=dt.datetime(2024, 1, 1)).table.collect()))
+    local = layers.silver_job(spark, lake, run_time=dt.datetime(2024, 1, 1), rebalance=False).table
+    assert Counter(map(tuple, local.collect())) == shuffled

@@ -47,3 +47,21 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     one = marts.monthly_mart(marts.trip_cube(cleaning.enrich_trips(cleaning.clean_trips(raw.repartition(1)))))
     many = marts.monthly_mart(marts.trip_cube(cleaning.enrich_trips(cleaning.clean_trips(raw.repartition(13)))))
     assert one.collect() == many.collect()
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+
+    def snapshot():
+        c = trip_plans.cube(spark, data_dir)
+        return [marts.monthly_mart(c).collect(), marts.hourly_mart(c).collect(), marts.day_type_mart(c).collect(),
+                trip_plans.business_summary(spark, data_dir).collect(), trip_plans.clean_trips(spark, data_dir).collect()]
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    base = snapshot()
+    try:
+        for zone in ["America/New_York", "Asia/Kolkata"]:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert snapshot() == base, zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

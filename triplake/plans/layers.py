@@ -168,16 +168,22 @@ def refine(bronze: DataFrame, rules: cleaning.QualityRules = cleaning.DEFAULT_RU
     return enriched.select(*silver_column_order(enriched.columns))
 
 
-def write_silver(rows: DataFrame, lake: Lake) -> None:
+def write_silver(rows: DataFrame, lake: Lake, rebalance: bool = True) -> None:
     """Replace the clean table with ``rows``, partitioned by pickup year and month.
 
-    A rebalance on the partition columns before the write gives each
-    partition few, large files, and adaptive execution splits a partition
-    that holds a large share of the rows across several tasks.
+    With ``rebalance`` (the default) the rows are shuffled by the partition
+    columns first: each partition gets few, large files, and adaptive
+    execution splits a partition that holds a large share of the rows
+    across several tasks. Without it nothing is shuffled and every input
+    task writes its rows straight into their partitions; because bronze
+    keeps one folder per source month and nearly all of a month's pickups
+    fall in that month, a task then writes one large file and a few small
+    ones for late or stray pickups. That trades more small files for
+    skipping the one shuffle of the whole clean data set.
     """
     tables.ensure_database(rows.sparkSession, lake.database)
     tables.write_table(
-        rows.hint("rebalance", *PARTITION_COLUMNS),
+        rows.hint("rebalance", *PARTITION_COLUMNS) if rebalance else rows,
         lake.database,
         tables.SILVER_TABLE,
         lake.silver_path,
@@ -207,6 +213,7 @@ def silver_job(
     rules: cleaning.QualityRules = cleaning.DEFAULT_RULES,
     run_id: int | None = None,
     run_time: _dt.datetime | None = None,
+    rebalance: bool = True,
 ) -> SilverResult:
     """Build the clean table from all bronze months and append the run's quality report.
 
@@ -231,7 +238,7 @@ def silver_job(
         )
     )
     enriched = cleaning.enrich_trips(kept, when)
-    write_silver(enriched.select(*silver_column_order(enriched.columns)), lake)
+    write_silver(enriched.select(*silver_column_order(enriched.columns)), lake, rebalance)
     counts, prof = before.get, profile.get
     report = _observed_report(spark, prof, run_id, when)
     tables.write_table(report.coalesce(1), lake.database, tables.QUALITY_TABLE, lake.quality_path, mode="append")
@@ -369,6 +376,7 @@ def run_layers(
     target_month: int = 5,
     run_id: int | None = None,
     run_time: _dt.datetime | None = None,
+    silver_rebalance: bool = True,
 ) -> RunResult:
     """Run bronze, silver and gold in order, logging every step.
 
@@ -377,7 +385,8 @@ def run_layers(
     even then. With ``validate`` the layer status is checked after each
     layer (advisory unless ``strict``). With ``resume`` the layers completed
     by a previous failed run are skipped. Every write replaces its table, so
-    a rerun never duplicates data.
+    a rerun never duplicates data. ``silver_rebalance`` chooses the clean
+    table's write layout (see ``write_silver``).
     """
     runlog = RunLog(spark, lake.run_log_path, run_id)
     result = RunResult(run_id=runlog.run_id)
@@ -385,7 +394,7 @@ def run_layers(
     enabled = {"bronze": run_bronze, "silver": run_silver, "gold": run_gold}
     jobs = {
         "bronze": lambda: bronze_job(spark, lake, source_uri, year, months, run_time),
-        "silver": lambda: silver_job(spark, lake, rules, runlog.run_id, run_time),
+        "silver": lambda: silver_job(spark, lake, rules, runlog.run_id, run_time, silver_rebalance),
         "gold": lambda: gold_job(spark, lake, target_month, run_time),
     }
     try:

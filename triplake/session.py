@@ -16,8 +16,12 @@ def build_session(master: str | None = None, app_name: str = "triplake", shuffle
     """A session with adaptive execution and the settings the jobs assume.
 
     Adaptive execution coalesces the small shuffles of the marts and splits
-    skewed partitions at run time; zone-less timestamps keep trip times as
-    wall-clock values whatever the session time zone.
+    skewed partitions at run time; 256 MB input splits halve the scan tasks
+    of a very large trip table; zone-less timestamps keep trip times as
+    wall-clock values whatever the session time zone. For the one large
+    shuffle (the clean table's rebalance) set ``shuffle_partitions`` near
+    the clean data size divided by 128 MB; adaptive execution coalesces
+    what is left over.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -27,6 +31,7 @@ def build_session(master: str | None = None, app_name: str = "triplake", shuffle
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128MB")
+        .config("spark.sql.files.maxPartitionBytes", "256MB")
         .config("spark.sql.timestampType", "TIMESTAMP_NTZ")
         .config("spark.ui.enabled", "false")
     )
