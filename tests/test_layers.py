@@ -178,3 +178,27 @@ def test_silver_without_rebalance_stores_the_same_rows(spark, source, lake):
     shuffled = Counter(map(tuple, layers.silver_job(spark, lake, run_time=dt.datetime(2024, 1, 1)).table.collect()))
     local = layers.silver_job(spark, lake, run_time=dt.datetime(2024, 1, 1), rebalance=False).table
     assert Counter(map(tuple, local.collect())) == shuffled
+
+
+def test_silver_job_on_an_empty_month(spark, scratch):
+    root = f"{scratch}/empty_source"
+    spark.createDataFrame([], DDL).write.parquet(f"{root}/{trip_files.period_file_name(2023, 1)}")
+    lake = layers.Lake(f"{scratch}/empty_lake", database="empty_lake")
+    layers.bronze_job(spark, lake, root, months=[1])
+    result = layers.silver_job(spark, lake, run_id=1)
+    assert (result.records_before, result.records_after, result.table.count()) == (0, 0, 0)
+    report = result.report.collect()[0]
+    assert report.total_records == 0 and report.null_analysis[0].null_percentage == 0.0
+    assert report.numeric_statistics.avg_total_amount is None
+    status = {r.layer: r.status for r in tables.layer_status(spark, lake.database).collect()}
+    assert status["bronze"] == "empty" and status["silver"] == "empty"
+
+
+def test_run_without_any_source_file_fails_in_bronze_and_keeps_its_log(spark, scratch, lake):
+    result = layers.run_layers(spark, lake, f"{scratch}/nowhere")
+    assert result.failed_layer == "bronze" and "NoSourceFilesError" in result.error
+    assert result.completed == [] and result.skipped == []
+    events = [(r.layer, r.status) for r in spark.read.parquet(lake.run_log_path).collect()]
+    assert sorted(events) == [("bronze", "failed"), ("bronze", "started")]
+    failed = spark.read.parquet(lake.run_log_path).filter("status = 'failed'").collect()[0]
+    assert failed.duration_seconds is not None and "no source file" in failed.error

@@ -191,6 +191,15 @@ def write_silver(rows: DataFrame, lake: Lake, rebalance: bool = True) -> None:
     )
 
 
+def _observed(observation: Observation) -> dict | None:
+    """The observed metrics, or None when the observed plan produced none."""
+    try:
+        values = observation.get
+    except Exception:  # an observation over input without rows may deliver no metrics row
+        return None
+    return values or None
+
+
 def _observed_report(spark: SparkSession, profile: dict, run_id: int | None, when: _dt.datetime) -> DataFrame:
     total = profile["total"]
 
@@ -225,21 +234,25 @@ def silver_job(
     converted = cleaning.with_duration(cleaning.enforce_schema(bronze))
     before = Observation("rows_before_cleaning")
     profile = Observation("clean_profile")
+    profile_columns = [
+        F.count(F.lit(1)).alias("total"),
+        *quality.null_count_columns(),
+        *quality.numeric_stat_columns(),
+        F.min("tpep_pickup_datetime").alias("earliest_pickup"),
+        F.max("tpep_pickup_datetime").alias("latest_pickup"),
+    ]
     kept = (
         converted.observe(before, F.count(F.lit(1)).alias("total"))
         .filter(cleaning.all_rules(rules))
-        .observe(
-            profile,
-            F.count(F.lit(1)).alias("total"),
-            *quality.null_count_columns(),
-            *quality.numeric_stat_columns(),
-            F.min("tpep_pickup_datetime").alias("earliest_pickup"),
-            F.max("tpep_pickup_datetime").alias("latest_pickup"),
-        )
+        .observe(profile, *profile_columns)
     )
     enriched = cleaning.enrich_trips(kept, when)
     write_silver(enriched.select(*silver_column_order(enriched.columns)), lake, rebalance)
-    counts, prof = before.get, profile.get
+    counts, prof = _observed(before), _observed(profile)
+    if counts is None or prof is None:
+        # No metrics arrive when no task read a row (empty bronze); one small aggregate each instead.
+        counts = {"total": bronze.count()}
+        prof = read_silver(spark, lake).agg(*profile_columns).first().asDict()
     report = _observed_report(spark, prof, run_id, when)
     tables.write_table(report.coalesce(1), lake.database, tables.QUALITY_TABLE, lake.quality_path, mode="append")
     log.info("silver kept %d of %d rows", prof["total"], counts["total"])
