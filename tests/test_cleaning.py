@@ -134,3 +134,15 @@ def test_minutes_are_wall_clock_in_any_session_zone(spark):
         assert minutes == [2 / 60, 80.0]
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_numbers_arriving_as_text(spark):
+    df = spark.createDataFrame(
+        [("2", "2.0", "12.5", "2023-05-01 10:00:00", "2023-05-01 10:06:00"),
+         ("x", "8.9", "n/a", "2023-05-01 10:00:00", "2023-05-01 10:06:00")],
+        "VendorID string, passenger_count string, total_amount string, "
+        "tpep_pickup_datetime string, tpep_dropoff_datetime string")
+    rows = cleaning.enforce_schema(df).collect()
+    assert (rows[0].VendorID, rows[0].passenger_count, rows[0].total_amount) == (2, 2, 12.5)
+    assert (rows[1].VendorID, rows[1].passenger_count, rows[1].total_amount) == (None, 8, None)
+    assert rows[0].tpep_dropoff_datetime == dt.datetime(2023, 5, 1, 10, 6)

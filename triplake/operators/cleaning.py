@@ -82,11 +82,15 @@ def enforce_schema(df: DataFrame) -> DataFrame:
     if missing:
         raise ContractError("trip rows lack contract columns: " + ", ".join(missing))
     current = dict(df.dtypes)
-    casts = {
-        name: F.col(name).try_cast(dtype)
-        for name, dtype in CONTRACT_TYPES.items()
-        if current[name] != dtype.simpleString()
-    }
+    casts = {}
+    for name, dtype in CONTRACT_TYPES.items():
+        if current[name] == dtype.simpleString():
+            continue
+        source = F.col(name)
+        if current[name] == "string" and isinstance(dtype, T.IntegerType):
+            # Text such as '2.0' reads as a number first, then truncates like a double.
+            source = source.try_cast("double")
+        casts[name] = source.try_cast(dtype)
     return df.withColumns(casts) if casts else df
 
 
