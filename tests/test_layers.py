@@ -202,3 +202,18 @@ def test_run_without_any_source_file_fails_in_bronze_and_keeps_its_log(spark, sc
     assert sorted(events) == [("bronze", "failed"), ("bronze", "started")]
     failed = spark.read.parquet(lake.run_log_path).filter("status = 'failed'").collect()[0]
     assert failed.duration_seconds is not None and "no source file" in failed.error
+
+
+def test_silver_quarantine_holds_every_dropped_row(spark, scratch, lake):
+    root = f"{scratch}/dirty"
+    t = dt.datetime(2023, 1, 5, 9)
+    bad = [(1, t, t + dt.timedelta(minutes=5), 9.0, 10.0, 1.0),   # too many passengers
+           (1, t, t + dt.timedelta(minutes=5), 1.0, -3.0, 1.0),   # refund
+           (None, t, t + dt.timedelta(minutes=5), 1.0, 3.0, 1.0)]  # no vendor
+    spark.createDataFrame(_rows(1, 10) + bad, DDL).write.parquet(f"{root}/{trip_files.period_file_name(2023, 1)}")
+    layers.bronze_job(spark, lake, root, months=[1])
+    result = layers.silver_job(spark, lake, quarantine=True)
+    rejected = spark.table(tables.qualified(lake.database, tables.QUARANTINE_TABLE))
+    assert rejected.count() == result.records_removed == 3
+    assert {r.rejection_rule for r in rejected.select("rejection_rule").distinct().collect()} == {
+        "passenger_range", "amount_range", "required_not_null"}

@@ -223,11 +223,15 @@ def silver_job(
     run_id: int | None = None,
     run_time: _dt.datetime | None = None,
     rebalance: bool = True,
+    quarantine: bool = False,
 ) -> SilverResult:
     """Build the clean table from all bronze months and append the run's quality report.
 
     Fails naming any missing contract column. The table is replaced in
-    full (see ``write_silver``).
+    full (see ``write_silver``). With ``quarantine`` the rows cleaning drops
+    are also stored, labelled with their first failed rule, in the
+    ``quarantine`` table; that is a second pass over bronze, which the
+    streaming clean job avoids by routing each micro-batch to both outputs.
     """
     when = run_time or _dt.datetime.now()
     bronze = tables.union_tables(spark, lake.database, tables.BRONZE_PREFIX)
@@ -255,6 +259,8 @@ def silver_job(
         prof = read_silver(spark, lake).agg(*profile_columns).first().asDict()
     report = _observed_report(spark, prof, run_id, when)
     tables.write_table(report.coalesce(1), lake.database, tables.QUALITY_TABLE, lake.quality_path, mode="append")
+    if quarantine:
+        tables.write_table(cleaning.rejected_trips(bronze, rules), lake.database, tables.QUARANTINE_TABLE, lake.quarantine_path)
     log.info("silver kept %d of %d rows", prof["total"], counts["total"])
     return SilverResult(read_silver(spark, lake), counts["total"], prof["total"], report)
 

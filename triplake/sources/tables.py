@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 BRONZE_PREFIX = "bronze_taxi_data"
 SILVER_TABLE = "silver_taxi_trips_clean"
 QUALITY_TABLE = "silver_quality_reports"
+QUARANTINE_TABLE = "silver_rejected_trips"
 
 # Gold table of each mart.
 GOLD_TABLES = {
