@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.operators import cleaning, fare_stats, forecast, marts, quality, reports
-from triplake.session import work_location
+from triplake.session import materialize, work_location
 from triplake.sources.tables import read_dataset
 
 TRIPS = "trip_records"
@@ -200,7 +200,8 @@ def busiest_hours(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 
 
 def best_month_and_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = cube(spark, data_dir)
+    # Both branches read the stored cube: one scan of the trips, not two.
+    c = materialize(cube(spark, data_dir), "trip_cube")
     return reports.best_month_and_hour(
         reports.report_monthly_fare(marts.monthly_mart(c)),
         reports.report_hourly_passengers(marts.hourly_mart(c)),
