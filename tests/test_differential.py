@@ -23,6 +23,7 @@ CASES = {
     "numeric_profile": (trip_plans.numeric_profile, quality.NUMERIC_PROFILE_SQL),
     "pickup_range": (trip_plans.pickup_range, quality.PICKUP_RANGE_SQL),
     "file_period_mismatch": (trip_plans.file_period_mismatch, quality.FILE_PERIOD_MISMATCH_SQL),
+    "repeated_rows_by_file": (trip_plans.repeated_rows_by_file, quality.REPEATED_ROWS_BY_FILE_SQL),
     "approx_distinct_vendors_monthly": (trip_plans.approx_distinct_vendors_monthly, quality.APPROX_DISTINCT_VENDORS_MONTHLY_SQL),
     "mart_monthly": (trip_plans.mart_monthly, marts.MONTHLY_MART_SQL),
     "mart_hourly": (trip_plans.mart_hourly, marts.HOURLY_MART_SQL),

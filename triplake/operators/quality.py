@@ -196,6 +196,21 @@ def file_period_mismatch(raw: DataFrame) -> DataFrame:
     )
 
 
+def repeated_rows_by_file(raw: DataFrame) -> DataFrame:
+    """Per source file: raw rows, distinct rows and rows that exactly repeat another row.
+
+    Grouping on the whole row hashes every column, which spreads rows evenly
+    over tasks, and the map-side partial count combines a row repeated many
+    times inside each task before the shuffle.
+    """
+    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return copies.groupBy("source_file").agg(
+        F.sum("copies").alias("total_rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.sum(F.col("copies") - 1).alias("repeated_rows"),
+    )
+
+
 def approx_distinct_vendors_monthly(enriched: DataFrame, relative_error: float = 0.02) -> DataFrame:
     """Trips and an approximate count of distinct vendors per pickup year and month.
 
@@ -226,6 +241,13 @@ FROM f
 GROUP BY source_file, file_year, file_month
 """
 
+REPEATED_ROWS_BY_FILE_SQL = """
+SELECT source_file, CAST(sum(copies) AS BIGINT) AS total_rows, count(*) AS distinct_rows,
+       CAST(sum(copies - 1) AS BIGINT) AS repeated_rows
+FROM (SELECT *, count(*) AS copies FROM trip_records GROUP BY ALL) c
+GROUP BY source_file
+"""
+
 APPROX_DISTINCT_VENDORS_MONTHLY_SQL = f"""
 SELECT pickup_year, pickup_month, count(*) AS total_trips, count(DISTINCT VendorID) AS approx_distinct_vendors
 FROM ({ENRICHED_TRIPS_SQL}) e

@@ -119,6 +119,10 @@ def file_period_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.file_period_mismatch(raw_trips(spark, data_dir))
 
 
+def repeated_rows_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.repeated_rows_by_file(raw_trips(spark, data_dir))
+
+
 def approx_distinct_vendors_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.approx_distinct_vendors_monthly(enriched(spark, data_dir))
 
