@@ -53,13 +53,13 @@ def r2(c: Column | str) -> Column:
 def whole_epoch_seconds(ts: Column | str) -> Column:
     """Whole seconds from 1970-01-01 00:00:00 to a zone-less timestamp, fraction cut off.
 
-    Built from the calendar fields of the wall-clock value (days since the
-    epoch, hour, minute, second), so no session time zone or daylight-saving
-    change takes part.
+    The difference of two zone-less timestamps is a day-to-second interval
+    taken on the wall clock, so no session time zone or daylight-saving
+    change takes part; casting it to seconds and then to a long drops the
+    fraction of a second.
     """
-    t = _col(ts)
-    days = F.datediff(F.to_date(t), F.lit(_NTZ_EPOCH[:10]).cast("date")).cast("long")
-    return days * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+    since_epoch = _col(ts).cast("timestamp_ntz") - F.lit(_NTZ_EPOCH).cast("timestamp_ntz")
+    return since_epoch.cast("interval second").cast("long")
 
 
 def trip_duration_minutes(pickup: Column | str, dropoff: Column | str) -> Column:
