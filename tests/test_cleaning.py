@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from triplake.operators import cleaning
 
 SCHEMA = "VendorID double, passenger_count double, total_amount double, tpep_pickup_datetime string, tpep_dropoff_datetime string, trip_id int"
+# Made-up trip rows for the test: one valid base row and one change per case.
 BASE = dict(VendorID=1.0, passenger_count=1.0, total_amount=10.0,
             tpep_pickup_datetime="2023-05-01 10:00:00", tpep_dropoff_datetime="2023-05-01 10:10:00")
 

@@ -10,7 +10,7 @@ from triplake.plans import trip_plans
 
 
 def test_regular_history_is_forecast_exactly(spark):
-    rows = []
+    rows = []  # made-up pickups for the test
     start = dt.date(2023, 5, 1)
     for week in range(8):
         for k in range(3):  # three trips every Tuesday 08:00 in zone 7, one every Friday 17:00 in zone 9

@@ -17,6 +17,7 @@ DDL = ("VendorID long, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime
 
 
 def _rows(month, n, spill=0):
+    """Made-up valid trips of one month for the test, plus late rows of the next month."""
     out = []
     for i in range(n):
         t = dt.datetime(2023, month, 1 + i % 27, 6 + i % 12)

@@ -11,6 +11,7 @@ TRIP_DDL = ("VendorID long, passenger_count double, total_amount double, "
             "tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz")
 
 
+# All trip rows in this module are made up for the tests.
 def _cube(spark, rows):
     df = spark.createDataFrame(rows, TRIP_DDL)
     return marts.trip_cube(cleaning.enrich_trips(cleaning.clean_trips(df)))

@@ -2,7 +2,7 @@
 
 from triplake.operators import runlog
 
-ROWS = [
+ROWS = [  # made-up log events for the test, including the traceback text
     # run 1: three layers completed; its silver pair shares one time
     (1, "2023-07-01T10:00:00", "bronze", "started", None, None),
     (1, "2023-07-01T10:05:00.5", "bronze", "completed", 300.5, None),

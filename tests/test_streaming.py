@@ -8,6 +8,7 @@ from triplake.streaming import jobs
 
 
 def _batch(spark, month, n):
+    """Made-up raw trip rows for the test; every seventh one is a refund."""
     rows = []
     for i in range(n):
         t = dt.datetime(2023, month, 2 + i % 20, i % 24)
