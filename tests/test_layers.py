@@ -218,3 +218,14 @@ def test_silver_quarantine_holds_every_dropped_row(spark, scratch, lake):
     assert rejected.count() == result.records_removed == 3
     assert {r.rejection_rule for r in rejected.select("rejection_rule").distinct().collect()} == {
         "passenger_range", "amount_range", "required_not_null"}
+
+
+def test_running_twice_replaces_rather_than_duplicates(spark, source, lake):
+    first = layers.run_layers(spark, lake, source)
+    status_first = sorted(map(tuple, first.status.collect()))
+    silver_first = layers.read_silver(spark, lake).count()
+    second = layers.run_layers(spark, lake, source)
+    assert sorted(map(tuple, second.status.collect())) == status_first
+    assert layers.read_silver(spark, lake).count() == silver_first
+    runs = spark.read.parquet(lake.run_log_path).select("run_id").distinct().count()
+    assert runs == 2
