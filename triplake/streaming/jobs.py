@@ -115,8 +115,9 @@ def start_clean_stream(
 ) -> StreamingQuery:
     """Clean arriving rows into ``clean_path`` and quarantine the rest with their first failed rule.
 
-    Kept rows are the clean, enriched trips; quarantined rows keep the
-    converted columns plus ``rejection_rule``.
+    Kept rows are the clean, enriched trips, laid out by pickup year and
+    month inside each batch folder like the batch clean table; quarantined
+    rows keep the converted columns plus ``rejection_rule``.
     """
     checked = cleaning.split_by_rule(stream, rules)
 
@@ -125,7 +126,9 @@ def start_clean_stream(
         try:
             kept = cleaning.enrich_trips(batch.filter(F.col("rejection_rule").isNull()).drop("rejection_rule"))
             rejected = batch.filter(F.col("rejection_rule").isNotNull()).drop(cleaning.DURATION_COLUMN)
-            kept.write.mode("overwrite").parquet(f"{clean_path}/batch_id={batch_id}")
+            kept.write.mode("overwrite").partitionBy("pickup_year", "pickup_month").parquet(
+                f"{clean_path}/batch_id={batch_id}"
+            )
             rejected.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
         finally:
             batch.unpersist()
