@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from triplake.operators import cleaning
+from triplake.sources.trip_files import bronze_table_name, period_file_name
 
 SCHEMA = "VendorID double, passenger_count double, total_amount double, tpep_pickup_datetime string, tpep_dropoff_datetime string, trip_id int"
 # Made-up trip rows for the test: one valid base row and one change per case.
@@ -147,3 +148,20 @@ def test_numbers_arriving_as_text(spark):
     assert (rows[0].VendorID, rows[0].passenger_count, rows[0].total_amount) == (2, 2, 12.5)
     assert (rows[1].VendorID, rows[1].passenger_count, rows[1].total_amount) == (None, 8, None)
     assert rows[0].tpep_dropoff_datetime == dt.datetime(2023, 5, 1, 10, 6)
+
+
+def test_two_plain_rows_survive_the_contract(spark):
+    # made-up rows for the test: times arrive as text
+    df = spark.createDataFrame(
+        [(1, 2, 15.50, "2023-01-01 10:00:00", "2023-01-01 10:30:00"),
+         (2, 1, 12.75, "2023-01-01 11:00:00", "2023-01-01 11:25:00")],
+        "VendorID int, passenger_count int, total_amount double, tpep_pickup_datetime string, tpep_dropoff_datetime string")
+    converted = cleaning.enforce_schema(df)
+    assert converted.count() == 2
+    assert dict(converted.dtypes)["tpep_pickup_datetime"] == "timestamp_ntz"
+    assert [r.trip_duration_minutes for r in cleaning.clean_trips(df).orderBy("VendorID").collect()] == [30.0, 25.0]
+
+
+def test_monthly_file_names():
+    assert [period_file_name(2023, m) for m in (1, 2)] == ["yellow_tripdata_2023-01.parquet", "yellow_tripdata_2023-02.parquet"]
+    assert bronze_table_name(2023, 5) == "bronze_taxi_data_2023_05"
