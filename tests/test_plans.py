@@ -2,7 +2,7 @@
 
 import os
 
-from triplake.operators import cleaning, marts
+from triplake.operators import cleaning, fare_stats, marts
 from triplake.plans import layers, trip_plans
 
 
@@ -65,3 +65,17 @@ def test_results_do_not_depend_on_session_time_zone(spark, data_root):
             assert snapshot() == base, zone
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_fare_statistics_prune_clean_table_partitions(spark, data_root, scratch):
+    lake = layers.Lake(f"{scratch}/lake", database="plans_lake_stats")
+    rows = trip_plans.enriched(spark, os.path.join(data_root, "sf0.001"))
+    layers.write_silver(rows.select(*layers.silver_column_order(rows.columns)), lake)
+    silver = layers.read_silver(spark, lake)
+    stats = fare_stats.hourly_occupancy_stats(silver)
+    scan = _scan_line(_plan(stats))
+    assert "pickup_year" in scan.split("PartitionFilters:")[1].split("PushedFilters")[0]
+    direct = fare_stats.hourly_occupancy_stats(trip_plans.clean(spark, os.path.join(data_root, "sf0.001")))
+    assert sorted(map(tuple, stats.collect())) == sorted(map(tuple, direct.collect()))
+    monthly = fare_stats.monthly_fare_stats(silver).collect()
+    assert [r.pickup_month for r in monthly] == [1, 2, 3, 4, 5]

@@ -36,6 +36,23 @@ def _in_period(period: tuple[_dt.datetime, _dt.datetime]):
     return (pickup >= F.lit(start).cast("timestamp_ntz")) & (pickup < F.lit(end).cast("timestamp_ntz"))
 
 
+def within_period(df: DataFrame, period: tuple[_dt.datetime, _dt.datetime]) -> DataFrame:
+    """Rows whose pickup lies in the half-open period.
+
+    When the rows carry ``pickup_year`` and ``pickup_month`` (the clean
+    table's partition columns) the same bounds are also stated on those
+    columns, so a read of the partitioned table skips every partition
+    outside the period instead of filtering its rows.
+    """
+    out = df.filter(_in_period(period))
+    if {"pickup_year", "pickup_month"} <= set(df.columns):
+        start, end = period
+        last = end - _dt.timedelta(microseconds=1)
+        month_index = F.col("pickup_year") * 12 + F.col("pickup_month")
+        out = out.filter(month_index.between(start.year * 12 + start.month, last.year * 12 + last.month))
+    return out
+
+
 def _valid_fare():
     return F.col("VendorID").isNotNull() & (F.col("total_amount") > 0) & (F.col("total_amount") < 1000)
 
@@ -51,7 +68,7 @@ def monthly_fare_stats(clean: DataFrame, period: tuple[_dt.datetime, _dt.datetim
     pickup must lie in the half-open ``period``.
     """
     return (
-        clean.filter(_in_period(period) & _valid_fare())
+        within_period(clean, period).filter(_valid_fare())
         .groupBy(F.month("tpep_pickup_datetime").alias("pickup_month"))
         .agg(
             r2(F.avg("total_amount")).alias("avg_total_amount"),
@@ -72,7 +89,7 @@ def monthly_fare_stats(clean: DataFrame, period: tuple[_dt.datetime, _dt.datetim
 def hourly_occupancy_stats(clean: DataFrame, period: tuple[_dt.datetime, _dt.datetime] = OCCUPANCY_PERIOD) -> DataFrame:
     """Per pickup hour: mean passengers and trips, over trips with 1 to 6 passengers."""
     return (
-        clean.filter(_in_period(period) & _valid_occupancy())
+        within_period(clean, period).filter(_valid_occupancy())
         .groupBy(F.hour("tpep_pickup_datetime").alias("pickup_hour"))
         .agg(
             r2(F.avg("passenger_count")).alias("avg_passenger_count"),
@@ -161,7 +178,9 @@ def analysis_completeness(
     occ_out = ~((passengers > 0) & (passengers <= 6))
     no_vendor = F.col("VendorID").isNull()
     in_fare, in_occ = _in_period(fare_period), _in_period(occupancy_period)
-    counts = clean.agg(
+    # Rows outside both periods count nowhere; dropping them first lets a clean-table read prune.
+    span = (min(fare_period[0], occupancy_period[0]), max(fare_period[1], occupancy_period[1]))
+    counts = within_period(clean, span).agg(
         F.count_if(in_fare).alias("monthly_p"),
         F.count_if(in_fare & (fare_out | no_vendor)).alias("monthly_f"),
         F.count_if(in_fare & fare_out).alias("monthly_o"),
