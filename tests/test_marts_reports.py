@@ -140,3 +140,12 @@ def test_timestamp_text_ignores_session_zone(spark):
         assert out == ["2023-03-12 02:30:00", "2023-01-01 00:00:00.000500"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_target_month_in_any_year_or_one_year(spark):
+    rows = [(1, 1.0, 10.0, dt.datetime(y, 5, 2, 8), dt.datetime(y, 5, 2, 8, 5)) for y in (2022, 2023, 2023)]
+    cube = _cube(spark, rows)
+    assert marts.hourly_mart(cube).collect()[0].total_trips == 3
+    assert marts.hourly_mart(cube, 5, 2023).collect()[0].total_trips == 2
+    enriched = cleaning.enrich_trips(cleaning.clean_trips(spark.createDataFrame(rows, TRIP_DDL)))
+    assert cleaning.trips_in_month(enriched, 5, 2022).count() == 1

@@ -214,9 +214,12 @@ def enrich_trips(df: DataFrame, run_time: _dt.datetime | None = None) -> DataFra
     )
 
 
-def trips_in_month(enriched: DataFrame, month: int = 5) -> DataFrame:
-    """Enriched trips whose pickup month number equals ``month``, in any year."""
-    return enriched.filter(F.col("pickup_month") == F.lit(month))
+def trips_in_month(enriched: DataFrame, month: int = 5, year: int | None = None) -> DataFrame:
+    """Enriched trips whose pickup month number equals ``month``, in any year unless ``year`` is given."""
+    in_month = F.col("pickup_month") == F.lit(month)
+    if year is not None:
+        in_month = in_month & (F.col("pickup_year") == F.lit(year))
+    return enriched.filter(in_month)
 
 
 def duration_of_timed_trips(df: DataFrame) -> DataFrame:

@@ -87,10 +87,13 @@ def monthly_mart(cube: DataFrame) -> DataFrame:
     )
 
 
-def hourly_mart(cube: DataFrame, target_month: int = 5) -> DataFrame:
-    """Per pickup hour of one month number (any year): standard measures, by hour."""
+def hourly_mart(cube: DataFrame, target_month: int = 5, target_year: int | None = None) -> DataFrame:
+    """Per pickup hour of one month number (any year, or ``target_year``): standard measures, by hour."""
+    month = F.col("pickup_month") == F.lit(target_month)
+    if target_year is not None:
+        month = month & (F.col("pickup_year") == F.lit(target_year))
     return (
-        cube.filter(F.col("pickup_month") == F.lit(target_month))
+        cube.filter(month)
         .groupBy("pickup_hour")
         .agg(
             _trips().alias("total_trips"),
