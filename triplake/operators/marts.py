@@ -174,11 +174,13 @@ def kpi_mart(cube: DataFrame, run_time: _dt.datetime | None = None) -> DataFrame
     )
 
 
-def build_marts(cube: DataFrame, target_month: int = 5, run_time: _dt.datetime | None = None) -> dict[str, DataFrame]:
+def build_marts(
+    cube: DataFrame, target_month: int = 5, run_time: _dt.datetime | None = None, target_year: int | None = None
+) -> dict[str, DataFrame]:
     """All five marts from one cube, keyed by mart name."""
     return {
         "monthly": monthly_mart(cube),
-        "hourly": hourly_mart(cube, target_month),
+        "hourly": hourly_mart(cube, target_month, target_year),
         "vendor": vendor_mart(cube),
         "day_type": day_type_mart(cube),
         "kpis": kpi_mart(cube, run_time),

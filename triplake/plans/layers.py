@@ -276,7 +276,11 @@ class GoldResult:
 
 
 def gold_job(
-    spark: SparkSession, lake: Lake, target_month: int = 5, run_time: _dt.datetime | None = None
+    spark: SparkSession,
+    lake: Lake,
+    target_month: int = 5,
+    run_time: _dt.datetime | None = None,
+    target_year: int | None = None,
 ) -> GoldResult:
     """Write the five marts from one scan of the clean table and answer the business questions.
 
@@ -286,7 +290,7 @@ def gold_job(
     """
     silver = spark.table(tables.qualified(lake.database, tables.SILVER_TABLE))
     cube = materialize(marts.trip_cube(silver), "trip_cube")
-    built = marts.build_marts(cube, target_month, run_time or _dt.datetime.now())
+    built = marts.build_marts(cube, target_month, run_time or _dt.datetime.now(), target_year)
     run_concurrently(
         [
             (lambda name=name, frame=frame: tables.write_table(
