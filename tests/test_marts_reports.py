@@ -1,11 +1,13 @@
 """Marts and reports on empty input, zero divisors, ties and display formats."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from triplake.functions import expressions as X
 from triplake.operators import cleaning, fare_stats, marts, reports
+from triplake.plans import trip_plans
 
 TRIP_DDL = ("VendorID long, passenger_count double, total_amount double, "
             "tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz")
@@ -149,3 +151,17 @@ def test_target_month_in_any_year_or_one_year(spark):
     assert marts.hourly_mart(cube, 5, 2023).collect()[0].total_trips == 2
     enriched = cleaning.enrich_trips(cleaning.clean_trips(spark.createDataFrame(rows, TRIP_DDL)))
     assert cleaning.trips_in_month(enriched, 5, 2022).count() == 1
+
+
+def test_period_cube_rebuilds_the_statistics(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        clean = trip_plans.clean(spark, os.path.join(data_root, folder))
+        cube = fare_stats.period_cube(clean)
+        pairs = [
+            (fare_stats.monthly_fare_stats_from_cube(cube), fare_stats.monthly_fare_stats(clean)),
+            (fare_stats.hourly_occupancy_stats_from_cube(cube), fare_stats.hourly_occupancy_stats(clean)),
+            (fare_stats.analysis_completeness_from_cube(cube), fare_stats.analysis_completeness(clean)),
+        ]
+        for rebuilt, direct in pairs:
+            assert rebuilt.dtypes == direct.dtypes
+            assert rebuilt.collect() == direct.collect(), folder

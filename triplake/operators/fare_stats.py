@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplake.functions.expressions import hour_label_12h, month_name_pt, r2, round_half_up
@@ -188,6 +188,11 @@ def analysis_completeness(
         F.count_if(in_occ & (occ_out | no_vendor)).alias("hourly_f"),
         F.count_if(in_occ & occ_out).alias("hourly_o"),
     )
+    return _completeness_rows(counts)
+
+
+def _completeness_rows(counts: DataFrame) -> DataFrame:
+    """Two rows (monthly, hourly) from one row of processed, filtered and outlier counts."""
 
     def entry(name: str):
         p, f = F.col(f"{name}_p"), F.col(f"{name}_f")
@@ -203,6 +208,104 @@ def analysis_completeness(
     return counts.select(F.explode(F.array(entry("monthly"), entry("hourly"))).alias("a")).select("a.*")
 
 
+def period_cube(
+    clean: DataFrame,
+    fare_period: tuple[_dt.datetime, _dt.datetime] = FARE_PERIOD,
+    occupancy_period: tuple[_dt.datetime, _dt.datetime] = OCCUPANCY_PERIOD,
+) -> DataFrame:
+    """One pass over clean trips: per pickup month number and hour, what every period statistic needs.
+
+    Valid fares of the fare period give count, sum, range and sample
+    variance; valid occupancies of the occupancy period give count and
+    passenger sum; both periods give the processed, filtered and outlier
+    counts. At most 12 x 24 rows, from which ``*_from_cube`` rebuild the
+    statistics without another scan.
+    """
+    span = (min(fare_period[0], occupancy_period[0]), max(fare_period[1], occupancy_period[1]))
+    amount, passengers = F.col("total_amount"), F.col("passenger_count")
+    no_vendor = F.col("VendorID").isNull()
+    in_fare, in_occ = _in_period(fare_period), _in_period(occupancy_period)
+    fare_out = ~((amount > 0) & (amount < 1000))
+    occ_out = ~((passengers > 0) & (passengers <= 6))
+    fare = F.when(in_fare & _valid_fare(), amount)
+    pickup = F.col("tpep_pickup_datetime")
+    return within_period(clean, span).groupBy(
+        F.month(pickup).alias("pickup_month"), F.hour(pickup).alias("pickup_hour")
+    ).agg(
+        F.count(fare).alias("fare_n"),
+        F.sum(fare).alias("fare_sum"),
+        F.min(fare).alias("fare_min"),
+        F.max(fare).alias("fare_max"),
+        F.var_samp(fare).alias("fare_var"),
+        F.count_if(in_occ & _valid_occupancy()).alias("occ_n"),
+        F.sum(F.when(in_occ & _valid_occupancy(), passengers.cast("long"))).alias("occ_sum"),
+        F.count_if(in_fare).alias("monthly_p"),
+        F.count_if(in_fare & (fare_out | no_vendor)).alias("monthly_f"),
+        F.count_if(in_fare & fare_out).alias("monthly_o"),
+        F.count_if(in_occ).alias("hourly_p"),
+        F.count_if(in_occ & (occ_out | no_vendor)).alias("hourly_f"),
+        F.count_if(in_occ & occ_out).alias("hourly_o"),
+    )
+
+
+def monthly_fare_stats_from_cube(cube: DataFrame) -> DataFrame:
+    """``monthly_fare_stats`` rebuilt from the period cube.
+
+    The month's sample deviation merges the hours' variances exactly:
+    M2 = sum of (n_h - 1) * var_h + sum of n_h * (mean_h - mean)^2. The
+    window only spans one month's hour cells (at most 24 rows).
+    """
+    cells = cube.filter(F.col("fare_n") > 0)
+    month = Window.partitionBy("pickup_month")
+    mean = F.sum("fare_sum").over(month) / F.sum("fare_n").over(month)
+    spread = F.coalesce(F.col("fare_var"), F.lit(0.0)) * (F.col("fare_n") - 1) + F.col("fare_n") * F.pow(
+        F.col("fare_sum") / F.col("fare_n") - F.col("month_mean"), 2
+    )
+    n = F.sum("fare_n")
+    return (
+        cells.withColumn("month_mean", mean)
+        .groupBy("pickup_month")
+        .agg(
+            r2(F.sum("fare_sum") / n).alias("avg_total_amount"),
+            n.alias("total_trips"),
+            F.min("fare_min").alias("min_amount"),
+            F.max("fare_max").alias("max_amount"),
+            r2(F.when(n > 1, F.sqrt(F.sum(spread) / (n - 1)))).alias("std_deviation"),
+        )
+        .select(
+            "pickup_month",
+            month_name_pt("pickup_month").alias("month_name"),
+            "avg_total_amount", "total_trips", "min_amount", "max_amount", "std_deviation",
+        )
+        .orderBy("pickup_month")
+    )
+
+
+def hourly_occupancy_stats_from_cube(cube: DataFrame) -> DataFrame:
+    """``hourly_occupancy_stats`` rebuilt from the period cube."""
+    return (
+        cube.filter(F.col("occ_n") > 0)
+        .groupBy("pickup_hour")
+        .agg(
+            r2(F.sum("occ_sum") / F.sum("occ_n")).alias("avg_passenger_count"),
+            F.sum("occ_n").alias("total_trips"),
+        )
+        .select(
+            "pickup_hour",
+            hour_label_12h("pickup_hour").alias("hour_display"),
+            "avg_passenger_count",
+            "total_trips",
+        )
+        .orderBy("pickup_hour")
+    )
+
+
+def analysis_completeness_from_cube(cube: DataFrame) -> DataFrame:
+    """``analysis_completeness`` rebuilt from the period cube."""
+    names = ["monthly_p", "monthly_f", "monthly_o", "hourly_p", "hourly_f", "hourly_o"]
+    return _completeness_rows(cube.agg(*[F.coalesce(F.sum(c), F.lit(0).cast("long")).alias(c) for c in names]))
+
+
 # Reference SQL (DuckDB dialect) over a view named trip_records.
 
 MONTHLY_FARE_STATS_SQL = f"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from triplake.operators import cleaning, fare_stats, marts, reports
 from triplake.plans.layers import Lake, read_mart
+from triplake.session import materialize
 from triplake.sources.export import assemble_document, write_document
 
 
@@ -78,9 +79,15 @@ def consolidated_report(
     fare_period: tuple[_dt.datetime, _dt.datetime] = fare_stats.FARE_PERIOD,
     occupancy_period: tuple[_dt.datetime, _dt.datetime] = fare_stats.OCCUPANCY_PERIOD,
 ) -> DataFrame:
-    """Monthly and hourly statistics, summaries, bands, completeness and trend as one saved document."""
-    monthly = fare_stats.monthly_fare_stats(clean, fare_period)
-    hourly = fare_stats.hourly_occupancy_stats(clean, occupancy_period)
+    """Monthly and hourly statistics, summaries, bands, completeness and trend as one saved document.
+
+    Two passes over the clean trips: the period cube (stored once) feeds the
+    statistics, summaries, bands and completeness, and the trip cube feeds
+    the monthly trend over all years.
+    """
+    cube = materialize(fare_stats.period_cube(clean, fare_period, occupancy_period), "period_cube")
+    monthly = fare_stats.monthly_fare_stats_from_cube(cube)
+    hourly = fare_stats.hourly_occupancy_stats_from_cube(cube)
     trend = reports.monthly_fare_trend(marts.monthly_mart(marts.trip_cube(cleaning.enrich_trips(clean))))
     document = assemble_document(
         {
@@ -89,7 +96,7 @@ def consolidated_report(
             "hourly_analysis": hourly,
             "hourly_summary": fare_stats.hourly_occupancy_summary(hourly),
             "time_bands": fare_stats.time_band_occupancy(hourly),
-            "data_quality": fare_stats.analysis_completeness(clean, fare_period, occupancy_period),
+            "data_quality": fare_stats.analysis_completeness_from_cube(cube),
             "monthly_trend": trend,
         },
         single={"monthly_summary", "hourly_summary"},
