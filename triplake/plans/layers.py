@@ -25,6 +25,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -308,12 +309,23 @@ def gold_job(
     )
 
 
-def _child_folders(spark: SparkSession, path: str) -> list[str]:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+def _bronze_month_folders(spark: SparkSession, lake: Lake) -> list[tuple[int, int]]:
+    """(year, month) of every bronze folder holding Parquet files, from a Spark file listing."""
+    try:
+        files = (
+            spark.read.format("binaryFile")
+            .option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.parquet")
+            .load(f"{lake.root}/bronze")
+            .select("path")
+        )
+        found = files.select(
+            F.regexp_extract("path", r"/year=(\d{4})/month=(\d{2})/", 1).alias("y"),
+            F.regexp_extract("path", r"/year=(\d{4})/month=(\d{2})/", 2).alias("m"),
+        ).filter(F.col("y") != "").distinct().collect()  # one row per month folder
+    except Exception:  # no bronze folder yet
         return []
-    return sorted(str(st.getPath().getName()) for st in fs.listStatus(jvm_path) if st.isDirectory())
+    return sorted((int(r.y), int(r.m)) for r in found)
 
 
 def attach_lake(spark: SparkSession, lake: Lake) -> list[str]:
@@ -321,25 +333,24 @@ def attach_lake(spark: SparkSession, lake: Lake) -> list[str]:
 
     For sessions whose catalog does not persist between processes: bronze
     months are found by their ``year=/month=`` folders, the clean table's
-    partitions are recovered from its folders, and the quality history and
-    marts are attached where their folders exist.
+    partitions are recovered from its folders, and the quality history,
+    quarantine and marts are attached where their folders hold data.
     """
     tables.ensure_database(spark, lake.database)
-    wanted: dict[str, str] = {}
-    for year_dir in _child_folders(spark, f"{lake.root}/bronze"):
-        for month_dir in _child_folders(spark, f"{lake.root}/bronze/{year_dir}"):
-            y, m = int(year_dir.split("=")[1]), int(month_dir.split("=")[1])
-            wanted[bronze_table_name(y, m)] = lake.bronze_path(y, m)
-    for name, path in [(tables.SILVER_TABLE, lake.silver_path), (tables.QUALITY_TABLE, lake.quality_path)]:
-        wanted[name] = path
-    for mart in tables.GOLD_TABLES:
-        wanted[tables.GOLD_TABLES[mart]] = lake.gold_path(mart)
+    wanted: dict[str, str] = {bronze_table_name(y, m): lake.bronze_path(y, m) for y, m in _bronze_month_folders(spark, lake)}
+    wanted[tables.SILVER_TABLE] = lake.silver_path
+    wanted[tables.QUALITY_TABLE] = lake.quality_path
+    wanted[tables.QUARANTINE_TABLE] = lake.quarantine_path
+    for mart, table in tables.GOLD_TABLES.items():
+        wanted[table] = lake.gold_path(mart)
     attached = []
     for name, path in wanted.items():
-        folder, leaf = path.rsplit("/", 1)
-        if leaf not in _child_folders(spark, folder) or tables.table_exists(spark, lake.database, name):
+        if tables.table_exists(spark, lake.database, name):
+            continue
+        try:
+            spark.catalog.createTable(f"{lake.database}.{name}", path=path, source="parquet")
+        except AnalysisException:  # nothing stored at that folder
             continue
-        spark.catalog.createTable(f"{lake.database}.{name}", path=path, source="parquet")
         if name == tables.SILVER_TABLE:
             spark.sql(f"ALTER TABLE {tables.qualified(lake.database, name)} RECOVER PARTITIONS")
         attached.append(name)
