@@ -1,5 +1,7 @@
 """Physical plans: filters reach the Parquet scan, columns are pruned, partitions are pruned, no Python."""
 
+import contextlib
+import io
 import os
 
 from triplake.operators import cleaning, fare_stats, marts
@@ -8,7 +10,10 @@ from triplake.plans import layers, trip_plans
 
 def _plan(df):
     df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "100000")
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def _scan_line(plan):
