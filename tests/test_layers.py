@@ -172,6 +172,10 @@ def test_command_line_runs_the_layers(spark, source, lake):
     assert cli.main(["run", "--source", source, "--lake", lake.root, "--database", lake.database, "--months", "1-3"]) == 0
     assert layers.read_mart(spark, lake, "monthly").count() > 0
     assert cli.parse_args(["run", "--source", "a", "--lake", "b", "--months", "1,3-4"]).months == [1, 3, 4]
+    before = layers.read_silver(spark, lake).count()
+    assert cli.main(["reload", "--source", source, "--lake", lake.root, "--database", lake.database, "--month", "2"]) == 0
+    assert layers.read_silver(spark, lake).count() == before
+    assert cli.main(["run", "--source", f"{source}-missing", "--lake", lake.root, "--database", lake.database]) == 1
 
 
 def test_silver_without_rebalance_stores_the_same_rows(spark, source, lake):
