@@ -96,6 +96,8 @@ def test_silver_gold_and_quality_history(spark, source, lake):
     layers.silver_job(spark, lake, run_id=8)
     history = spark.table(tables.qualified(lake.database, tables.QUALITY_TABLE)).orderBy("run_id").collect()
     assert [h.run_id for h in history] == [7, 8] and history[0].total_records == expected
+    stats = spark.table(tables.qualified(lake.database, tables.CLEANING_STATS_TABLE)).orderBy("run_id").collect()
+    assert [(s.run_id, s.records_before, s.records_after) for s in stats] == [(7, 72, expected), (8, 72, expected)]
     gold = layers.gold_job(spark, lake)
     monthly = gold.marts["monthly"].collect()
     direct = marts.monthly_mart(marts.trip_cube(layers.read_silver(spark, lake))).collect()

@@ -45,6 +45,12 @@ from triplake.sources.trip_files import (
 log = logging.getLogger(__name__)
 
 PARTITION_COLUMNS = ["pickup_year", "pickup_month"]
+
+# One appended row per silver run: rows before and after cleaning.
+CLEANING_STATS_SCHEMA = (
+    "run_id bigint, report_timestamp string, records_before bigint, records_after bigint, "
+    "records_removed bigint, removal_percentage double"
+)
 SILVER_LINEAGE = ["ingestion_timestamp", "ingestion_year", "ingestion_month"]
 
 
@@ -69,6 +75,10 @@ class Lake:
     def gold_path(self, mart: str) -> str:
         return f"{self.root}/gold/{tables.GOLD_TABLES[mart]}"
 
+    @property
+    def cleaning_stats_path(self) -> str:
+        return f"{self.root}/silver/{tables.CLEANING_STATS_TABLE}"
+
     @property
     def run_log_path(self) -> str:
         return f"{self.root}/logs/run_steps"
@@ -229,7 +239,8 @@ def silver_job(
     """Build the clean table from all bronze months and append the run's quality report.
 
     Fails naming any missing contract column. The table is replaced in
-    full (see ``write_silver``). With ``quarantine`` the rows cleaning drops
+    full (see ``write_silver``). The rows before and after cleaning are
+    appended to the cleaning-stats history. With ``quarantine`` the rows cleaning drops
     are also stored, labelled with their first failed rule, in the
     ``quarantine`` table; that is a second pass over bronze, which the
     streaming clean job avoids by routing each micro-batch to both outputs.
@@ -260,6 +271,11 @@ def silver_job(
         prof = read_silver(spark, lake).agg(*profile_columns).first().asDict()
     report = _observed_report(spark, prof, run_id, when)
     tables.write_table(report.coalesce(1), lake.database, tables.QUALITY_TABLE, lake.quality_path, mode="append")
+    before_n, after_n = counts["total"], prof["total"]
+    stats_row = (run_id, when.isoformat(), before_n, after_n, before_n - after_n,
+                 100.0 * (before_n - after_n) / before_n if before_n else 0.0)
+    stats = spark.createDataFrame([stats_row], CLEANING_STATS_SCHEMA)
+    tables.write_table(stats.coalesce(1), lake.database, tables.CLEANING_STATS_TABLE, lake.cleaning_stats_path, mode="append")
     if quarantine:
         tables.write_table(cleaning.rejected_trips(bronze, rules), lake.database, tables.QUARANTINE_TABLE, lake.quarantine_path)
     log.info("silver kept %d of %d rows", prof["total"], counts["total"])
@@ -341,6 +357,7 @@ def attach_lake(spark: SparkSession, lake: Lake) -> list[str]:
     wanted[tables.SILVER_TABLE] = lake.silver_path
     wanted[tables.QUALITY_TABLE] = lake.quality_path
     wanted[tables.QUARANTINE_TABLE] = lake.quarantine_path
+    wanted[tables.CLEANING_STATS_TABLE] = lake.cleaning_stats_path
     for mart, table in tables.GOLD_TABLES.items():
         wanted[table] = lake.gold_path(mart)
     attached = []

@@ -14,6 +14,7 @@ BRONZE_PREFIX = "bronze_taxi_data"
 SILVER_TABLE = "silver_taxi_trips_clean"
 QUALITY_TABLE = "silver_quality_reports"
 QUARANTINE_TABLE = "silver_rejected_trips"
+CLEANING_STATS_TABLE = "silver_cleaning_stats"
 
 # Gold table of each mart.
 GOLD_TABLES = {
