@@ -270,12 +270,16 @@ def silver_job(
         counts = {"total": bronze.count()}
         prof = read_silver(spark, lake).agg(*profile_columns).first().asDict()
     report = _observed_report(spark, prof, run_id, when)
-    tables.write_table(report.coalesce(1), lake.database, tables.QUALITY_TABLE, lake.quality_path, mode="append")
     before_n, after_n = counts["total"], prof["total"]
     stats_row = (run_id, when.isoformat(), before_n, after_n, before_n - after_n,
                  100.0 * (before_n - after_n) / before_n if before_n else 0.0)
     stats = spark.createDataFrame([stats_row], CLEANING_STATS_SCHEMA)
-    tables.write_table(stats.coalesce(1), lake.database, tables.CLEANING_STATS_TABLE, lake.cleaning_stats_path, mode="append")
+    run_concurrently([
+        lambda: tables.write_table(report.coalesce(1), lake.database, tables.QUALITY_TABLE, lake.quality_path, mode="append"),
+        lambda: tables.write_table(
+            stats.coalesce(1), lake.database, tables.CLEANING_STATS_TABLE, lake.cleaning_stats_path, mode="append"
+        ),
+    ])
     if quarantine:
         tables.write_table(cleaning.rejected_trips(bronze, rules), lake.database, tables.QUARANTINE_TABLE, lake.quarantine_path)
     log.info("silver kept %d of %d rows", prof["total"], counts["total"])
