@@ -26,8 +26,6 @@ from triplake.operators.cleaning import ENRICHED_TRIPS_SQL
 
 CUBE_KEYS = ["pickup_year", "pickup_month", "pickup_hour", "is_weekend", "VendorID"]
 
-MART_NAMES = ["monthly", "hourly", "vendor", "day_type", "kpis"]
-
 
 def trip_cube(enriched: DataFrame) -> DataFrame:
     """Pre-aggregate enriched trips by pickup year, month, hour, weekend flag and vendor."""
