@@ -133,11 +133,14 @@ def test_failed_run_is_logged_and_resumed(spark, source, lake):
         fh.write("blocked\n")
     first = layers.run_layers(spark, lake, source)
     assert first.failed_layer == "gold" and first.completed == ["bronze", "silver"]
+    again = layers.run_layers(spark, lake, source, resume=True)
+    assert again.failed_layer == "gold" and again.skipped == ["bronze", "silver"]
     os.remove(f"{lake.root}/gold")
     second = layers.run_layers(spark, lake, source, resume=True)
     assert second.succeeded and second.skipped == ["bronze", "silver"] and second.completed == ["gold"]
+    assert layers.layers_done_by_last_run(spark, lake) == []
     log = spark.read.parquet(lake.run_log_path)
-    events = sorted((r.run_id == first.run_id, r.layer, r.status) for r in log.collect())
+    events = sorted((r.run_id == first.run_id, r.layer, r.status) for r in log.filter(F.col("run_id") != again.run_id).collect())
     assert (True, "gold", "failed") in events and (False, "gold", "completed") in events
     assert (False, "bronze", "started") not in events
     trips = layers.read_mart(spark, lake, "monthly").agg(F.sum("total_trips")).collect()[0][0]

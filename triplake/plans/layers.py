@@ -399,20 +399,30 @@ class RunResult:
 
 
 def layers_done_by_last_run(spark: SparkSession, lake: Lake) -> list[str]:
-    """Layers the most recent run completed, when that run ended in a failure; else none.
+    """Layers to skip when resuming: the leading layers whose latest logged outcome is 'completed'.
 
-    Only the latest run's events (a handful of rows) reach the driver.
+    Applies only when the most recent run ended in a failure, so a resumed
+    run that fails again still skips what earlier runs finished. Only one
+    row per layer (its latest event) and the latest run's failure flag reach
+    the driver.
     """
     runlog = RunLog(spark, lake.run_log_path)
     try:
-        steps = runlog.read()
-        latest = steps.agg(F.max_by("run_id", F.col("timestamp").try_cast("timestamp_ntz")).alias("run_id"))
-        events = steps.join(latest, "run_id").select("layer", "status").collect()
-    except Exception:  # no log yet: nothing to resume
+        steps = runlog.read().withColumn("event_time", F.col("timestamp").try_cast("timestamp_ntz"))
+        order = F.struct(F.col("event_time"), F.when(F.col("status") == "started", 0).otherwise(1))
+        latest_run = steps.agg(F.max_by("run_id", order).alias("run_id"))
+        failed = bool(steps.join(latest_run, "run_id").agg(F.bool_or(F.col("status") == "failed")).first()[0])
+        latest = {r.layer: r.status for r in steps.groupBy("layer").agg(F.max_by("status", order).alias("status")).collect()}
+    except AnalysisException:  # no log yet: nothing to resume
         return []
-    if not any(e.status == "failed" for e in events):
+    if not failed:
         return []
-    return [e.layer for e in events if e.status == "completed"]
+    done = []
+    for layer in LAYERS:
+        if latest.get(layer) != "completed":
+            break
+        done.append(layer)
+    return done
 
 
 def run_layers(
