@@ -2,21 +2,29 @@ from triplake.llm import line_dedup as d
 
 # lines made up for the test
 LONG = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(200))
+MOVED = LONG.replace("wordaa wordba", "wordba wordaa")
 SHARED = "this passage stands in many documents of the corpus"
 
 
 def test_repeats_and_small_changes_keep_their_first_line(spark, make_documents):
     texts = [f"{SHARED}\nfirst own line of this one text", f"second own line of the other text\n{SHARED.upper()}!", f"{SHARED}\nShort line\n{SHARED}",
-             "Short line", None, "", LONG, LONG.replace("wordca", "change") + "\nand a last line of its own"]
+             "Short line", None, "", LONG, f"{MOVED}\nand a last line of its own"]
     got = {r.doc_id: (r.text, r.removed_lines) for r in d.remove_repeated_lines(make_documents(texts)).collect()}
     assert got == {0: (texts[0], 0), 1: ("second own line of the other text", 1), 2: ("Short line", 2), 3: ("Short line", 0), 4: (None, 0), 5: ("", 0),
                    6: (LONG, 0), 7: ("and a last line of its own", 1)}
 
 
+def test_most_long_lines_with_one_other_word_are_found(make_documents):
+    texts = [" ".join(f"word{chr(97 + n)}{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(250)) for n in range(26)]
+    changed = [t.replace(t.split()[n * 7], "another") for n, t in enumerate(texts)]
+    removed = [r.doc_id for r in d.remove_repeated_lines(make_documents(texts + changed)).filter("removed_lines > 0").collect()]
+    assert len(removed) > 26 * 0.7 and min(removed) >= 26
+
+
 def test_exact_repeats_are_all_found(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/odd/documents.parquet")
-    kept = [" ".join(w) for r in d.remove_repeated_lines(docs).collect() for w in d.normal_lines(r.text or "") if len(w) >= d.MIN_WORDS]
-    every = {" ".join(w) for r in docs.collect() for w in d.normal_lines(r.text or "") if len(w) >= d.MIN_WORDS}
+    kept = [b" ".join(w) for r in d.remove_repeated_lines(docs).collect() for w in d.normal_lines(r.text or "") if len(w) >= d.MIN_WORDS]
+    every = {b" ".join(w) for r in docs.collect() for w in d.normal_lines(r.text or "") if len(w) >= d.MIN_WORDS}
     assert len(kept) == len(set(kept)) and len(kept) > 0.97 * len(every)
 
 

@@ -14,8 +14,25 @@ from triplake.session import materialize
 BLOCK = 2000  # members of one bucket that are compared in one task
 PACK = 50_000  # members of small buckets that share one task
 
-#: Says row by row whether two equally long stacks of signatures (bytes) may belong to similar items.
-Alike = Callable[[np.ndarray, np.ndarray], np.ndarray]
+SLOTS = 1 << 24  # bits of the map that a join is narrowed by: 512 rows of 4 KB at most
+
+#: Scores row by row how close two equally long stacks of signatures (bytes) are; minus infinity rules a pair out.
+Closeness = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+def possible(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """``rows`` less most of those whose ``column`` is not in ``wanted`` (its only column), without a shuffle of ``rows``.
+
+    The wanted values set bits of a map of fixed size, which is broadcast. A
+    join must follow, since different values can share a bit.
+    """
+    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(SLOTS)) + 1
+    bits = wanted.select(slot(F.col(wanted.columns[0])).alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("_page")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("_bits"))
+    at = F.bitmap_bit_position(slot(F.col(column)))
+    byte = F.conv(F.hex(F.substring(F.col("_bits"), (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    found = rows.join(F.broadcast(bits), F.bitmap_bucket_number(slot(F.col(column))) == F.col("_page"))
+    return found.filter(F.floor(byte / F.pow(F.lit(2), at % 8)) % 2 == 1).drop("_page", "_bits")
 
 
 def _toward_smallest(pairs: DataFrame) -> DataFrame:
@@ -51,20 +68,20 @@ def _matrix(signatures: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(signatures), np.uint8).reshape(len(signatures), -1)
 
 
-def _keep_alike(pairs: DataFrame, items: DataFrame, alike: Alike) -> DataFrame:
-    """The pairs ``a``, ``b`` whose signatures may belong to similar items."""
+def _keep_close(pairs: DataFrame, items: DataFrame, closeness: Closeness) -> DataFrame:
+    """The pairs ``a``, ``b`` that their signatures do not rule out."""
     def compare(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             if len(part):
-                yield part.loc[alike(_matrix(part["sa"]), _matrix(part["sb"])), ["a", "b"]]
+                yield part.loc[closeness(_matrix(part["sa"]), _matrix(part["sb"])) > -np.inf, ["a", "b"]]
 
     signed = pairs.join(items.select(F.col("id").alias("a"), F.col("signature").alias("sa")), "a")
     signed = signed.join(items.select(F.col("id").alias("b"), F.col("signature").alias("sb")), "b")
     return signed.mapInPandas(compare, pairs.select("a", "b").schema)
 
 
-def _across_components(members: DataFrame, alike: Alike) -> DataFrame:
-    """Alike pairs that share a bucket but no component yet."""
+def _across_components(members: DataFrame, closeness: Closeness, most: int | None) -> DataFrame:
+    """Pairs that share a bucket but no component yet: all of them, or for each member the ``most`` closest."""
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     spread = members.withColumn("blocks", blocks).withColumn("own", own)
@@ -78,48 +95,56 @@ def _across_components(members: DataFrame, alike: Alike) -> DataFrame:
         ends = np.append(np.flatnonzero(cells[1:] != cells[:-1]) + 1, len(cells))
         left, right, start = [], [], 0
         for end in ends:
-            for i in range(start, end - 1):
-                other = np.flatnonzero(roots[i + 1:end] != roots[i]) + i + 1
+            for i in range(start, end):
+                other = np.arange(start if most else i + 1, end)
+                other = other[roots[other] != roots[i]]
                 if len(other):
-                    other = other[alike(signatures[i:i + 1], signatures[other])]
+                    score = closeness(signatures[i:i + 1], signatures[other])
+                    best = np.argsort(-score, kind="stable")[:most] if most else slice(None)
+                    other = other[best][score[best] > -np.inf]
                     left.extend([ids[i]] * len(other))
                     right.extend(ids[other])
             start = end
-        return pd.DataFrame({"a": left, "b": right}).drop_duplicates()
+        pairs = pd.DataFrame({"a": left, "b": right})
+        return pairs.assign(a=pairs.min(axis=1), b=pairs.max(axis=1)).drop_duplicates() if left else pairs
 
     kind = dict(members.dtypes)["id"]
     pack = F.pmod("cell", F.lit(packs)).alias("pack")
     return spread.select("cell", "id", "root", "signature", pack).groupBy("pack").applyInPandas(compare, f"a {kind}, b {kind}").distinct()
 
 
-def similar_groups(items: DataFrame, alike: Alike, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def similar_groups(items: DataFrame, closeness: Closeness, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Group similar items: ``root`` is the smallest id that links reach from ``id``; items without links are left out.
 
     ``items`` (stored, unique ``id``) has a binary ``signature`` and an array
-    ``buckets``; only items that share a bucket are compared. ``alike`` sorts
-    pairs out by signature and ``confirm`` returns the truly similar ones of
-    the pairs ``a``, ``b``.
+    ``buckets``; only items that share a bucket are compared. ``closeness``
+    sorts pairs out by signature and ``confirm`` returns the truly similar ones
+    of the pairs ``a``, ``b``.
 
     First every member is compared with one hub per bucket, the member that
     shares the most buckets with others. That joins the copies of one original
-    in a number of comparisons that grows with the group, not its square. Then only
-    members still in different components are compared with each other.
+    in a number of comparisons that grows with the group, not its square. Members still
+    in different components are then compared with their two closest
+    partners, and at last with all that are left.
     """
     placed = items.select("id", F.explode("buckets").alias("bucket"))
-    shared = placed.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
-    members = materialize(placed.join(shared, "bucket"), "buckets")
-    items = materialize(items.select("id", "signature").join(members.select("id").distinct(), "id", "left_semi"), "items")
+    shared = materialize(placed.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1"), "shared-buckets")
+    members = materialize(possible(placed, "bucket", shared.select("bucket")).join(shared, "bucket"), "buckets")
+    ids = members.select("id").distinct()
+    items = materialize(possible(items.select("id", "signature"), "id", ids).join(ids, "id", "left_semi"), "items")
     central = members.groupBy("id").agg(F.sum("n").alias("weight"))
-    hubs = members.join(central, "id").groupBy("bucket").agg(F.max(F.struct("weight", "id"))["id"].alias("b"))
-    tried = members.join(hubs, "bucket").filter("id != b").select(F.col("id").alias("a"), "b").distinct()
-    tried = materialize(_keep_alike(tried, items, alike), "pairs")
-    links = materialize(confirm(tried), "similar")
-    found = connected(links)
-
-    rooted = members.join(found, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    split = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
-    rest = materialize(rooted.join(split.select("bucket"), "bucket").join(items, "id"), "open-buckets")
-    pairs = _across_components(rest, alike)
-    known = tried.union(tried.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    more = materialize(confirm(materialize(pairs.join(known, ["a", "b"], "left_anti"), "pairs")), "similar")
-    return connected(found.select(F.col("id").alias("a"), F.col("root").alias("b")).union(more.select("a", "b")))
+    hubs = members.join(central, "id").groupBy("bucket").agg(F.max(F.struct("weight", "id"))["id"].alias("hub"))
+    pairs = members.join(hubs, "bucket").filter("id != hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+    tried = materialize(_keep_close(pairs, items, closeness), "pairs")
+    found = connected(materialize(confirm(tried), "similar"))
+    for most in (2, None):
+        rooted = members.join(found, "id", "left").withColumn("root", F.coalesce("root", "id"))
+        split = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
+        rest = materialize(rooted.join(split.select("bucket"), "bucket").join(items, "id"), "open-buckets")
+        pairs = materialize(_across_components(rest, closeness, most).join(tried, ["a", "b"], "left_anti"), "pairs")
+        if pairs.isEmpty():
+            break
+        tried = tried.union(pairs)
+        more = materialize(confirm(pairs), "similar")
+        found = connected(found.select(F.col("id").alias("a"), F.col("root").alias("b")).union(more.select("a", "b")))
+    return found

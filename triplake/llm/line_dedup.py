@@ -8,7 +8,6 @@ each connected group keeps only its first line.
 from __future__ import annotations
 
 import hashlib
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,23 +15,26 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.llm.groups import similar_groups
+from triplake.llm.groups import possible, similar_groups
 from triplake.llm.words import NOT_SPACE
 from triplake.session import materialize
 
 MIN_WORDS = 5  # shorter lines (headings, list marks) are structure and always stay
 CHANGED = 10  # percent of the longer line that edits may change
 BITS, BLOCKS = 128, 4
-NOISE = re.compile(r"[^\w\n]+|[\d_]+")
+CONTENT = 5  # bytes from which a word counts towards the SimHash; common short words would make unrelated lines alike
+#: UTF-8 bytes after normalisation: ASCII letters, line ends and all other alphabets stay, the rest becomes blank.
+PLAIN = bytes(c if c > 127 or c == 10 or chr(c).isalpha() else 32 for c in range(256))
 
 
-def normal_lines(text: str) -> list[list[str]]:
-    """Lower-case words of every line, without digits and punctuation."""
-    return [line.split() for line in NOISE.sub(" ", text.lower()).split("\n")]
+def normal_lines(text: str) -> list[list[bytes]]:
+    """UTF-8 words of every line, A to Z in lower case, without ASCII digits and punctuation."""
+    return [line.split() for line in text.encode("utf-8", "surrogatepass").lower().translate(PLAIN).split(b"\n")]
 
 
-def simhashes(lines: list[list[str]]) -> np.ndarray:
-    """One row of 16 bytes per line: for each bit, what most of the line's word hashes have there."""
+def simhashes(lines: list[list[bytes]]) -> np.ndarray:
+    """One row of 16 bytes per line: for each bit, what most hashes of the line's longer words have there."""
+    lines = [[w for w in ws if len(w) >= CONTENT] or ws for ws in lines]
     sizes = np.array([len(w) for w in lines])
     hashes = pd.util.hash_array(np.fromiter((w for ws in lines for w in ws), object, sizes.sum()), categorize=False)
     pair = np.stack([hashes, (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)], axis=1)
@@ -45,9 +47,10 @@ def simhashes(lines: list[list[str]]) -> np.ndarray:
     return np.packbits(2 * ones > sizes[:, None], axis=1)
 
 
-def maybe_alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """At most a quarter of the bits differ: far more than edits within the limit change."""
-    return np.bitwise_count(a ^ b).sum(axis=1) <= BITS // 4
+def closeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Fewer differing bits are closer; over a quarter of them is far more than edits within the limit change."""
+    differ = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
+    return np.where(differ <= BITS // 4, -differ, -np.inf)
 
 
 def _summarise(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -60,14 +63,16 @@ def _summarise(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 ids, numbers, lines = zip(*found, strict=True)
                 yield pd.DataFrame({
                     "doc_id": ids, "line": numbers, "signature": [s.tobytes() for s in simhashes(lines)],
-                    "id": [hashlib.blake2b(" ".join(w).encode("utf-8", "surrogatepass"), digest_size=16).digest() for w in lines]})
+                    "id": [hashlib.blake2b(b" ".join(w), digest_size=16).digest() for w in lines]})
 
 
 def _read_lines(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for part in parts:
+        read: list[tuple[bytes, str]] = []
         for text, wanted in zip(part["text"], part["wanted"], strict=True):
-            lines = normal_lines(text)
-            yield pd.DataFrame({"id": [w["id"] for w in wanted], "words": [" ".join(lines[w["line"]]) for w in wanted]})
+            lines = text.split("\n")
+            read.extend((w["id"], b" ".join(normal_lines(lines[w["line"]])[0]).decode("utf-8", "replace")) for w in wanted)
+        yield pd.DataFrame(read, columns=["id", "words"])
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -87,8 +92,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     def confirm(pairs: DataFrame) -> DataFrame:
         ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        wanted = distinct.join(ids, "id").groupBy("first.doc_id").agg(F.collect_list(F.struct("id", "first.line")).alias("wanted"))
-        texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("text", "wanted")
+        wanted = possible(distinct.select("id", "first"), "id", ids).join(ids, "id").groupBy("first.doc_id").agg(F.collect_list(F.struct("id", "first.line")).alias("wanted"))
+        wanted = materialize(wanted, "wanted-lines")
+        texts = possible(docs.select("doc_id", "text"), "doc_id", wanted.select("doc_id")).join(wanted, "doc_id").select("text", "wanted")
         read = materialize(texts.mapInPandas(_read_lines, "id binary, words string").dropDuplicates(["id"]), "line-texts")
         both = pairs.join(read.toDF("a", "wa"), "a").join(read.toDF("b", "wb"), "b")
         longer = F.greatest(F.char_length("wa"), F.char_length("wb"))
@@ -96,11 +102,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         near = F.abs(F.char_length("wa") - F.char_length("wb")) <= F.col("most")
         return both.filter(near).filter("levenshtein(wa, wb, most) >= 0").select("a", "b")
 
-    groups = similar_groups(distinct.select("id", "signature", blocks.alias("buckets")), maybe_alike, confirm)
-    rooted = distinct.join(groups, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    kept = rooted.groupBy("root").agg(F.min("first").alias("kept"), F.sum("n").alias("n")).filter("n > 1")
-    repeats = rooted.select("id", "root").join(kept, "root").select("id", "kept")
-    return lines.join(repeats, "id").filter(place != F.col("kept")).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+    groups = similar_groups(distinct.select("id", "signature", blocks.alias("buckets")), closeness, confirm)
+    # only lines that occur again or belong to a group can be repeats
+    rooted = distinct.select("id", "first", "n").join(groups, "id", "left").filter("n > 1 or root is not null")
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "id")), "line-groups")
+    repeats = rooted.select("id", "root").join(rooted.groupBy("root").agg(F.min("first").alias("kept")), "root").select("id", "kept")
+    found = possible(lines.select("id", "doc_id", "line"), "id", rooted.select("id")).join(repeats, "id")
+    return found.filter(place != F.col("kept")).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:

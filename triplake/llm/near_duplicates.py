@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.llm.groups import similar_groups
+from triplake.llm.groups import possible, similar_groups
 from triplake.llm.words import byte_words
 from triplake.session import materialize
 
@@ -81,9 +81,10 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return ((a.view(np.uint16) == b.view(np.uint16)).mean(axis=1) - chance) / (1 - chance)
 
 
-def maybe_similar(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Keep pairs down to five standard errors (0.04 each) below the wanted similarity, so none is lost."""
-    return estimated_similarity(a, b) >= SIMILAR / 100 - 0.2
+def closeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Estimated similarity, ruled out from five standard errors (0.04 each) below the wanted one, so no link is lost."""
+    estimate = estimated_similarity(a, b)
+    return np.where(estimate >= SIMILAR / 100 - 0.2, estimate, -np.inf)
 
 
 def _sketch(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -97,16 +98,16 @@ def _sketch(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({
                 "doc_id": rows["doc_id"].to_numpy(), "n_shingles": [len(s) for s in sets],
                 "digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
-                "signature": signatures, "buckets": [None if s is None else np.frombuffer(s, np.int64) for s in signatures]})
+                "signature": signatures})
 
 
 def _confirm(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for part in parts:
         for at in range(0, len(part), 500):
             rows = part.iloc[at:at + 500]
-            common = np.array([len(np.intersect1d(a, b, True)) for a, b in zip(shingle_sets(rows["ta"]), shingle_sets(rows["tb"]), strict=True)])
-            union = rows["na"].to_numpy() + rows["nb"].to_numpy() - common
-            yield rows.loc[100 * common >= SIMILAR * union, ["a", "b"]]
+            sets = zip(shingle_sets(rows["ta"]), shingle_sets(rows["tb"]), strict=True)
+            sizes = np.array([(len(np.intersect1d(a, b, True)), len(a) + len(b)) for a, b in sets])
+            yield rows.loc[100 * sizes[:, 0] >= SIMILAR * (sizes[:, 1] - sizes[:, 0]), ["a", "b"]]
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -119,24 +120,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     repeated rows are fine.
     """
     docs = docs.select("doc_id", "text")
-    sketched = materialize(docs.mapInPandas(
-        _sketch, "doc_id long, n_shingles long, digest binary, signature binary, buckets array<long>"), "sketches")
-    first = sketched.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("id"))
-    items = sketched.join(first.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    # the band's number is part of its bucket
-    items = items.select(F.col("doc_id").alias("id"), "signature", "n_shingles", F.transform("buckets", lambda key, band: F.xxhash64(band, key)).alias("buckets"))
+    sketched = materialize(docs.mapInPandas(_sketch, "doc_id long, n_shingles long, digest binary, signature binary"), "sketches")
+    first = sketched.filter("n_shingles > 0").groupBy("digest").agg(
+        F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.min("signature").alias("signature"))
+    first = materialize(first, "distinct-sketches")
+    width = 2 * BAND
+    bands = F.array(*(F.xxhash64(F.lit(i), F.substring("signature", i * width + 1, width)) for i in range(REGISTERS // BAND)))
 
     def confirm(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        sized = materialize(docs.join(wanted, "doc_id").dropDuplicates(["doc_id"]), "texts")
-        sized = sized.join(sketched.select("doc_id", "n_shingles").dropDuplicates(["doc_id"]), "doc_id")
+        texts = materialize(possible(docs, "doc_id", wanted).join(wanted, "doc_id").dropDuplicates(["doc_id"]), "texts")
         for x in ("a", "b"):
-            pairs = pairs.join(sized.toDF(x, f"t{x}", f"n{x}"), x)
+            pairs = pairs.join(texts.toDF(x, f"t{x}"), x)
         return pairs.mapInPandas(_confirm, "a long, b long")
 
-    groups = similar_groups(items, maybe_similar, confirm)
-    rooted = first.join(groups, "id", "left").select("digest", F.coalesce("root", "id").alias("root"))
-    return sketched.join(rooted, "digest", "left").select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
+    groups = similar_groups(first.select("id", "signature", bands.alias("buckets")), closeness, confirm)
+    # only copies and linked documents belong to another one
+    moved = first.join(groups, "id", "left").filter("copies > 1 or root is not null").select("digest", F.coalesce("root", "id").alias("root"))
+    return sketched.select("doc_id", "n_shingles", "digest").join(moved, "digest", "left").select(
+        "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
