@@ -20,7 +20,8 @@ def test_regular_history_is_forecast_exactly(spark):
         rows.append((9, t))
     trips = spark.createDataFrame(rows, "PULocationID long, tpep_pickup_datetime timestamp_ntz")
     out = forecast.forecast_hourly_demand(trips, start, horizon_days=14).orderBy("forecast_hour").collect()
-    got = [(r.PULocationID, r.forecast_hour, round(r.predicted_trips, 9)) for r in out]
+    got = [(r.PULocationID, r.forecast_hour, round(r.predicted_trips, 9)) for r in out if r.predicted_trips]
+    assert len(out) == 2 * 14 * 24  # every hour of both zones, zeros included
     assert got == [
         (7, dt.datetime(2023, 5, 2, 8), 3.0),
         (9, dt.datetime(2023, 5, 5, 17), 1.0),
@@ -29,6 +30,14 @@ def test_regular_history_is_forecast_exactly(spark):
     ]
 
 
+def test_old_trips_count_with_their_weight(spark):
+    # made-up pickups for the test: one last week, one twenty weeks earlier at another hour
+    times = [(7, dt.datetime(2023, 4, 25, 8)), (7, dt.datetime(2023, 4, 25, 9) - dt.timedelta(weeks=20))]
+    trips = spark.createDataFrame(times, "PULocationID long, tpep_pickup_datetime timestamp_ntz")
+    out = forecast.forecast_hourly_demand(trips, dt.date(2023, 5, 1)).filter("predicted_trips > 0").orderBy("forecast_hour").collect()
+    assert [round(r.predicted_trips, 6) for r in out] == [round(w / (1 + 0.85**20), 6) for w in (1, 0.85**20)]
+
+
 def test_held_out_week_beats_a_flat_forecast(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.01")
     enriched = trip_plans.enriched(spark, data_dir)

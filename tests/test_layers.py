@@ -127,6 +127,36 @@ def test_layer_status_before_and_after(spark, lake):
     assert status == {"bronze": ("empty", 0), "silver": ("not_found", 0), "gold": ("incomplete", 0)}
 
 
+def test_unreadable_layer_is_an_error_and_hides_no_other(spark, source, lake):
+    layers.run_layers(spark, lake, source, months=[1], target_month=1)
+    for folder, _, names in os.walk(lake.silver_path):
+        for name in names:
+            if name.endswith(".parquet"):
+                with open(f"{folder}/{name}", "w") as fh:  # deliberately corrupted for the test
+                    fh.write("no parquet\n")
+    spark.catalog.refreshByPath(lake.silver_path)
+    status = {r.layer: r.status for r in tables.layer_status(spark, lake.database).collect()}
+    assert status == {"bronze": "valid", "silver": "error", "gold": "valid"}
+
+
+def test_resume_loads_a_month_that_was_not_requested_before(spark, source, lake):
+    os.makedirs(lake.root, exist_ok=True)
+    with open(f"{lake.root}/gold", "w") as fh:  # a file where the gold folder should go makes gold fail
+        fh.write("blocked\n")
+    assert layers.run_layers(spark, lake, source, months=[1]).failed_layer == "gold"
+    os.remove(f"{lake.root}/gold")
+    assert layers.run_layers(spark, lake, source, months=[2], resume=True).completed == ["bronze", "silver", "gold"]
+    files = {r.source_file for r in layers.read_silver(spark, lake).select("source_file").distinct().collect()}
+    assert files == {trip_files.period_file_name(2023, m) for m in (1, 2)}
+
+
+def test_another_lakes_tables_are_not_attached(spark, source, lake, scratch):
+    layers.run_layers(spark, lake, source, months=[1])
+    other = layers.Lake(f"{scratch}/other", database=lake.database)
+    with pytest.raises(ValueError, match="database of its own"):
+        layers.attach_lake(spark, other)
+
+
 def test_failed_run_is_logged_and_resumed(spark, source, lake):
     os.makedirs(lake.root, exist_ok=True)
     with open(f"{lake.root}/gold", "w") as fh:  # a file where the gold folder should go makes gold fail

@@ -1,10 +1,10 @@
 """Hourly trip demand per pickup zone: a seasonal forecast and its held-out evaluation.
 
 The model is the weighted weekly average of trips in the same zone, day of
-week and hour over the last ``history_weeks`` whole weeks before the
+week and hour over all weeks before the
 forecast start, recent weeks weighing more (``decay`` per week of age). A
 week without trips in a cell counts as zero, because the weights' total is
-taken over all weeks of the window, not over the weeks that had trips.
+taken over all weeks with any trip, not over the weeks that had trips.
 
 Everything is aggregation: trips are reduced map-side to (zone, day of
 week, hour) cells, one shuffle of at most zones x 168 rows per task, so a
@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplake.functions.expressions import period_from_file_name
@@ -45,43 +45,32 @@ def forecast_hourly_demand(
     enriched: DataFrame,
     forecast_start: _dt.date,
     horizon_days: int = 7,
-    history_weeks: int = 8,
     decay: float = 0.85,
 ) -> DataFrame:
     """Predicted trips per pickup zone and hour for ``horizon_days`` days from ``forecast_start``.
 
-    Output: PULocationID, forecast_hour (zone-less timestamp at the start of
-    the hour), predicted_trips. Cells never seen in the history window are
-    predicted 0 and left out.
+    All trips before the start count, each week ``decay`` times as much as the
+    week after it. Output: PULocationID, forecast_hour (zone-less timestamp at
+    the start of the hour), predicted_trips. Every zone with past trips gets
+    every hour, 0 where it never had a trip.
     """
-    start = _dt.datetime.combine(forecast_start, _dt.time())
-    history_start = start - _dt.timedelta(weeks=history_weeks)
+    start = F.lit(_dt.datetime.combine(forecast_start, _dt.time())).cast("timestamp_ntz")
     pickup = F.col("tpep_pickup_datetime")
-    days_before = F.datediff(F.lit(forecast_start), F.to_date(pickup))
-    week_age = F.floor((days_before - 1) / 7)
-    weights_total = sum(decay ** k for k in range(history_weeks))
-    cells = (
-        enriched.filter(
-            (pickup >= F.lit(history_start).cast("timestamp_ntz")) & (pickup < F.lit(start).cast("timestamp_ntz"))
-        )
-        .groupBy("PULocationID", F.dayofweek(pickup).alias("dow"), F.hour(pickup).alias("hour"))
-        .agg((F.sum(F.pow(F.lit(decay), week_age)) / F.lit(weights_total)).alias("predicted_trips"))
-    )
-    first_day = F.lit(forecast_start)
-    last_day = F.date_add(first_day, horizon_days - 1)
-    # The first horizon day falling on the cell's day of week.
-    offset = (F.col("dow") - F.dayofweek(first_day) + 7) % 7
-    first_match = F.date_add(first_day, offset.cast("int"))
-    days = F.when(
-        first_match <= last_day, F.sequence(first_match, last_day, F.expr("INTERVAL 7 DAYS"))
-    ).otherwise(F.array().cast("array<date>"))
-    return cells.select("PULocationID", "hour", "predicted_trips", F.explode(days).alias("day")).select(
-        "PULocationID",
-        F.make_timestamp_ntz(F.year("day"), F.month("day"), F.dayofmonth("day"), F.col("hour"), F.lit(0), F.lit(0)).alias(
-            "forecast_hour"
-        ),
-        "predicted_trips",
-    )
+    week_age = F.floor((F.datediff(F.lit(forecast_start), F.to_date(pickup)) - 1) / 7)
+    slot = F.dayofweek(pickup) * 24 + F.hour(pickup)
+    weekly = enriched.filter(pickup < start).groupBy("PULocationID", slot.alias("slot"), week_age.alias("age")).count()
+    cells = weekly.groupBy("PULocationID", "slot").agg(
+        F.sum(F.col("count") * F.pow(F.lit(decay), "age")).alias("trips"), F.collect_set("age").alias("ages"))
+    zones = cells.groupBy("PULocationID").agg(
+        F.map_from_entries(F.collect_list(F.struct("slot", "trips"))).alias("trips"), F.array_distinct(F.flatten(F.collect_list("ages"))).alias("ages"))
+    # one row per zone: the weeks seen anywhere set the scale for all
+    weeks = F.array_distinct(F.flatten(F.collect_list("ages").over(Window.partitionBy())))
+    zones = zones.withColumn("weight", F.aggregate(weeks, F.lit(0.0), lambda total, age: total + F.pow(F.lit(decay), age)))
+    hours = F.transform(F.sequence(F.lit(0), F.lit(horizon_days * 24 - 1)), lambda h: start + F.make_dt_interval(hours=h))
+    hour = F.col("forecast_hour")
+    return zones.select("PULocationID", "trips", "weight", F.explode(hours).alias("forecast_hour")).select(
+        "PULocationID", "forecast_hour",
+        (F.coalesce(F.try_element_at("trips", F.dayofweek(hour) * 24 + F.hour(hour)), F.lit(0.0)) / F.col("weight")).alias("predicted_trips"))
 
 
 def forecast_errors(forecast: DataFrame, actual: DataFrame) -> DataFrame:

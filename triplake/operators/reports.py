@@ -20,6 +20,7 @@ from triplake.functions.expressions import (
     r2,
     timestamp_text,
 )
+from triplake.operators.cleaning import CLEAN_TRIPS_SQL
 from triplake.operators.marts import (
     DAY_TYPE_MART_SQL,
     HOURLY_MART_SQL,
@@ -315,3 +316,35 @@ FROM (
 ) c
 ORDER BY pickup_year, pickup_month
 """
+
+
+def popular_routes(clean: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips, mean charge and mean minutes per pickup and dropoff zone, ranked by trips.
+
+    Zones that the lookup does not list keep their trips with NULL names. Equal
+    routes share a rank. The ranking window runs over one row per pair of zones.
+    """
+    routes = clean.groupBy("PULocationID", "DOLocationID").agg(
+        F.count(F.lit(1)).alias("total_trips"), F.avg("total_amount").alias("avg_total_amount"),
+        F.avg("trip_duration_minutes").alias("avg_trip_duration_minutes"))
+    routes = routes.withColumn("popularity_rank", F.rank().over(Window.orderBy(F.desc("total_trips"))).cast("long"))
+    for end, key in (("pickup", "PULocationID"), ("dropoff", "DOLocationID")):
+        names = zones.select(F.col("LocationID").alias(key), F.col("Zone").alias(f"{end}_zone"), F.col("Borough").alias(f"{end}_borough"))
+        routes = routes.join(names, key, "left")
+    return routes.select(
+        "PULocationID", "DOLocationID", "pickup_zone", "pickup_borough", "dropoff_zone", "dropoff_borough",
+        "total_trips", "avg_total_amount", "avg_trip_duration_minutes", "popularity_rank")
+
+
+POPULAR_ROUTES_SQL = f"""
+SELECT r.PULocationID, r.DOLocationID, p.Zone AS pickup_zone, p.Borough AS pickup_borough, d.Zone AS dropoff_zone, d.Borough AS dropoff_borough,
+       total_trips, avg_total_amount, avg_trip_duration_minutes, rank() OVER (ORDER BY total_trips DESC) AS popularity_rank
+FROM (
+  SELECT PULocationID, DOLocationID, count(*) AS total_trips, avg(total_amount) AS avg_total_amount,
+         avg(trip_duration_minutes) AS avg_trip_duration_minutes
+  FROM ({CLEAN_TRIPS_SQL}) t
+  GROUP BY PULocationID, DOLocationID
+) r
+LEFT JOIN taxi_zones p ON p.LocationID = r.PULocationID
+LEFT JOIN taxi_zones d ON d.LocationID = r.DOLocationID
+"""

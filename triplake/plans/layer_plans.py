@@ -15,7 +15,8 @@ from triplake.session import work_location
 
 
 def _lake_with_silver(spark: SparkSession, data_dir: str) -> layers.Lake:
-    lake = layers.Lake(work_location(spark, "lake"))
+    root = work_location(spark, "lake")
+    lake = layers.Lake(root, database=f"triplake_{root.rpartition('-')[2]}")  # a database of its own leaves other lakes alone
     rows = trip_plans.enriched(spark, data_dir)
     layers.write_silver(rows.select(*layers.silver_column_order(rows.columns)), lake)
     return lake

@@ -367,6 +367,9 @@ def attach_lake(spark: SparkSession, lake: Lake) -> list[str]:
     attached = []
     for name, path in wanted.items():
         if tables.table_exists(spark, lake.database, name):
+            stored = tables.table_location(spark, lake.database, name)
+            if stored != tables.plain_path(path):
+                raise ValueError(f"{lake.database}.{name} is stored in {stored}, not in this lake; give the lake a database of its own")
             continue
         try:
             spark.catalog.createTable(f"{lake.database}.{name}", path=path, source="parquet")
@@ -402,7 +405,8 @@ def layers_done_by_last_run(spark: SparkSession, lake: Lake) -> list[str]:
     """Layers to skip when resuming: the leading layers whose latest logged outcome is 'completed'.
 
     Applies only when the most recent run ended in a failure, so a resumed
-    run that fails again still skips what earlier runs finished. Only one
+    run that fails again still skips what earlier runs finished. A layer is
+    skipped only if it finished after the one before it. Only one
     row per layer (its latest event) and the latest run's failure flag reach
     the driver.
     """
@@ -412,14 +416,15 @@ def layers_done_by_last_run(spark: SparkSession, lake: Lake) -> list[str]:
         order = F.struct(F.col("event_time"), F.when(F.col("status") == "started", 0).otherwise(1))
         latest_run = steps.agg(F.max_by("run_id", order).alias("run_id"))
         failed = bool(steps.join(latest_run, "run_id").agg(F.bool_or(F.col("status") == "failed")).first()[0])
-        latest = {r.layer: r.status for r in steps.groupBy("layer").agg(F.max_by("status", order).alias("status")).collect()}
+        latest = {r.layer: r for r in steps.groupBy("layer").agg(F.max_by("status", order).alias("status"), F.max("event_time").alias("time")).collect()}
     except AnalysisException:  # no log yet: nothing to resume
         return []
     if not failed:
         return []
-    done = []
+    done: list[str] = []
     for layer in LAYERS:
-        if latest.get(layer) != "completed":
+        step = latest.get(layer)
+        if step is None or step.status != "completed" or (done and step.time < latest[done[-1]].time):
             break
         done.append(layer)
     return done
@@ -456,6 +461,8 @@ def run_layers(
     runlog = RunLog(spark, lake.run_log_path, run_id)
     result = RunResult(run_id=runlog.run_id)
     done = layers_done_by_last_run(spark, lake) if resume else []
+    if done and not all(tables.table_exists(spark, lake.database, bronze_table_name(y, m)) for y, m in scan_periods(spark, source_uri, year, months).frames):
+        done = []  # a requested month was never loaded
     enabled = {"bronze": run_bronze, "silver": run_silver, "gold": run_gold}
     jobs = {
         "bronze": lambda: bronze_job(spark, lake, source_uri, year, months, run_time),

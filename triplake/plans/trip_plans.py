@@ -246,6 +246,11 @@ def analysis_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return fare_stats.analysis_completeness(clean(spark, data_dir))
 
 
+def popular_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes between zones ranked by their cleaned trips."""
+    return reports.popular_routes(clean(spark, data_dir), spark.read.parquet(f"{data_dir}/taxi_zones.parquet"))
+
+
 # Demand forecast.
 
 def hourly_demand_forecast(spark: SparkSession, data_dir: str, horizon_days: int = 7) -> DataFrame:

@@ -132,6 +132,22 @@ def _layer_summary(spark: SparkSession, database: str, layer: str, names: list[s
     return agg.select(F.lit(layer).alias("layer"), status.alias("status"), "table_count", "total_records")
 
 
+def plain_path(path: str) -> str:
+    """A folder's address without the local scheme and trailing slash, for comparison."""
+    return ("/" + path[5:].lstrip("/") if path.startswith("file:") else path).rstrip("/")
+
+
+def table_location(spark: SparkSession, database: str, name: str) -> str:
+    """Folder in which a catalog table is stored."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(database, name)}").filter("col_name = 'Location'")
+    return plain_path(described.first()["data_type"])
+
+
+def _counted(spark: SparkSession, summary: DataFrame) -> DataFrame:
+    """A layer's one summary row, computed now so that an unreadable file shows here."""
+    return spark.createDataFrame([summary.first()], summary.schema)
+
+
 def layer_status(
     spark: SparkSession,
     database: str,
@@ -152,14 +168,14 @@ def layer_status(
         try:
             names = tables_with_prefix(spark, database, bronze_prefix)
             frames.append(
-                _layer_summary(spark, database, "bronze", names, None) if names else _status_row(spark, "bronze", "empty")
+                _counted(spark, _layer_summary(spark, database, "bronze", names, None)) if names else _status_row(spark, "bronze", "empty")
             )
         except Exception:  # a broken catalog entry must not hide the other layers
             frames.append(_status_row(spark, "bronze", "error"))
     if "silver" in layers:
         try:
             if table_exists(spark, database, silver_table):
-                frames.append(_layer_summary(spark, database, "silver", [silver_table], None))
+                frames.append(_counted(spark, _layer_summary(spark, database, "silver", [silver_table], None)))
             else:
                 frames.append(_status_row(spark, "silver", "not_found"))
         except Exception:
@@ -168,7 +184,7 @@ def layer_status(
         try:
             found = [t for t in gold if table_exists(spark, database, t)]
             if found:
-                frames.append(_layer_summary(spark, database, "gold", found, len(gold)))
+                frames.append(_counted(spark, _layer_summary(spark, database, "gold", found, len(gold))))
             else:
                 frames.append(_status_row(spark, "gold", "incomplete"))
         except Exception:
