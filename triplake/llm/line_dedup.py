@@ -103,6 +103,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         return both.filter(near).filter("levenshtein(wa, wb, most) >= 0").select("a", "b")
 
     groups = similar_groups(distinct.select("id", "signature", blocks.alias("buckets")), closeness, confirm)
+    groups = groups.union(groups.select(F.col("root").alias("id"), "root").distinct())
     # only lines that occur again or belong to a group can be repeats
     rooted = distinct.select("id", "first", "n").join(groups, "id", "left").filter("n > 1 or root is not null")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "id")), "line-groups")
