@@ -23,6 +23,7 @@ def edited(words, edits, rng):
 
 def test_components_equal_all_pairs(spark, data_root, make_documents, monkeypatch):
     monkeypatch.setattr(groups, "BLOCK", 20)
+    monkeypatch.setattr(n, "TOGETHER", 20_000)
     rng = random.Random(3)
     texts = [None, "", " \n", "one two", "One  TWO", "one two three", "É a b c d", "é a b c d"]
     for base in range(12):

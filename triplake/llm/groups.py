@@ -64,7 +64,7 @@ def connected(links: DataFrame) -> DataFrame:
         edges = materialize(small.filter("far != near").distinct(), "links")
 
 
-def _matrix(signatures: pd.Series) -> np.ndarray:
+def signature_matrix(signatures: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(signatures), np.uint8).reshape(len(signatures), -1)
 
 
@@ -73,25 +73,31 @@ def _keep_close(pairs: DataFrame, items: DataFrame, closeness: Closeness) -> Dat
     def compare(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             if len(part):
-                yield part.loc[closeness(_matrix(part["sa"]), _matrix(part["sb"])) > -np.inf, ["a", "b"]]
+                yield part.loc[closeness(signature_matrix(part["sa"]), signature_matrix(part["sb"])) > -np.inf, ["a", "b"]]
 
     signed = pairs.join(items.select(F.col("id").alias("a"), F.col("signature").alias("sa")), "a")
     signed = signed.join(items.select(F.col("id").alias("b"), F.col("signature").alias("sb")), "b")
     return signed.mapInPandas(compare, pairs.select("a", "b").schema)
 
 
+def in_cells(rows: DataFrame, key: str) -> DataFrame:
+    """Copies of ``rows`` in a ``cell`` for every two of the ``blocks`` that a value of ``key`` is split into.
+
+    Two rows with the same key always meet in a cell, and no cell holds more than two blocks.
+    """
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    spread = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1)))
+    return spread.withColumn("cell", F.xxhash64(key, F.least("own", "other"), F.greatest("own", "other"))).drop("own", "other", "blocks")
+
+
 def _across_components(members: DataFrame, closeness: Closeness, most: int | None) -> DataFrame:
     """Pairs that share a bucket but no component yet: all of them, or for each member the ``most`` closest."""
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    spread = members.withColumn("blocks", blocks).withColumn("own", own)
-    spread = spread.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    spread = spread.withColumn("cell", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")))
+    spread = in_cells(members.withColumn("blocks", F.ceil(F.col("n") / BLOCK)), "bucket")
     packs = max(1, spread.count() // PACK)
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("cell", kind="stable")
-        cells, roots, ids, signatures = part["cell"].to_numpy(), part["root"].to_numpy(), part["id"].to_numpy(), _matrix(part["signature"])
+        cells, roots, ids, signatures = part["cell"].to_numpy(), part["root"].to_numpy(), part["id"].to_numpy(), signature_matrix(part["signature"])
         ends = np.append(np.flatnonzero(cells[1:] != cells[:-1]) + 1, len(cells))
         left, right, start = [], [], 0
         for end in ends:
@@ -113,7 +119,18 @@ def _across_components(members: DataFrame, closeness: Closeness, most: int | Non
     return spread.select("cell", "id", "root", "signature", pack).groupBy("pack").applyInPandas(compare, f"a {kind}, b {kind}").distinct()
 
 
-def similar_groups(items: DataFrame, closeness: Closeness, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _chained(members: DataFrame, close: DataFrame) -> DataFrame:
+    """One row for each id in ``close`` pairs, with a ``chain`` that is equal for all that buckets lead to from one another."""
+    ids = close.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    members = members.join(ids, "id", "left_semi")
+    heads = members.groupBy("bucket").agg(F.min("id").alias("b"))
+    chains = connected(members.select("bucket", F.col("id").alias("a")).join(heads, "bucket").select("a", "b"))
+    return members.select("id", "root", "signature").dropDuplicates(["id"]).join(chains.withColumnRenamed("root", "chain"), "id", "left").withColumn(
+        "chain", F.coalesce("chain", "id"))
+
+
+def similar_groups(items: DataFrame, closeness: Closeness, confirm: Callable[[DataFrame], DataFrame],
+                   link: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Group similar items: ``root`` is the smallest id that links reach from ``id``; items without links are left out.
 
     ``items`` (stored, unique ``id``) has a binary ``signature`` and an array
@@ -125,7 +142,9 @@ def similar_groups(items: DataFrame, closeness: Closeness, confirm: Callable[[Da
     shares the most buckets with others. That joins the copies of one original
     in a number of comparisons that grows with the group, not its square. Members still
     in different components are then compared with their two closest
-    partners, and at last with all that are left.
+    partners, and at last with all that are left. ``link`` does this last step
+    without a list of pairs: from rows ``id``, ``root``, ``signature`` and
+    ``chain`` it returns links ``a``, ``b`` that join the components of a chain.
     """
     placed = items.select("id", F.explode("buckets").alias("bucket"))
     shared = materialize(placed.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1"), "shared-buckets")
@@ -141,10 +160,14 @@ def similar_groups(items: DataFrame, closeness: Closeness, confirm: Callable[[Da
         rooted = members.join(found, "id", "left").withColumn("root", F.coalesce("root", "id"))
         split = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
         rest = materialize(rooted.join(split.select("bucket"), "bucket").join(items, "id"), "open-buckets")
-        pairs = materialize(_across_components(rest, closeness, most).join(tried, ["a", "b"], "left_anti"), "pairs")
-        if pairs.isEmpty():
-            break
-        tried = tried.union(pairs)
-        more = materialize(confirm(pairs), "similar")
+        if link and most is None:
+            more = link(_chained(rest, close))
+        else:
+            close = materialize(_across_components(rest, closeness, most), "pairs")
+            if close.isEmpty():
+                break
+            pairs = materialize(close.join(tried, ["a", "b"], "left_anti"), "pairs")
+            tried, more = tried.union(pairs), confirm(pairs)
+        more = materialize(more, "similar")
         found = connected(found.select(F.col("id").alias("a"), F.col("root").alias("b")).union(more.select("a", "b")))
     return found

@@ -17,13 +17,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.llm.groups import possible, similar_groups
+from triplake.llm.groups import in_cells, possible, signature_matrix, similar_groups
 from triplake.llm.words import byte_words
 from triplake.session import materialize
 
 SHINGLE = 5
 SIMILAR = 75  # percent of the union that the intersection must reach
 REGISTERS, BAND, MANTISSA = 128, 4, 10
+TOGETHER = 4_000_000  # characters of similar texts in one block that a task compares
 CHUNK = 1 << 15  # shingles hashed at a time, to stay in the processor's cache
 _random = np.random.default_rng(20)
 FLIP = _random.integers(0, 1 << 63, REGISTERS, np.uint64)
@@ -110,6 +111,29 @@ def _confirm(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield rows.loc[100 * sizes[:, 0] >= SIMILAR * (sizes[:, 1] - sizes[:, 0]), ["a", "b"]]
 
 
+def _link_components(part: pd.DataFrame) -> pd.DataFrame:
+    """Links ``a``, ``b`` of similar texts that join the components (``root``) in ``part``, one per two components that meet."""
+    ids, roots, signatures = part["id"].to_numpy(), part["root"].to_numpy().copy(), signature_matrix(part["signature"])
+    sets = shingle_sets(part["text"])
+    sizes = np.array([len(s) for s in sets])
+    different, places = np.unique(np.concatenate(sets), return_inverse=True)
+    places, links = np.split(places, np.cumsum(sizes)[:-1]), []
+    own = np.zeros(len(different), bool)
+    for i in range(len(ids)):
+        other = i + 1 + np.flatnonzero(roots[i + 1:] != roots[i])
+        other = other[closeness(signatures[i:i + 1], signatures[other]) > -np.inf]
+        if len(other):
+            own[places[i]] = True
+            starts = np.cumsum(sizes[other]) - sizes[other]
+            common = np.add.reduceat(own[np.concatenate([places[j] for j in other])], starts, dtype=np.int64)
+            own[places[i]] = False
+            for j in other[100 * common >= SIMILAR * (sizes[i] + sizes[other] - common)]:
+                if roots[j] != roots[i]:
+                    links.append((ids[i], ids[j]))
+                    roots[roots == roots[j]] = roots[i]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Component of near-duplicates for every row of ``docs`` (``doc_id``, ``text``).
 
@@ -134,7 +158,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             pairs = pairs.join(texts.toDF(x, f"t{x}"), x)
         return pairs.mapInPandas(_confirm, "a long, b long")
 
-    groups = similar_groups(first.select("id", "signature", bands.alias("buckets")), closeness, confirm)
+    def link(chained: DataFrame) -> DataFrame:
+        chained = materialize(chained, "chains")
+        texts = possible(docs.withColumnRenamed("doc_id", "id"), "id", chained.select("id")).join(chained, "id").dropDuplicates(["id"])
+        texts = materialize(texts, "texts")
+        blocks = texts.groupBy("chain").agg(F.ceil(F.sum(F.char_length("text")) / TOGETHER).alias("blocks"))
+        return in_cells(texts.join(blocks, "chain"), "chain").groupBy("cell").applyInPandas(_link_components, "a long, b long")
+
+    groups = similar_groups(first.select("id", "signature", bands.alias("buckets")), closeness, confirm, link)
     # only copies and linked documents belong to another one
     moved = first.join(groups, "id", "left").filter("copies > 1 or root is not null").select("digest", F.coalesce("root", "id").alias("root"))
     return sketched.select("doc_id", "n_shingles", "digest").join(moved, "digest", "left").select(
