@@ -268,3 +268,43 @@ def test_running_twice_replaces_rather_than_duplicates(spark, source, lake):
     assert layers.read_silver(spark, lake).count() == silver_first
     runs = spark.read.parquet(lake.run_log_path).select("run_id").distinct().count()
     assert runs == 2
+
+
+def test_reload_takes_missing_columns_and_refuses_new_ones(spark, source, lake, scratch):
+    layers.run_layers(spark, lake, source, target_month=1)
+    name = trip_files.period_file_name(2023, 2)
+    rows = spark.createDataFrame(_rows(2, 5), DDL)
+    rows.drop("trip_distance").write.parquet(f"{scratch}/short/{name}")
+    layers.reload_month(spark, lake, f"{scratch}/short", month=2, target_month=1)
+    reloaded = layers.read_silver(spark, lake).filter(F.col("source_file") == name)
+    assert reloaded.count() == 5 and reloaded.filter("trip_distance is not null").count() == 0
+    trips = {r.pickup_month: r.total_trips for r in layers.read_mart(spark, lake, "monthly").collect()}
+    assert trips == {1: 21, 2: 7, 3: 23, 4: 2}
+    bronze = spark.table(f"{lake.database}.{trip_files.bronze_table_name(2023, 2)}")
+    for n, drifted in enumerate((rows.withColumn("tolls", F.lit(1)), rows.withColumn("trip_distance", F.lit("far")))):
+        drifted.write.parquet(f"{scratch}/wide{n}/{name}")
+        with pytest.raises(ValueError, match="tolls|trip_distance"):
+            layers.reload_silver_month(spark, lake, f"{scratch}/wide{n}", month=2)
+    assert bronze.count() == 5 and "tolls" not in bronze.columns
+
+
+def test_run_that_breaks_off_leaves_a_start_and_is_resumed(spark, source, lake, monkeypatch):
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(layers, "silver_job", stop)
+        with pytest.raises(KeyboardInterrupt):
+            layers.run_layers(spark, lake, source, months=[1])
+    log = layers.RunLog(spark, lake.run_log_path).read()
+    assert {(r.layer, r.status) for r in log.collect()} == {("bronze", "started"), ("bronze", "completed"), ("silver", "started")}
+    assert layers.run_layers(spark, lake, source, months=[1], resume=True).skipped == ["bronze"]
+
+
+def test_command_line_rules_change_the_kept_rows(spark, source, lake):
+    options = ["--source", source, "--lake", lake.root, "--database", lake.database, "--months", "1", "--no-validate", "--quarantine"]
+    assert cli.main(["run", *options, "--passenger-max", "2"]) == 0
+    kept = layers.read_silver(spark, lake)
+    dropped = spark.table(f"{lake.database}.{tables.QUARANTINE_TABLE}")
+    assert kept.count() == 18 and kept.agg(F.max("passenger_count")).first()[0] == 2
+    assert dropped.count() == 5

@@ -12,10 +12,12 @@ from __future__ import annotations
 
 import argparse
 import sys
+from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
-from triplake.plans.layers import Lake, attach_lake, reload_silver_month, run_layers
+from triplake.operators.cleaning import QualityRules
+from triplake.plans.layers import Lake, attach_lake, reload_month, run_layers
 from triplake.plans.reporting import analysis_report
 
 
@@ -39,12 +41,16 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
         cmd.add_argument("--lake", required=True, help="shared root folder of the lake")
         cmd.add_argument("--database", default="triplake")
         cmd.add_argument("--year", type=int, default=2023)
+        cmd.add_argument("--target-month", type=int, default=5, help="month of the hourly mart")
+        for rule in fields(QualityRules):
+            cmd.add_argument(f"--{rule.name.replace('_', '-')}", type=type(rule.default), default=rule.default, help="inclusive bound of a cleaning rule")
     run = commands.choices["run"]
     run.add_argument("--months", type=_months, default=[1, 2, 3, 4, 5], help="for example 1-5 or 1,3,4")
     run.add_argument("--skip", default="", help="comma-separated layers to switch off")
     run.add_argument("--resume", action="store_true", help="skip layers a failed previous run finished")
     run.add_argument("--strict", action="store_true", help="fail a layer whose validation is not 'valid'")
-    run.add_argument("--target-month", type=int, default=5)
+    run.add_argument("--no-validate", action="store_true", help="do not check each layer after loading it")
+    run.add_argument("--quarantine", action="store_true", help="keep the rows that cleaning drops in a table")
     run.add_argument("--report", help="folder for the analysis report document after a successful run")
     reload = commands.choices["reload"]
     reload.add_argument("--month", type=int, required=True)
@@ -56,14 +62,16 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"triplake-{args.command}").getOrCreate()
     lake = Lake(args.lake, args.database)
     attach_lake(spark, lake)
+    rules = QualityRules(**{rule.name: getattr(args, rule.name) for rule in fields(QualityRules)})
     if args.command == "reload":
-        reload_silver_month(spark, lake, args.source, args.year, args.month)
+        reload_month(spark, lake, args.source, args.year, args.month, rules, args.target_month)
         return 0
     skip = {s.strip() for s in args.skip.split(",") if s.strip()}
     result = run_layers(
         spark, lake, args.source, args.year, args.months,
         run_bronze="bronze" not in skip, run_silver="silver" not in skip, run_gold="gold" not in skip,
-        strict=args.strict, resume=args.resume, target_month=args.target_month,
+        validate=not args.no_validate, strict=args.strict, resume=args.resume, rules=rules,
+        target_month=args.target_month, quarantine=args.quarantine,
     )
     result.status.show(truncate=False)
     if not result.succeeded:

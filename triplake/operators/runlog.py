@@ -11,7 +11,11 @@ inside each task before its shuffle.
 from __future__ import annotations
 
 import datetime as _dt
+import time
+import traceback
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,6 +131,22 @@ class RunLog:
         now = _dt.datetime.now().isoformat()
         self.events.append((self.run_id, now, layer, status, duration, error))
 
+    @contextmanager
+    def step(self, layer: str) -> Iterator[None]:
+        """Log the start and the outcome of the enclosed work, each saved as it happens."""
+        self.record(layer, "started")
+        self.save()
+        begun = time.monotonic()
+        try:
+            yield
+        except Exception:
+            self.record(layer, "failed", time.monotonic() - begun, traceback.format_exc())
+            raise
+        else:
+            self.record(layer, "completed", time.monotonic() - begun)
+        finally:
+            self.save()
+
     def save(self) -> None:
         """Append this run's events to the log folder."""
         if self.events:

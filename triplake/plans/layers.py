@@ -19,8 +19,6 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
-import time
-import traceback
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -404,7 +402,7 @@ class RunResult:
 def layers_done_by_last_run(spark: SparkSession, lake: Lake) -> list[str]:
     """Layers to skip when resuming: the leading layers whose latest logged outcome is 'completed'.
 
-    Applies only when the most recent run ended in a failure, so a resumed
+    Applies only when the most recent run failed or broke off within a step, so a resumed
     run that fails again still skips what earlier runs finished. A layer is
     skipped only if it finished after the one before it. Only one
     row per layer (its latest event) and the latest run's failure flag reach
@@ -415,7 +413,8 @@ def layers_done_by_last_run(spark: SparkSession, lake: Lake) -> list[str]:
         steps = runlog.read().withColumn("event_time", F.col("timestamp").try_cast("timestamp_ntz"))
         order = F.struct(F.col("event_time"), F.when(F.col("status") == "started", 0).otherwise(1))
         latest_run = steps.agg(F.max_by("run_id", order).alias("run_id"))
-        failed = bool(steps.join(latest_run, "run_id").agg(F.bool_or(F.col("status") == "failed")).first()[0])
+        broken = F.bool_or(F.col("status") == "failed") | (F.max_by("status", order) == "started")
+        failed = bool(steps.join(latest_run, "run_id").agg(broken).first()[0])
         latest = {r.layer: r for r in steps.groupBy("layer").agg(F.max_by("status", order).alias("status"), F.max("event_time").alias("time")).collect()}
     except AnalysisException:  # no log yet: nothing to resume
         return []
@@ -447,16 +446,18 @@ def run_layers(
     run_id: int | None = None,
     run_time: _dt.datetime | None = None,
     silver_rebalance: bool = True,
+    quarantine: bool = False,
 ) -> RunResult:
     """Run bronze, silver and gold in order, logging every step.
 
     Each layer logs 'started' and then 'completed' or 'failed' with its
-    duration. The run stops at the first failed layer, and the log is saved
-    even then. With ``validate`` the layer status is checked after each
+    duration, each saved at once, so a run that breaks off can be resumed. The
+    run stops at the first failed layer. With ``validate`` the layer status is checked after each
     layer (advisory unless ``strict``). With ``resume`` the layers completed
     by a previous failed run are skipped. Every write replaces its table, so
     a rerun never duplicates data. ``silver_rebalance`` chooses the clean
-    table's write layout (see ``write_silver``).
+    table's write layout (see ``write_silver``) and ``quarantine`` keeps the
+    dropped rows (see ``silver_job``).
     """
     runlog = RunLog(spark, lake.run_log_path, run_id)
     result = RunResult(run_id=runlog.run_id)
@@ -466,17 +467,15 @@ def run_layers(
     enabled = {"bronze": run_bronze, "silver": run_silver, "gold": run_gold}
     jobs = {
         "bronze": lambda: bronze_job(spark, lake, source_uri, year, months, run_time),
-        "silver": lambda: silver_job(spark, lake, rules, runlog.run_id, run_time, silver_rebalance),
+        "silver": lambda: silver_job(spark, lake, rules, runlog.run_id, run_time, silver_rebalance, quarantine),
         "gold": lambda: gold_job(spark, lake, target_month, run_time),
     }
-    try:
-        for layer in LAYERS:
-            if not enabled[layer] or layer in done:
-                result.skipped.append(layer)
-                continue
-            runlog.record(layer, "started")
-            t0 = time.monotonic()
-            try:
+    for layer in LAYERS:
+        if not enabled[layer] or layer in done:
+            result.skipped.append(layer)
+            continue
+        try:
+            with runlog.step(layer):
                 jobs[layer]()
                 if validate:
                     row = tables.layer_status(spark, lake.database, layers=(layer,)).first()
@@ -485,21 +484,27 @@ def run_layers(
                         if strict:
                             raise RuntimeError(message)
                         log.warning(message)
-            except Exception as exc:
-                runlog.record(layer, "failed", time.monotonic() - t0, traceback.format_exc())
-                result.failed_layer, result.error = layer, f"{type(exc).__name__}: {exc}"
-                log.error("run %s stopped at %s: %s", runlog.run_id, layer, exc)
-                break
-            runlog.record(layer, "completed", time.monotonic() - t0)
-            result.completed.append(layer)
-    finally:
-        runlog.save()
+        except Exception as exc:
+            result.failed_layer, result.error = layer, f"{type(exc).__name__}: {exc}"
+            log.error("run %s stopped at %s: %s", runlog.run_id, layer, exc)
+            break
+        result.completed.append(layer)
     result.status = tables.layer_status(spark, lake.database)
     return result
 
 
 # Reloading one month.
 
+def _check_fit(silver: DataFrame, fresh: DataFrame) -> None:
+    """Raise if ``fresh`` has columns or wider types that the clean table cannot take; missing columns are fine."""
+    stored = dict(silver.dtypes)
+    united = silver.unionByName(fresh, allowMissingColumns=True).dtypes
+    # Spark would read text as numbers only while the rows are written
+    drifted = [c for c, kind in [*united, *(f for f in fresh.dtypes if f[1] == "string")] if stored.get(c) != kind]
+    if drifted:
+        raise ValueError(f"the clean table does not fit columns {drifted} of the new file; run the silver job in full")
+
+
 def reload_silver_month(
     spark: SparkSession,
     lake: Lake,
@@ -518,13 +523,17 @@ def reload_silver_month(
     untouched. The new partition contents are staged in shared storage and
     then swapped in one static partition overwrite per touched partition, so
     reading and overwriting the same table never overlap and a partition
-    left without rows is emptied. Reloading twice gives the same rows.
+    left without rows is emptied. Reloading twice gives the same rows. A
+    column that the file lacks is NULL; one that the clean table cannot take
+    raises before anything is written.
     """
+    silver_name = tables.qualified(lake.database, tables.SILVER_TABLE)
+    silver = spark.table(silver_name)
+    for (y, m), frame in scan_periods(spark, source_uri, year, [month]).frames.items():
+        _check_fit(silver, refine(stamp_lineage(frame, period_file_name(y, m), run_time or _dt.datetime.now()), rules, run_time))
     bronze_job(spark, lake, source_uri, year, [month], run_time)
     file_name = period_file_name(year, month)
     fresh = refine(spark.table(tables.qualified(lake.database, bronze_table_name(year, month))), rules, run_time)
-    silver_name = tables.qualified(lake.database, tables.SILVER_TABLE)
-    silver = spark.table(silver_name)
     from_file = F.col("source_file").eqNullSafe(F.lit(file_name))
     touched = (
         silver.filter(from_file).select(*PARTITION_COLUMNS)
@@ -539,7 +548,7 @@ def reload_silver_month(
         cond = (F.col("pickup_year") == r.pickup_year) & (F.col("pickup_month") == r.pickup_month)
         in_touched = cond if in_touched is None else in_touched | cond
     kept = silver.filter(in_touched & ~from_file)
-    staged = kept.unionByName(fresh.select(*silver.columns))
+    staged = kept.unionByName(fresh, allowMissingColumns=True)
     stage_path = work_location(spark, "silver_reload")
     staged.write.partitionBy(*PARTITION_COLUMNS).parquet(stage_path)
     view = f"silver_reload_{uuid.uuid4().hex[:12]}"
@@ -558,3 +567,20 @@ def reload_silver_month(
         spark.catalog.dropTempView(view)
     spark.catalog.refreshTable(silver_name)
     return read_silver(spark, lake)
+
+
+def reload_month(
+    spark: SparkSession,
+    lake: Lake,
+    source_uri: str,
+    year: int = DEFAULT_YEAR,
+    month: int = 2,
+    rules: cleaning.QualityRules = cleaning.DEFAULT_RULES,
+    target_month: int = 5,
+) -> None:
+    """Reload one month into the clean table and rebuild the marts from it, logging both steps."""
+    runlog = RunLog(spark, lake.run_log_path)
+    with runlog.step("silver"):
+        reload_silver_month(spark, lake, source_uri, year, month, rules)
+    with runlog.step("gold"):
+        gold_job(spark, lake, target_month)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from triplake.operators import cleaning, fare_stats, forecast, marts, quality, reports
 from triplake.session import materialize, work_location
-from triplake.sources.tables import read_dataset
+from triplake.sources.tables import GOLD_TABLES, ensure_database, qualified, read_dataset, write_table
 
 TRIPS = "trip_records"
 
@@ -45,6 +45,16 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _stored_mart(mart: DataFrame, name: str) -> DataFrame:
+    """Store a mart as its named table in a new database and read it back through the catalog."""
+    spark = mart.sparkSession
+    path = work_location(spark, f"gold_{name}")
+    database = f"triplake_{path.rpartition('-')[2]}"
+    ensure_database(spark, database)
+    write_table(mart, database, GOLD_TABLES[name], path)
+    return spark.table(qualified(database, GOLD_TABLES[name]))
+
+
 # Contract and cleaning.
 
 def enforce_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,23 +140,23 @@ def approx_distinct_vendors_monthly(spark: SparkSession, data_dir: str) -> DataF
 # Marts, each stored as a table and read back.
 
 def mart_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stored(marts.monthly_mart(cube(spark, data_dir)), "gold_monthly").orderBy("pickup_year", "pickup_month")
+    return _stored_mart(marts.monthly_mart(cube(spark, data_dir)), "monthly").orderBy("pickup_year", "pickup_month")
 
 
 def mart_hourly(spark: SparkSession, data_dir: str, target_month: int = 5) -> DataFrame:
-    return _stored(marts.hourly_mart(cube(spark, data_dir), target_month), "gold_hourly").orderBy("pickup_hour")
+    return _stored_mart(marts.hourly_mart(cube(spark, data_dir), target_month), "hourly").orderBy("pickup_hour")
 
 
 def mart_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stored(marts.vendor_mart(cube(spark, data_dir)), "gold_vendor").orderBy(F.desc("total_trips"), "VendorID")
+    return _stored_mart(marts.vendor_mart(cube(spark, data_dir)), "vendor").orderBy(F.desc("total_trips"), "VendorID")
 
 
 def mart_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stored(marts.day_type_mart(cube(spark, data_dir)), "gold_day_type")
+    return _stored_mart(marts.day_type_mart(cube(spark, data_dir)), "day_type")
 
 
 def mart_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stored(marts.kpi_mart(cube(spark, data_dir)), "gold_kpis")
+    return _stored_mart(marts.kpi_mart(cube(spark, data_dir)), "kpis")
 
 
 def trips_by_pickup_zone(spark: SparkSession, data_dir: str) -> DataFrame:
