@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 
 from tests.llm.plain import components, shingles
 from triplake.llm import groups, near_duplicates as n
@@ -35,6 +36,20 @@ def test_components_equal_all_pairs(spark, data_root, make_documents, monkeypatc
         assert got == expected(docs.collect())
 
 
+def test_one_task_links_the_components_of_a_large_group():
+    rng = random.Random(8)
+    original = [f"w{i}" for i in range(120)]
+    texts = [edited(original, rng.randrange(8), rng) for _ in range(120)]
+    signatures = [r.tobytes() for r in n.registers(n.shingle_sets(pd.Series(texts)))]
+    rows = pd.DataFrame({"id": range(120), "root": range(120), "signature": signatures, "text": texts})
+    links = n._link_components(rows)
+    sets = {i: shingles(t) for i, t in enumerate(texts)}
+    every = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    root = components(sets, every)
+    assert components(sets, [tuple(x) for x in links.to_numpy().tolist()]) == root
+    assert len(links) == 120 - len(set(root.values())) and 1 < len(set(root.values())) < 120
+
+
 def test_estimate_is_close_to_the_true_similarity():
     rng = np.random.default_rng(5)
     pool = rng.integers(0, 1 << 63, 1500, np.uint64)
