@@ -10,8 +10,8 @@ the cube, which is tiny, so the five marts cost one scan of the clean table
 instead of five.
 
 Averages are sums over counts taken from the cube and rounded half-up to two
-decimals (``r2``); the rounding goes through an 8-decimal value so that
-summation order never changes a result.
+decimals (``r2``). The cube's sums are exact, so a result does not depend on
+how the rows are split over tasks.
 """
 
 from __future__ import annotations
@@ -27,13 +27,21 @@ from triplake.operators.cleaning import ENRICHED_TRIPS_SQL
 CUBE_KEYS = ["pickup_year", "pickup_month", "pickup_hour", "is_weekend", "VendorID"]
 
 
+def exact_sum(column: str, units: int) -> Column:
+    """Sum in whole ``units`` per 1, so the result does not depend on how rows are split over tasks."""
+    return F.sum(F.rint(F.col(column) * units).cast("long")) / F.lit(float(units))
+
+
 def trip_cube(enriched: DataFrame) -> DataFrame:
-    """Pre-aggregate enriched trips by pickup year, month, hour, weekend flag and vendor."""
+    """Pre-aggregate enriched trips by pickup year, month, hour, weekend flag and vendor.
+
+    Amounts are added in millionths and trip times in microseconds.
+    """
     return enriched.groupBy(*CUBE_KEYS).agg(
         F.count(F.lit(1)).alias("trips"),
-        F.sum("total_amount").alias("sum_amount"),
+        exact_sum("total_amount", 1_000_000).alias("sum_amount"),
         F.sum(F.col("passenger_count").cast("long")).alias("sum_passengers"),
-        F.sum("trip_duration_minutes").alias("sum_duration"),
+        exact_sum("trip_duration_minutes", 60_000_000).alias("sum_duration"),
         F.min("total_amount").alias("min_amount"),
         F.max("total_amount").alias("max_amount"),
         F.count("VendorID").alias("vendor_rows"),
@@ -142,7 +150,7 @@ def zone_monthly_mart(enriched: DataFrame) -> DataFrame:
             r2(F.avg("total_amount")).alias("avg_total_amount"),
             r2(F.avg("passenger_count")).alias("avg_passenger_count"),
             r2(F.avg("trip_duration_minutes")).alias("avg_trip_duration_minutes"),
-            r2(F.sum("total_amount")).alias("total_revenue"),
+            r2(exact_sum("total_amount", 1_000_000)).alias("total_revenue"),
         )
         .orderBy("PULocationID", "pickup_year", "pickup_month")
     )

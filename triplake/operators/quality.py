@@ -211,7 +211,7 @@ def repeated_rows_by_file(raw: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_vendors_monthly(enriched: DataFrame, relative_error: float = 0.02) -> DataFrame:
+def approx_distinct_vendors_monthly(enriched: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Trips and an approximate count of distinct vendors per pickup year and month.
 
     The HyperLogLog++ sketch merges map-side, so each task ships one small
