@@ -1,3 +1,7 @@
+import random
+
+from pyspark.sql import functions as F
+
 from triplake.llm import line_dedup as d
 
 # lines made up for the test
@@ -21,11 +25,28 @@ def test_most_long_lines_with_one_other_word_are_found(make_documents):
     assert len(removed) > 26 * 0.7 and min(removed) >= 26
 
 
-def test_exact_repeats_are_all_found(spark, data_root):
+def test_lines_of_usual_length_with_one_other_word_are_found(make_documents):
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.choice([2, 3, 5, 7, 9])))
+    lines = [[word() for _ in range(n)] for n in range(12, 61) for _ in range(6)]
+    changed = []
+    for line in lines:
+        i = rng.randrange(len(line))
+        changed.append([*line[:i], "".join(rng.sample(line[i], len(line[i]))) + "s", *line[i + 1:]])
+    docs = make_documents([" ".join(line) for line in lines + changed])
+    removed = [r.doc_id for r in d.remove_repeated_lines(docs).filter("removed_lines > 0").collect()]
+    assert len(removed) > 0.95 * len(lines) and min(removed) >= len(lines)
+
+
+def test_exact_repeats_are_all_found_and_only_similar_lines_go(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/odd/documents.parquet")
-    kept = [b" ".join(w) for r in d.remove_repeated_lines(docs).collect() for w in d.normal_lines(r.text or "") if len(w) >= d.MIN_WORDS]
-    every = {b" ".join(w) for r in docs.collect() for w in d.normal_lines(r.text or "") if len(w) >= d.MIN_WORDS}
-    assert len(kept) == len(set(kept)) and len(kept) > 0.97 * len(every)
+    long_lines = lambda rows: [b" ".join(w).decode("utf-8", "replace") for r in rows for w in d.normal_lines(r.text or "") if len(w) >= d.MIN_WORDS]
+    kept, every = long_lines(d.remove_repeated_lines(docs).collect()), set(long_lines(docs.collect()))
+    assert len(kept) == len(set(kept)) and set(kept) < every
+    gone = spark.createDataFrame([(x,) for x in every - set(kept)], "a string").repartition(8)
+    longer = "greatest(char_length(a), char_length(b))"
+    near = gone.join(spark.createDataFrame([(x,) for x in every], "b string"), F.expr(f"a != b and abs(char_length(a) - char_length(b)) <= {longer} / 10"))
+    assert near.filter(f"levenshtein(a, b, int({longer} / 10)) >= 0").select("a").distinct().count() == len(every) - len(kept)
 
 
 def test_stage_drops_emptied_documents(spark, make_documents):

@@ -1,8 +1,9 @@
 """Remove repeated and slightly changed lines from documents.
 
-Lines are normalised and summarised by a 128-bit SimHash of their words. Lines
-that agree on one of its four blocks of 32 bits are compared by edit distance, and
-each connected group keeps only its first line.
+Lines are normalised and summarised twice from their words: by MinHash bands, of
+which similar lines share at least one, and by a 128-bit SimHash, which sorts
+chance meetings out. The remaining pairs are compared by edit distance, and each
+connected group keeps only its first line.
 """
 
 from __future__ import annotations
@@ -21,8 +22,13 @@ from triplake.session import materialize
 
 MIN_WORDS = 5  # shorter lines (headings, list marks) are structure and always stay
 CHANGED = 10  # percent of the longer line that edits may change
-BITS, BLOCKS = 128, 4
-CONTENT = 5  # bytes from which a word counts towards the SimHash; common short words would make unrelated lines alike
+BITS = 128
+BANDS, BAND = 10, 4  # a band joins four MinHash values in 32 bits
+CONTENT = 5  # bytes from which a word counts in both summaries; common short words would make unrelated lines alike
+FEW = 4  # with fewer of these words, all words of the line count
+_random = np.random.default_rng(21)
+FLIP = _random.integers(0, 1 << 63, BANDS * BAND, np.uint64)
+SPREAD = _random.integers(0, 1 << 63, BANDS * BAND, np.uint64) | np.uint64(1)
 #: UTF-8 bytes after normalisation: ASCII letters, line ends and all other alphabets stay, the rest becomes blank.
 PLAIN = bytes(c if c > 127 or c == 10 or chr(c).isalpha() else 32 for c in range(256))
 
@@ -32,11 +38,31 @@ def normal_lines(text: str) -> list[list[bytes]]:
     return [line.split() for line in text.encode("utf-8", "surrogatepass").lower().translate(PLAIN).split(b"\n")]
 
 
-def simhashes(lines: list[list[bytes]]) -> np.ndarray:
-    """One row of 16 bytes per line: for each bit, what most hashes of the line's longer words have there."""
-    lines = [[w for w in ws if len(w) >= CONTENT] or ws for ws in lines]
+def counted_words(words: list[bytes]) -> list[bytes]:
+    """The words that summarise a line: its longer ones if there are enough."""
+    longer = [w for w in words if len(w) >= CONTENT]
+    return longer if len(longer) >= FEW else words
+
+
+def word_hashes(lines: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the counted words of all lines in a row, and how many each line has."""
+    lines = [counted_words(ws) for ws in lines]
     sizes = np.array([len(w) for w in lines])
-    hashes = pd.util.hash_array(np.fromiter((w for ws in lines for w in ws), object, sizes.sum()), categorize=False)
+    return pd.util.hash_array(np.fromiter((w for ws in lines for w in ws), object, sizes.sum()), categorize=False), sizes
+
+
+def minhash_bands(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One row of 32-bit bands per line; two lines agree on a band with the fourth power of their words' Jaccard similarity."""
+    starts = np.cumsum(sizes) - sizes
+    bands = np.zeros((len(sizes), BANDS), np.uint64)
+    for k in range(BANDS * BAND):
+        least = np.minimum.reduceat((hashes ^ FLIP[k]) * SPREAD[k], starts)
+        bands[:, k // BAND] = (bands[:, k // BAND] ^ least ^ (least >> np.uint64(29))) * SPREAD[0]
+    return (bands >> np.uint64(32)).astype(np.uint32)
+
+
+def simhashes(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One row of 16 bytes per line: for each bit, what most of the line's word hashes have there."""
     pair = np.stack([hashes, (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)], axis=1)
     starts = np.cumsum(sizes) - sizes
     # eight counters of one byte share a 64-bit lane, so runs end after 255 words
@@ -48,9 +74,9 @@ def simhashes(lines: list[list[bytes]]) -> np.ndarray:
 
 
 def closeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Fewer differing bits are closer; over a quarter of them is far more than edits within the limit change."""
+    """Fewer differing bits are closer; unrelated lines differ in half of them, and hardly ever in less than five sixteenths."""
     differ = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
-    return np.where(differ <= BITS // 4, -differ, -np.inf)
+    return np.where(differ <= BITS * 5 // 16, -differ, -np.inf)
 
 
 def _summarise(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -61,8 +87,10 @@ def _summarise(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                      for n, w in enumerate(normal_lines(t)) if len(w) >= MIN_WORDS]
             if found:
                 ids, numbers, lines = zip(*found, strict=True)
+                hashes, sizes = word_hashes(lines)
                 yield pd.DataFrame({
-                    "doc_id": ids, "line": numbers, "signature": [s.tobytes() for s in simhashes(lines)],
+                    "doc_id": ids, "line": numbers, "signature": [s.tobytes() for s in simhashes(hashes, sizes)],
+                    "bands": [b.tobytes() for b in minhash_bands(hashes, sizes)],
                     "id": [hashlib.blake2b(b" ".join(w), digest_size=16).digest() for w in lines]})
 
 
@@ -84,11 +112,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     id and position stays. Fully repeated rows keep the same lines.
     """
     lines = materialize(docs.select("doc_id", "text").mapInPandas(
-        _summarise, "doc_id long, line int, signature binary, id binary"), "lines")
+        _summarise, "doc_id long, line int, signature binary, bands binary, id binary"), "lines")
     place = F.struct("doc_id", "line")
-    distinct = materialize(lines.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.min("signature").alias("signature")), "distinct-lines")
-    width = BITS // BLOCKS // 8
-    blocks = F.array(*(F.xxhash64(F.lit(i), F.substring("signature", i * width + 1, width)) for i in range(BLOCKS)))
+    distinct = materialize(lines.groupBy("id").agg(
+        F.min(place).alias("first"), F.count("*").alias("n"), F.min("signature").alias("signature"), F.min("bands").alias("bands")), "distinct-lines")
+    bands = F.array(*(F.xxhash64(F.lit(i), F.substring("bands", i * 4 + 1, 4)) for i in range(BANDS)))
 
     def confirm(pairs: DataFrame) -> DataFrame:
         ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
@@ -102,7 +130,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         near = F.abs(F.char_length("wa") - F.char_length("wb")) <= F.col("most")
         return both.filter(near).filter("levenshtein(wa, wb, most) >= 0").select("a", "b")
 
-    groups = similar_groups(distinct.select("id", "signature", blocks.alias("buckets")), closeness, confirm)
+    groups = similar_groups(distinct.select("id", "signature", bands.alias("buckets")), closeness, confirm)
     groups = groups.union(groups.select(F.col("root").alias("id"), "root").distinct())
     # only lines that occur again or belong to a group can be repeats
     rooted = distinct.select("id", "first", "n").join(groups, "id", "left").filter("n > 1 or root is not null")
