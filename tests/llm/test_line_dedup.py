@@ -40,7 +40,7 @@ def test_lines_of_usual_length_with_one_other_word_are_found(make_documents):
 
 def test_exact_repeats_are_all_found_and_only_similar_lines_go(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/odd/documents.parquet")
-    long_lines = lambda rows: [b" ".join(w).decode("utf-8", "replace") for r in rows for w in d.normal_lines(r.text or "") if len(w) >= d.MIN_WORDS]
+    long_lines = lambda rows: [b" ".join(w).decode("utf-8", "replace") for r in rows for w in d.normal_lines(r.text or "") if d.characters(w) >= d.MIN_CHARS]
     kept, every = long_lines(d.remove_repeated_lines(docs).collect()), set(long_lines(docs.collect()))
     assert len(kept) == len(set(kept)) and set(kept) < every
     gone = spark.createDataFrame([(x,) for x in every - set(kept)], "a string").repartition(8)
@@ -49,6 +49,14 @@ def test_exact_repeats_are_all_found_and_only_similar_lines_go(spark, data_root)
     assert near.filter(f"levenshtein(a, b, int({longer} / 10)) >= 0").select("a").distinct().count() == len(every) - len(kept)
 
 
+def test_short_lines_and_lines_without_blanks_are_found(make_documents):
+    # made up for the test
+    unbroken = "".join(chr(0x4E00 + i * 37 % 5000) for i in range(60))
+    changed = unbroken[:30] + "\u4e8c" + unbroken[31:]
+    docs = make_documents([f"All rights reserved\n{unbroken}\nfirst", f"second\n{unbroken}\nAll rights reserved.", f"{changed}\nthird"])
+    assert [r.text for r in d.remove_repeated_lines(docs).orderBy("doc_id").collect()][1:] == ["second", "third"]
+
+
 def test_stage_drops_emptied_documents(spark, make_documents):
     docs = make_documents([SHARED, SHARED, "", f"{SHARED}\nown"])
     left = d.drop_repeated_lines(spark, docs, "")

@@ -20,12 +20,13 @@ from triplake.llm.groups import possible, similar_groups
 from triplake.llm.words import NOT_SPACE
 from triplake.session import materialize
 
-MIN_WORDS = 5  # shorter lines (headings, list marks) are structure and always stay
+MIN_CHARS = 12  # after normalisation; shorter lines (headings, list marks) are structure and always stay
 CHANGED = 10  # percent of the longer line that edits may change
 BITS = 128
 BANDS, BAND = 10, 4  # a band joins four MinHash values in 32 bits
 CONTENT = 5  # bytes from which a word counts in both summaries; common short words would make unrelated lines alike
 FEW = 4  # with fewer of these words, all words of the line count
+UNBROKEN = 40  # bytes from which a word of another alphabet is taken for text written without blanks
 _random = np.random.default_rng(21)
 FLIP = _random.integers(0, 1 << 63, BANDS * BAND, np.uint64)
 SPREAD = _random.integers(0, 1 << 63, BANDS * BAND, np.uint64) | np.uint64(1)
@@ -38,8 +39,22 @@ def normal_lines(text: str) -> list[list[bytes]]:
     return [line.split() for line in text.encode("utf-8", "surrogatepass").lower().translate(PLAIN).split(b"\n")]
 
 
+def characters(words: list[bytes]) -> int:
+    return len(b" ".join(words).decode("utf-8", "replace"))
+
+
+def _pieces(word: bytes) -> list[bytes]:
+    """The word itself, or all runs of three characters of a text without blanks."""
+    if len(word) < UNBROKEN or word.isascii():
+        return [word]
+    text = word.decode("utf-8", "surrogatepass")
+    return [text[i:i + 3].encode("utf-8", "surrogatepass") for i in range(len(text) - 2)]
+
+
 def counted_words(words: list[bytes]) -> list[bytes]:
     """The words that summarise a line: its longer ones if there are enough."""
+    if max(map(len, words)) >= UNBROKEN:
+        words = [p for w in words for p in _pieces(w)]
     longer = [w for w in words if len(w) >= CONTENT]
     return longer if len(longer) >= FEW else words
 
@@ -84,7 +99,7 @@ def _summarise(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for at in range(0, len(part), 100):
             rows = part.iloc[at:at + 100]
             found = [(i, n, w) for i, t in zip(rows["doc_id"], rows["text"], strict=True) if t
-                     for n, w in enumerate(normal_lines(t)) if len(w) >= MIN_WORDS]
+                     for n, w in enumerate(normal_lines(t)) if characters(w) >= MIN_CHARS]
             if found:
                 ids, numbers, lines = zip(*found, strict=True)
                 hashes, sizes = word_hashes(lines)
@@ -106,7 +121,7 @@ def _read_lines(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the numbers of its lines (``lines``, from 0) that repeat an earlier line of the corpus.
 
-    Lines of at least five words count as repeats if they are equal once
+    Lines of at least twelve characters count as repeats if they are equal once
     normalised, or if a chain of lines leads from one to the other in which at most 10%
     of the characters change from line to line. The first line by document
     id and position stays. Fully repeated rows keep the same lines.
