@@ -57,6 +57,13 @@ def test_short_lines_and_lines_without_blanks_are_found(make_documents):
     assert [r.text for r in d.remove_repeated_lines(docs).orderBy("doc_id").collect()][1:] == ["second", "third"]
 
 
+def test_lines_with_other_figures_stay(make_documents):
+    # made up for the test
+    rows = ["Population of the town in 1950 and 2000: 18,204 and 35,977", "Population of the town in 1871 and 1935: 46,390 and 72,518"]
+    docs = make_documents([*rows, f"{rows[1]}\nend"])
+    assert [r.text for r in d.remove_repeated_lines(docs).orderBy("doc_id").collect()] == [*rows, "end"]
+
+
 def test_stage_drops_emptied_documents(spark, make_documents):
     docs = make_documents([SHARED, SHARED, "", f"{SHARED}\nown"])
     left = d.drop_repeated_lines(spark, docs, "")

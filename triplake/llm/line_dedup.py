@@ -30,12 +30,12 @@ UNBROKEN = 40  # bytes from which a word of another alphabet is taken for text w
 _random = np.random.default_rng(21)
 FLIP = _random.integers(0, 1 << 63, BANDS * BAND, np.uint64)
 SPREAD = _random.integers(0, 1 << 63, BANDS * BAND, np.uint64) | np.uint64(1)
-#: UTF-8 bytes after normalisation: ASCII letters, line ends and all other alphabets stay, the rest becomes blank.
-PLAIN = bytes(c if c > 127 or c == 10 or chr(c).isalpha() else 32 for c in range(256))
+#: UTF-8 bytes after normalisation: ASCII letters and digits, line ends and all other alphabets stay, the rest becomes blank.
+PLAIN = bytes(c if c > 127 or c == 10 or chr(c).isalnum() else 32 for c in range(256))
 
 
 def normal_lines(text: str) -> list[list[bytes]]:
-    """UTF-8 words of every line, A to Z in lower case, without ASCII digits and punctuation."""
+    """UTF-8 words of every line, A to Z in lower case, without ASCII punctuation."""
     return [line.split() for line in text.encode("utf-8", "surrogatepass").lower().translate(PLAIN).split(b"\n")]
 
 
