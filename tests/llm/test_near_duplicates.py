@@ -2,9 +2,10 @@ import random
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from tests.llm.plain import components, shingles
-from triplake.llm import groups, near_duplicates as n
+from triplake.llm import groups, line_dedup, near_duplicates as n, source_mix
 
 
 def expected(rows):
@@ -61,3 +62,18 @@ def test_estimate_is_close_to_the_true_similarity():
 def test_long_chain_is_one_component(spark):
     links = spark.range(200).selectExpr("id a", "id + 1 b")
     assert {r.root for r in groups.connected(links).collect()} == {0}
+
+
+def test_stages_keep_documents_without_id_and_one_of_repeated_rows(spark, make_documents):
+    # made up for the test
+    shared = "this passage stands in many documents of the corpus"
+    texts = [f"{shared} {'abcdef'[i]}{i} " + " ".join(f"own{i}word{j}" for j in range(20)) for i in range(4)]
+    docs = make_documents([texts[0], texts[1], texts[2], texts[3], texts[0]])
+    docs = docs.withColumn("doc_id", F.when(F.col("doc_id") < 2, F.col("doc_id")))
+    docs = docs.union(docs.filter("doc_id = 1"))
+    kept = n.keep_one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((str(r.doc_id), r.text) for r in kept.collect()) == [("0", texts[0]), ("1", texts[1]), *sorted(("None", t) for t in texts[2:])]
+    alone = make_documents([f"{shared}\nfirst", f"{shared}\nsecond", f"{shared}\nthird"]).withColumn("doc_id", F.lit(None).cast("long"))
+    assert sum(shared in r.text for r in line_dedup.drop_repeated_lines(spark, alone, "").collect()) == 1
+    assert {r.doc_id for r in source_mix.draw_mix(spark, alone, "").collect()} == {None}

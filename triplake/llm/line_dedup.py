@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.llm.groups import possible, similar_groups
-from triplake.llm.words import NOT_SPACE
+from triplake.llm.words import NOT_SPACE, document_key
 from triplake.session import materialize
 
 MIN_CHARS = 12  # after normalisation; shorter lines (headings, list marks) are structure and always stay
@@ -172,7 +172,8 @@ def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without repeated lines; those left without any word because of it are dropped."""
-    cut = remove_repeated_lines(docs).filter((F.col("removed_lines") == 0) | F.col("text").rlike(NOT_SPACE))
+    keyed = docs.withColumns({"_doc_id": F.col("doc_id"), "doc_id": document_key()})
+    cut = remove_repeated_lines(keyed).withColumn("doc_id", F.col("_doc_id")).filter((F.col("removed_lines") == 0) | F.col("text").rlike(NOT_SPACE))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.when(F.col("removed_lines") == 0, F.col("n_chars")).otherwise(F.char_length("text")))
     return cut.select(*docs.columns)

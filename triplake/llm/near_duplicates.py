@@ -179,6 +179,12 @@ def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate component, columns unchanged."""
-    kept = near_duplicates(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """One row of every near-duplicate component, columns unchanged: the one with the smallest id, a null id last.
+
+    Rows are told apart by a stored key, so repeated rows leave one and null ids are compared like others.
+    """
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-rows")
+    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    kept = rows.select("_row", "doc_id").join(found, "_row").groupBy("component_id").agg(F.min(place)["_row"].alias("_row"))
+    return rows.join(kept.select("_row"), "_row", "left_semi").select(*docs.columns)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from triplake.llm.words import words
+from triplake.llm.words import document_key, words
 from triplake.session import materialize
 
 WEIGHTS = (3, 1, 2)  # share weights dealt to the sources in name order, repeating
@@ -93,6 +93,7 @@ def draw_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     Documents without a word carry nothing to train on and are left out.
     Rows that share a ``doc_id`` are taken by that id's smallest pass count.
     """
-    passes = mix_sources(materialize(document_sizes(docs), "sizes")).filter("taken > 0").groupBy("doc_id").agg(F.min("passes").alias("_passes"))
-    drawn = docs.join(passes, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_passes")))
+    sizes = materialize(document_sizes(docs.withColumn("doc_id", document_key())), "sizes")
+    passes = mix_sources(sizes).filter("taken > 0").groupBy(F.col("doc_id").alias("_key")).agg(F.min("passes").alias("_passes"))
+    drawn = docs.withColumn("_key", document_key()).join(passes, "_key").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_passes")))
     return drawn.select(*docs.columns)

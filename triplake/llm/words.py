@@ -1,4 +1,4 @@
-"""The word rule shared by the text operators, as Spark columns and as Python bytes.
+"""The word rule shared by the text operators, as Spark columns and as Python bytes, and the key of documents.
 
 A word is a run of characters other than the six ASCII white-space characters
 (blank, tab, line feed, vertical tab, form feed, carriage return).
@@ -24,6 +24,11 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, UPPER, LOWER)
 
 
+def document_key() -> Column:
+    """The ``doc_id``, or a checksum of the text for a document without one, so that joins do not lose it."""
+    return F.coalesce("doc_id", F.xxhash64("text"))
+
+
 def byte_words(text: str | None) -> list[bytes]:
     """The UTF-8 words of a text with A to Z lower-cased; bytes split on exactly the six white-space characters."""
     return text.encode("utf-8", "surrogatepass").lower().split() if text else []
