@@ -26,9 +26,16 @@ def test_scores_beat_word_counts_on_held_out_texts(spark, data_root):
     assert sum(r.score for r in held) > 0.97 * sum(r.base_score for r in held)
 
 
+def test_more_texts_improve_held_out_scores(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").select("doc_id", "text").repartition(8, "doc_id")
+    held = text_scores.held_out(F.col("doc_id"))
+    score, base = text_scores.score_texts(docs.filter(held), docs.filter(~held)).agg(F.sum("score"), F.sum("base_score")).first()
+    assert score > 0.931 * base
+
+
 def test_rare_words_by_join_equal_shipped_words(spark, make_documents, monkeypatch):
     docs = make_documents([None, "", "a b c a", "b c d " * 30, "e f", "Ä g"])
-    monkeypatch.setattr(text_scores, "fit", lambda _docs, vocabulary, _tokens: recurrent.initial_weights(vocabulary.symbol_counts))
+    monkeypatch.setattr(text_scores, "fit", lambda _docs, vocabulary: recurrent.initial_weights(vocabulary.symbol_counts))
     every = {r.doc_id: r for r in text_scores.score_texts(docs, docs.filter("doc_id < 4")).collect()}
     assert every[0].n_tokens == 1 and every[0].score == every[1].score
     assert every[4].n_known == 1 and all(math.isfinite(r.score) and r.score < 0 for r in every.values())

@@ -2,8 +2,8 @@
 
 Words are counted over all training documents. The counts give the unigram
 score, the model's vocabulary and the share of each rare word in its class.
-The recurrent weights are trained where the texts lie, on a share of the corpus that
-grows with it, and averaged between passes.
+The recurrent weights are trained on all these documents, where the texts lie, and
+averaged between passes.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from triplake.session import materialize
 
 END = b" "  # closes every text; no word contains a blank
 SHIPPED = 200_000  # most frequent words sent to every task; rarer ones are looked up by a join
-TRAIN_SHARE, TRAIN_TOKENS = 1 / 40, 1_500_000  # of the corpus, and the least number of tokens
 PASSES = 3
 
 
@@ -90,17 +89,14 @@ def read_vocabulary(counts: DataFrame, most: int = SHIPPED) -> tuple[Vocabulary,
     return Vocabulary(list(rows["word"]), list(rows["n"]), endings), total, different
 
 
-def fit(docs: DataFrame, vocabulary: Vocabulary, tokens: int, passes: int = PASSES) -> dict[str, np.ndarray]:
-    """Recurrent weights from a share of ``docs``: each task trains on its own texts, then the weights are averaged.
+def fit(docs: DataFrame, vocabulary: Vocabulary, passes: int = PASSES) -> dict[str, np.ndarray]:
+    """Recurrent weights from all ``docs``: each task trains on its own texts, then the weights are averaged.
 
-    The share is a fortieth of the corpus, or 1.5 million tokens if that is
-    more. Averages are weighted by tokens and taken by Spark, one row per weight.
+    Averages are weighted by tokens and taken by Spark, one row per weight.
     """
     spark = docs.sparkSession
     weights = net.initial_weights(vocabulary.symbol_counts)
-    share = min(1.0, max(TRAIN_SHARE, TRAIN_TOKENS / max(tokens, 1)))
-    chosen = F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(1_000_000)) < share * 1_000_000
-    sample = materialize(docs.filter(chosen).select("text"), "training-texts")
+    texts = materialize(docs.select("text"), "training-texts")
     words = spark.sparkContext.broadcast(vocabulary)
     for _ in range(passes):
         current = weights
@@ -110,7 +106,7 @@ def fit(docs: DataFrame, vocabulary: Vocabulary, tokens: int, passes: int = PASS
             if texts:
                 yield pd.DataFrame({"tokens": [float(sum(map(len, texts)))], "weights": [net.flatten(net.train(start, texts))]})
 
-        learnt = sample.mapInPandas(learn, "tokens double, weights array<float>")
+        learnt = texts.mapInPandas(learn, "tokens double, weights array<float>")
         mean = learnt.select("tokens", F.posexplode("weights").alias("at", "w")).groupBy("at").agg(
             (F.sum(F.col("w") * F.col("tokens")) / F.sum("tokens")).alias("w")).toPandas().sort_values("at")
         if len(mean):
@@ -128,7 +124,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """
     counts = materialize(count_words(training), "word-counts")
     vocabulary, total, different = read_vocabulary(counts)
-    weights = fit(training, vocabulary, total)
+    weights = fit(training, vocabulary)
     words = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def score(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
