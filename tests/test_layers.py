@@ -208,7 +208,7 @@ def test_command_line_runs_the_layers(spark, source, lake):
     assert layers.read_mart(spark, lake, "monthly").count() > 0
     assert cli.parse_args(["run", "--source", "a", "--lake", "b", "--months", "1,3-4"]).months == [1, 3, 4]
     before = layers.read_silver(spark, lake).count()
-    assert cli.main(["reload", "--source", source, "--lake", lake.root, "--database", lake.database, "--month", "2"]) == 0
+    assert cli.main(["load", "--source", source, "--lake", lake.root, "--database", lake.database, "--month", "2"]) == 0
     assert layers.read_silver(spark, lake).count() == before
     assert cli.main(["run", "--source", f"{source}-missing", "--lake", lake.root, "--database", lake.database]) == 1
 
@@ -270,22 +270,88 @@ def test_running_twice_replaces_rather_than_duplicates(spark, source, lake):
     assert runs == 2
 
 
-def test_reload_takes_missing_columns_and_refuses_new_ones(spark, source, lake, scratch):
-    layers.run_layers(spark, lake, source, target_month=1)
-    name = trip_files.period_file_name(2023, 2)
+NAME = trip_files.period_file_name(2023, 2)
+STAMPS = ["processing_timestamp", "ingestion_timestamp"]
+
+
+def _stored(spark, lake):
+    """Rows of the clean table and of all marts, without times of processing."""
+    frames = [layers.read_silver(spark, lake), *(layers.read_mart(spark, lake, m).drop("report_generated_at") for m in tables.GOLD_TABLES)]
+    return [Counter(map(str, df.select(*sorted(set(df.columns) - {*STAMPS})).collect())) for df in frames]
+
+
+def test_loaded_month_adds_and_lacks_columns(spark, source, lake, scratch):
+    layers.run_layers(spark, lake, source, months=[1, 3], target_month=1)
     rows = spark.createDataFrame(_rows(2, 5), DDL)
-    rows.drop("trip_distance").write.parquet(f"{scratch}/short/{name}")
-    layers.reload_month(spark, lake, f"{scratch}/short", month=2, target_month=1)
-    reloaded = layers.read_silver(spark, lake).filter(F.col("source_file") == name)
-    assert reloaded.count() == 5 and reloaded.filter("trip_distance is not null").count() == 0
+    rows.drop("trip_distance").withColumn("zone_fee", F.lit(0.75)).write.parquet(f"{scratch}/new/{NAME}")
+    layers.load_month(spark, lake, f"{scratch}/new", month=2, target_month=1)
+    by_file = {r.source_file: tuple(r)[1:] for r in layers.read_silver(spark, lake).groupBy("source_file").agg(
+        F.count("*"), F.count("trip_distance"), F.count("zone_fee")).collect()}
+    assert by_file == {trip_files.period_file_name(2023, 1): (23, 23, 0), NAME: (5, 0, 5), trip_files.period_file_name(2023, 3): (25, 25, 0)}
     trips = {r.pickup_month: r.total_trips for r in layers.read_mart(spark, lake, "monthly").collect()}
     assert trips == {1: 21, 2: 7, 3: 23, 4: 2}
-    bronze = spark.table(f"{lake.database}.{trip_files.bronze_table_name(2023, 2)}")
-    for n, drifted in enumerate((rows.withColumn("tolls", F.lit(1)), rows.withColumn("trip_distance", F.lit("far")))):
-        drifted.write.parquet(f"{scratch}/wide{n}/{name}")
-        with pytest.raises(ValueError, match="tolls|trip_distance"):
-            layers.reload_silver_month(spark, lake, f"{scratch}/wide{n}", month=2)
-    assert bronze.count() == 5 and "tolls" not in bronze.columns
+    once = _stored(spark, lake)
+    layers.load_month(spark, lake, f"{scratch}/new", month=2, target_month=1)
+    assert _stored(spark, lake) == once
+    log = layers.RunLog(spark, lake.run_log_path).read().groupBy("run_id").agg(F.count_if(F.col("status") == "completed").alias("n")).collect()
+    assert [r.n for r in log] == [3, 3, 3]
+    again = layers.Lake(lake.root, database=lake.database + "_again")
+    layers.attach_lake(spark, again)
+    assert _stored(spark, again) == once
+    # the marts equal those of all stored trips
+    layers.gold_job(spark, lake, target_month=1)
+    assert _stored(spark, lake) == once
+
+
+def test_unfit_month_changes_nothing(spark, source, lake, scratch):
+    layers.run_layers(spark, lake, source, target_month=1)
+    before, rows = _stored(spark, lake), spark.createDataFrame(_rows(2, 5), DDL)
+    for n, unfit in enumerate((rows.withColumn("trip_distance", F.lit("far")), rows.drop("total_amount"))):
+        unfit.write.parquet(f"{scratch}/unfit{n}/{NAME}")
+        with pytest.raises(ValueError, match="trip_distance|total_amount"):
+            layers.load_month(spark, lake, f"{scratch}/unfit{n}", month=2, target_month=1)
+    assert _stored(spark, lake) == before
+    assert spark.table(f"{lake.database}.{trip_files.bronze_table_name(2023, 2)}").count() == 24
+
+
+def test_broken_load_changes_nothing_and_a_load_can_be_undone(spark, source, lake, scratch, monkeypatch):
+    layers.run_layers(spark, lake, source, target_month=1)
+    before = _stored(spark, lake)
+    spark.createDataFrame(_rows(2, 4), DDL).write.parquet(f"{scratch}/corrected/{NAME}")
+    with monkeypatch.context() as m:
+        m.setattr(layers.marts, "kpi_mart", lambda *_: spark.range(1).select(F.raise_error(F.lit("broken on purpose")).alias("x")))
+        with pytest.raises(Exception, match="broken on purpose"):
+            layers.load_month(spark, lake, f"{scratch}/corrected", month=2, target_month=1)
+    assert _stored(spark, lake) == before
+    run = layers.load_month(spark, lake, f"{scratch}/corrected", month=2, target_month=1)
+    corrected = _stored(spark, lake)
+    assert corrected != before
+    assert tables.SILVER_TABLE in layers.undo_run(spark, lake, run)
+    assert _stored(spark, lake) == before
+    with pytest.raises(ValueError, match="published nothing"):
+        layers.undo_run(spark, lake, 1)
+    layers.load_month(spark, lake, f"{scratch}/corrected", month=2, target_month=1)
+    assert _stored(spark, lake) == corrected
+
+
+def test_broken_overwrite_leaves_the_old_rows(spark, source, lake):
+    layers.run_layers(spark, lake, source, months=[1])
+    rows = layers.read_silver(spark, lake)
+    before = Counter(map(tuple, rows.collect()))
+    with pytest.raises(Exception, match="broken on purpose"):
+        layers.write_silver(rows.withColumn("trip_distance", F.when(F.col("passenger_count") == 3, F.raise_error(F.lit("broken on purpose")).cast("double")).otherwise(1.0)), lake)
+    assert Counter(map(tuple, layers.read_silver(spark, lake).collect())) == before
+
+
+def test_resume_with_other_rules_builds_the_clean_table_again(spark, source, lake):
+    os.makedirs(lake.root, exist_ok=True)
+    with open(f"{lake.root}/gold", "w") as fh:  # a file where the gold folder should go makes gold fail
+        fh.write("blocked\n")
+    assert layers.run_layers(spark, lake, source).failed_layer == "gold"
+    os.remove(f"{lake.root}/gold")
+    second = layers.run_layers(spark, lake, source, resume=True, rules=cleaning.QualityRules(passenger_min=1, passenger_max=1))
+    assert second.skipped == ["bronze"] and second.completed == ["silver", "gold"]
+    assert {r.passenger_count for r in layers.read_silver(spark, lake).collect()} == {1}
 
 
 def test_run_that_breaks_off_leaves_a_start_and_is_resumed(spark, source, lake, monkeypatch):

@@ -55,5 +55,5 @@ def test_cube_sums_do_not_depend_on_how_rows_are_split(spark):
         "2023 pickup_year", "1 pickup_month", "2 pickup_hour", "false is_weekend", "1 VendorID", "1 passenger_count",
         "0.1d + id % 7 total_amount", "(id % 50) / 60d trip_duration_minutes", "timestamp_ntz'2023-01-02 02:00:00' tpep_pickup_datetime")
     found = {(r.sum_amount, r.sum_duration) for n in (1, 7) for r in marts.trip_cube(trips.repartition(n)).collect()}
-    amount = sum(1 + 10 * (i % 7) for i in range(200_000)) / 10
-    assert found == {(amount, sum(i % 50 for i in range(200_000)) / 60)}
+    amount = sum(1 + 10 * (i % 7) for i in range(200_000)) * 100_000
+    assert found == {(amount, sum(i % 50 for i in range(200_000)))}

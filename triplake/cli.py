@@ -2,7 +2,8 @@
 
     spark-submit --py-files triplake.zip triplake/__main__.py run --source s3a://bucket/landing --lake s3a://bucket/lake --months 1-5
     python -m triplake run --source ... --lake ... --skip bronze --resume --report s3a://bucket/reports/run
-    python -m triplake reload --source ... --lake ... --year 2023 --month 2
+    python -m triplake load --source ... --lake ... --year 2023 --month 2
+    python -m triplake undo --lake ... --run-id 1234
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so cluster
 settings passed to ``spark-submit`` apply.
@@ -17,7 +18,7 @@ from dataclasses import fields
 from pyspark.sql import SparkSession
 
 from triplake.operators.cleaning import QualityRules
-from triplake.plans.layers import Lake, attach_lake, reload_month, run_layers
+from triplake.plans.layers import Lake, attach_lake, load_month, run_layers, undo_run
 from triplake.plans.reporting import analysis_report
 
 
@@ -35,7 +36,7 @@ def _months(text: str) -> list[int]:
 def parse_args(argv: list[str]) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="triplake")
     commands = parser.add_subparsers(dest="command", required=True)
-    for name in ("run", "reload"):
+    for name in ("run", "load"):
         cmd = commands.add_parser(name)
         cmd.add_argument("--source", required=True, help="folder holding yellow_tripdata_YYYY-MM.parquet files")
         cmd.add_argument("--lake", required=True, help="shared root folder of the lake")
@@ -52,8 +53,11 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     run.add_argument("--no-validate", action="store_true", help="do not check each layer after loading it")
     run.add_argument("--quarantine", action="store_true", help="keep the rows that cleaning drops in a table")
     run.add_argument("--report", help="folder for the analysis report document after a successful run")
-    reload = commands.choices["reload"]
-    reload.add_argument("--month", type=int, required=True)
+    commands.choices["load"].add_argument("--month", type=int, required=True)
+    undo = commands.add_parser("undo")
+    undo.add_argument("--lake", required=True, help="shared root folder of the lake")
+    undo.add_argument("--database", default="triplake")
+    undo.add_argument("--run-id", type=int, required=True, help="load run whose changes are taken back")
     return parser.parse_args(argv)
 
 
@@ -62,9 +66,13 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"triplake-{args.command}").getOrCreate()
     lake = Lake(args.lake, args.database)
     attach_lake(spark, lake)
+    if args.command == "undo":
+        print(f"brought back: {', '.join(undo_run(spark, lake, args.run_id))}")
+        return 0
     rules = QualityRules(**{rule.name: getattr(args, rule.name) for rule in fields(QualityRules)})
-    if args.command == "reload":
-        reload_month(spark, lake, args.source, args.year, args.month, rules, args.target_month)
+    if args.command == "load":
+        run_id = load_month(spark, lake, args.source, args.year, args.month, rules, args.target_month)
+        print(f"loaded by run {run_id}")
         return 0
     skip = {s.strip() for s in args.skip.split(",") if s.strip()}
     result = run_layers(

@@ -40,6 +40,7 @@ RULE_NAMES = [
 ]
 
 DURATION_COLUMN = "trip_duration_minutes"
+REJECTION_COLUMN = "rejection_rule"
 
 # Columns that enrichment adds, in output order.
 ENRICH_COLUMNS = [

@@ -10,7 +10,7 @@ the cube, which is tiny, so the five marts cost one scan of the clean table
 instead of five.
 
 Averages are sums over counts taken from the cube and rounded half-up to two
-decimals (``r2``). The cube's sums are exact, so a result does not depend on
+decimals (``r2``). The cube's sums are whole numbers, so a result does not depend on
 how the rows are split over tasks.
 """
 
@@ -27,21 +27,31 @@ from triplake.operators.cleaning import ENRICHED_TRIPS_SQL
 CUBE_KEYS = ["pickup_year", "pickup_month", "pickup_hour", "is_weekend", "VendorID"]
 
 
-def exact_sum(column: str, units: int) -> Column:
-    """Sum in whole ``units`` per 1, so the result does not depend on how rows are split over tasks."""
-    return F.sum(F.rint(F.col(column) * units).cast("long")) / F.lit(float(units))
+AMOUNT_UNITS, DURATION_UNITS = 1_000_000, 60  # per 1 in the sums
 
 
-def trip_cube(enriched: DataFrame) -> DataFrame:
-    """Pre-aggregate enriched trips by pickup year, month, hour, weekend flag and vendor.
+def whole_sum(column: str, units: int) -> Column:
+    """Sum in whole ``units`` per 1: exact, however the rows are split over tasks, with room for 10**28 units."""
+    return F.sum(F.rint(F.col(column) * units).cast("long").cast("decimal(18,0)"))
 
-    Amounts are added in millionths and trip times in microseconds.
+
+def _total(units: Column, per_one: int) -> Column:
+    """A sum of whole units as a decimal, still exact to the unit."""
+    return units.cast("decimal(32,0)") / F.lit(per_one).cast("decimal(7,0)")
+
+
+def trip_cube(enriched: DataFrame, *more_keys: str) -> DataFrame:
+    """Pre-aggregate enriched trips by pickup year, month, hour, weekend flag and vendor, and by ``more_keys``.
+
+    Amounts are added as whole millionths and trip times as whole seconds, in
+    types that no number of trips overflows, and stay whole until the marts'
+    last division. Cubes of different trips can be united.
     """
-    return enriched.groupBy(*CUBE_KEYS).agg(
+    return enriched.groupBy(*CUBE_KEYS, *more_keys).agg(
         F.count(F.lit(1)).alias("trips"),
-        exact_sum("total_amount", 1_000_000).alias("sum_amount"),
+        whole_sum("total_amount", AMOUNT_UNITS).alias("sum_amount"),
         F.sum(F.col("passenger_count").cast("long")).alias("sum_passengers"),
-        exact_sum("trip_duration_minutes", 60_000_000).alias("sum_duration"),
+        whole_sum("trip_duration_minutes", DURATION_UNITS).alias("sum_duration"),
         F.min("total_amount").alias("min_amount"),
         F.max("total_amount").alias("max_amount"),
         F.count("VendorID").alias("vendor_rows"),
@@ -54,18 +64,22 @@ def _trips() -> Column:
     return F.sum("trips")
 
 
-def _mean(sum_column: str) -> Column:
-    return F.try_divide(F.sum(sum_column).cast("double"), _trips())
+def _mean(sum_column: str, units: int = 1) -> Column:
+    return F.try_divide(F.sum(sum_column).cast("double"), _trips() * units)
+
+
+def _revenue() -> Column:
+    return F.round(_total(F.sum("sum_amount"), AMOUNT_UNITS), 2).cast("double")
 
 
 def standard_measures(amount_name: str = "avg_total_amount") -> list[Column]:
     """count, r2 means of amount, passengers and minutes, and r2 revenue, over cube rows."""
     return [
         _trips().alias("total_trips"),
-        r2(_mean("sum_amount")).alias(amount_name),
+        r2(_mean("sum_amount", AMOUNT_UNITS)).alias(amount_name),
         r2(_mean("sum_passengers")).alias("avg_passenger_count"),
-        r2(_mean("sum_duration")).alias("avg_trip_duration_minutes"),
-        r2(F.sum("sum_amount")).alias("total_revenue"),
+        r2(_mean("sum_duration", DURATION_UNITS)).alias("avg_trip_duration_minutes"),
+        _revenue().alias("total_revenue"),
     ]
 
 
@@ -103,10 +117,10 @@ def hourly_mart(cube: DataFrame, target_month: int = 5, target_year: int | None
         .groupBy("pickup_hour")
         .agg(
             _trips().alias("total_trips"),
-            r2(_mean("sum_amount")).alias("avg_total_amount"),
+            r2(_mean("sum_amount", AMOUNT_UNITS)).alias("avg_total_amount"),
             r2(_mean("sum_passengers")).alias("avg_passenger_count"),
-            r2(_mean("sum_duration")).alias("avg_trip_duration_minutes"),
-            r2(F.sum("sum_amount")).alias("total_revenue"),
+            r2(_mean("sum_duration", DURATION_UNITS)).alias("avg_trip_duration_minutes"),
+            _revenue().alias("total_revenue"),
         )
         .orderBy("pickup_hour")
     )
@@ -150,7 +164,7 @@ def zone_monthly_mart(enriched: DataFrame) -> DataFrame:
             r2(F.avg("total_amount")).alias("avg_total_amount"),
             r2(F.avg("passenger_count")).alias("avg_passenger_count"),
             r2(F.avg("trip_duration_minutes")).alias("avg_trip_duration_minutes"),
-            r2(exact_sum("total_amount", 1_000_000)).alias("total_revenue"),
+            F.round(_total(whole_sum("total_amount", AMOUNT_UNITS), AMOUNT_UNITS), 2).cast("double").alias("total_revenue"),
         )
         .orderBy("PULocationID", "pickup_year", "pickup_month")
     )
@@ -165,10 +179,10 @@ def kpi_mart(cube: DataFrame, run_time: _dt.datetime | None = None) -> DataFrame
     stamp = F.lit(run_time).cast("timestamp") if run_time is not None else F.current_timestamp()
     return cube.agg(
         F.coalesce(_trips(), F.lit(0).cast("long")).alias("total_trips"),
-        r2(_mean("sum_amount")).alias("overall_avg_fare"),
-        r2(F.sum("sum_amount")).alias("total_revenue"),
+        r2(_mean("sum_amount", AMOUNT_UNITS)).alias("overall_avg_fare"),
+        _revenue().alias("total_revenue"),
         r2(_mean("sum_passengers")).alias("overall_avg_passengers"),
-        r2(_mean("sum_duration")).alias("overall_avg_duration"),
+        r2(_mean("sum_duration", DURATION_UNITS)).alias("overall_avg_duration"),
         F.min("first_pickup").alias("data_start_date"),
         F.max("last_pickup").alias("data_end_date"),
     ).select(

@@ -5,32 +5,34 @@
   the months it loads.
 * ``silver_job`` unites the bronze months by name, applies the contract and
   the cleaning rules, enriches the rows and stores one table partitioned by
-  pickup year and month. The rows before and after cleaning and the quality
-  profile are observed while the table is written, so bronze is read once.
+  pickup year and month, and the dropped rows, if wanted, in the same pass. The
+  recorded counts and the quality profile come from the stored rows.
 * ``gold_job`` pre-aggregates the clean table into the small trip cube in
-  one scan, stores it in shared storage, and writes the five marts from it.
+  one scan, stores it by source file, and writes the five marts from it.
 * ``run_layers`` runs the layers in order with a run log, validation after
   each, a stop at the first failure, and optional resume.
-* ``reload_silver_month`` replaces the rows of one source file in the clean
-  table, rewriting only the pickup partitions that file touches.
+* ``load_month`` loads a new or corrected file into all layers. Only the pickup
+  partitions that the file touches are rewritten, the marts read no other
+  file's trips, and all tables change together at the end or not at all.
+
+Every table is written to a new folder and then switched to it (see
+``triplake.sources.versions``), so readers never meet half a table.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import logging
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.operators import cleaning, marts, quality, reports
 from triplake.operators.runlog import LAYERS, RunLog
-from triplake.session import materialize, work_location
-from triplake.sources import tables
+from triplake.sources import tables, versions
 from triplake.sources.trip_files import (
     DEFAULT_MONTHS,
     DEFAULT_YEAR,
@@ -82,26 +84,35 @@ class Lake:
         return f"{self.root}/logs/run_steps"
 
     @property
-    def quarantine_path(self) -> str:
-        return f"{self.root}/silver/quarantine"
+    def cube_path(self) -> str:
+        return f"{self.root}/gold/{tables.CUBE_TABLE}"
+
+    @property
+    def version_log_path(self) -> str:
+        return f"{self.root}/logs/versions"
 
 
-def run_concurrently(tasks: list, max_workers: int = 4) -> None:
-    """Run independent Spark actions from a few driver threads, then raise the first failure.
+def run_concurrently(tasks: list, max_workers: int = 4) -> list:
+    """Run independent Spark actions from a few driver threads; their results, or the first failure raised.
 
     Each task is its own Spark job (one month's bronze write, one mart's
     write); submitting them together lets the scheduler fill idle executors
     with the next job instead of waiting for the slowest task of each.
     """
     if len(tasks) <= 1:
-        for task in tasks:
-            task()
-        return
+        return [task() for task in tasks]
     with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
         futures = [pool.submit(task) for task in tasks]
     errors = [f.exception() for f in futures if f.exception() is not None]
     if errors:
         raise errors[0]
+    return [f.result() for f in futures]
+
+
+def publish(spark: SparkSession, lake: Lake, staged: list[versions.Version], run_id: int | None = None) -> None:
+    """Switch the lake's tables to their new versions."""
+    tables.ensure_database(spark, lake.database)
+    versions.publish(spark, lake.database, lake.version_log_path, staged, run_id)
 
 
 def silver_column_order(columns: list[str]) -> list[str]:
@@ -140,17 +151,14 @@ def bronze_job(
     month overwrites only its own table and folder, so a reload never
     doubles rows and leaves the other months alone.
     """
-    tables.ensure_database(spark, lake.database)
     scan = scan_periods(spark, source_uri, year, months)
     stamp = run_time or _dt.datetime.now()
-    run_concurrently(
-        [
-            (lambda y=y, m=m, frame=frame: tables.write_table(
-                stamp_lineage(frame, period_file_name(y, m), stamp), lake.database, bronze_table_name(y, m), lake.bronze_path(y, m)
-            ))
-            for (y, m), frame in scan.frames.items()
-        ]
-    )
+    staged = run_concurrently([
+        (lambda y=y, m=m, frame=frame: versions.stage(
+            stamp_lineage(frame, period_file_name(y, m), stamp), bronze_table_name(y, m), lake.bronze_path(y, m), source_uri))
+        for (y, m), frame in scan.frames.items()
+    ])
+    publish(spark, lake, staged)
     if scan.skipped:
         log.warning("bronze skipped months without a file: %s", scan.skipped)
     inventory = tables.table_inventory(spark, lake.database, tables.BRONZE_PREFIX)
@@ -177,8 +185,16 @@ def refine(bronze: DataFrame, rules: cleaning.QualityRules = cleaning.DEFAULT_RU
     return enriched.select(*silver_column_order(enriched.columns))
 
 
-def write_silver(rows: DataFrame, lake: Lake, rebalance: bool = True) -> None:
-    """Replace the clean table with ``rows``, partitioned by pickup year and month.
+def _partition_folders(stored: DataFrame, folder: str) -> tuple[dict[str, str], int]:
+    found = versions.partition_folders(stored, folder, PARTITION_COLUMNS)
+    return {partition: path for partition, (path, _) in found.items()}, sum(n for _, n in found.values())
+
+
+def write_silver(rows: DataFrame, lake: Lake, rebalance: bool = True, settings: str = "") -> tuple[int, int]:
+    """Replace the clean table with ``rows``, partitioned by pickup year and month; returns stored and dropped rows.
+
+    If ``rows`` has a ``rejection_rule``, those with a rule go to the quarantine
+    table instead, written in the same pass.
 
     With ``rebalance`` (the default) the rows are shuffled by the partition
     columns first: each partition gets few, large files, and adaptive
@@ -190,39 +206,29 @@ def write_silver(rows: DataFrame, lake: Lake, rebalance: bool = True) -> None:
     ones for late or stray pickups. That trades more small files for
     skipping the one shuffle of the whole clean data set.
     """
-    tables.ensure_database(rows.sparkSession, lake.database)
-    tables.write_table(
-        rows.hint("rebalance", *PARTITION_COLUMNS) if rebalance else rows,
-        lake.database,
-        tables.SILVER_TABLE,
-        lake.silver_path,
-        partition_by=PARTITION_COLUMNS,
-    )
-
-
-def _observed(observation: Observation) -> dict | None:
-    """The observed metrics, or None when the observed plan produced none."""
-    try:
-        values = observation.get
-    except Exception:  # an observation over input without rows may deliver no metrics row
-        return None
-    return values or None
-
-
-def _observed_report(spark: SparkSession, profile: dict, run_id: int | None, when: _dt.datetime) -> DataFrame:
-    total = profile["total"]
-
-    def pct(n):
-        return 100.0 * n / total if total else 0.0
-
-    nulls = [(c, profile[f"nulls_{c}"], pct(profile[f"nulls_{c}"])) for c in cleaning.CONTRACT_COLUMNS]
-    stats = tuple(
-        None if profile[f"{s}_{label}"] is None else float(profile[f"{s}_{label}"])
-        for _, label in quality.NUMERIC_PROFILE_COLUMNS
-        for s in ("avg", "min", "max")
-    )
-    row = (run_id, when.isoformat(), total, nulls, stats, (profile["earliest_pickup"], profile["latest_pickup"]), None)
-    return spark.createDataFrame([row], quality.QUALITY_REPORT_SCHEMA)
+    spark, keys = rows.sparkSession, PARTITION_COLUMNS
+    rule = cleaning.REJECTION_COLUMN
+    divided = rule in rows.columns
+    if divided:
+        rows, keys = rows.withColumn("kept", F.col(rule).isNull()), ["kept", *keys]
+    folder = versions.new_folder(lake.silver_path)
+    (rows.hint("rebalance", *keys) if rebalance else rows).write.partitionBy(*keys).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    clean = stored.drop("kept", rule)
+    by = ", ".join(PARTITION_COLUMNS)
+    partitions, n = _partition_folders(stored.filter("kept") if divided else stored, f"{folder}/kept=true" if divided else folder)
+    staged = [versions.Version(tables.SILVER_TABLE, folder, versions.column_list(clean, PARTITION_COLUMNS), by, partitions, settings=settings)]
+    dropped = 0
+    if divided:
+        added = [cleaning.DURATION_COLUMN, *cleaning.ENRICH_COLUMNS, "kept"]
+        staged.append(versions.Version(tables.QUARANTINE_TABLE, f"{folder}/kept=false", versions.column_list(stored.drop(*added)), settings=settings))
+        dropped = stored.filter("not kept").count()
+    publish(spark, lake, staged)
+    return n, dropped
+
+
+def silver_settings(rules: cleaning.QualityRules, quarantine: bool) -> str:
+    return f"{rules}, quarantine={quarantine}"
 
 
 def silver_job(
@@ -240,35 +246,18 @@ def silver_job(
     full (see ``write_silver``). The rows before and after cleaning are
     appended to the cleaning-stats history. With ``quarantine`` the rows cleaning drops
     are also stored, labelled with their first failed rule, in the
-    ``quarantine`` table; that is a second pass over bronze, which the
-    streaming clean job avoids by routing each micro-batch to both outputs.
+    ``quarantine`` table. Counts and report are taken from the stored rows, so
+    tasks that ran twice do not change them.
     """
     when = run_time or _dt.datetime.now()
     bronze = tables.union_tables(spark, lake.database, tables.BRONZE_PREFIX)
-    converted = cleaning.with_duration(cleaning.enforce_schema(bronze))
-    before = Observation("rows_before_cleaning")
-    profile = Observation("clean_profile")
-    profile_columns = [
-        F.count(F.lit(1)).alias("total"),
-        *quality.null_count_columns(),
-        *quality.numeric_stat_columns(),
-        F.min("tpep_pickup_datetime").alias("earliest_pickup"),
-        F.max("tpep_pickup_datetime").alias("latest_pickup"),
-    ]
-    kept = (
-        converted.observe(before, F.count(F.lit(1)).alias("total"))
-        .filter(cleaning.all_rules(rules))
-        .observe(profile, *profile_columns)
-    )
-    enriched = cleaning.enrich_trips(kept, when)
-    write_silver(enriched.select(*silver_column_order(enriched.columns)), lake, rebalance)
-    counts, prof = _observed(before), _observed(profile)
-    if counts is None or prof is None:
-        # No metrics arrive when no task read a row (empty bronze); one small aggregate each instead.
-        counts = {"total": bronze.count()}
-        prof = read_silver(spark, lake).agg(*profile_columns).first().asDict()
-    report = _observed_report(spark, prof, run_id, when)
-    before_n, after_n = counts["total"], prof["total"]
+    checked = cleaning.split_by_rule(bronze, rules) if quarantine else cleaning.clean_trips(bronze, rules)
+    rows = cleaning.enrich_trips(checked, when)
+    after_n, dropped = write_silver(rows.select(*silver_column_order(rows.columns)), lake, rebalance, silver_settings(rules, quarantine))
+    before_n = after_n + dropped if quarantine else bronze.count()
+    table = read_silver(spark, lake)
+    report = quality.quality_report(table, run_id, when)
+    report = spark.createDataFrame([report.first()], quality.QUALITY_REPORT_SCHEMA)
     stats_row = (run_id, when.isoformat(), before_n, after_n, before_n - after_n,
                  100.0 * (before_n - after_n) / before_n if before_n else 0.0)
     stats = spark.createDataFrame([stats_row], CLEANING_STATS_SCHEMA)
@@ -278,10 +267,8 @@ def silver_job(
             stats.coalesce(1), lake.database, tables.CLEANING_STATS_TABLE, lake.cleaning_stats_path, mode="append"
         ),
     ])
-    if quarantine:
-        tables.write_table(cleaning.rejected_trips(bronze, rules), lake.database, tables.QUARANTINE_TABLE, lake.quarantine_path)
-    log.info("silver kept %d of %d rows", prof["total"], counts["total"])
-    return SilverResult(read_silver(spark, lake), counts["total"], prof["total"], report)
+    log.info("silver kept %d of %d rows", after_n, before_n)
+    return SilverResult(table, before_n, after_n, report)
 
 
 # Gold.
@@ -294,6 +281,22 @@ class GoldResult:
     summary: DataFrame
 
 
+def gold_settings(target_month: int, target_year: int | None = None) -> str:
+    return f"target_month={target_month}, target_year={target_year}"
+
+
+def _stage_gold(cube: DataFrame, lake: Lake, target_month: int, run_time: _dt.datetime | None, target_year: int | None = None) -> list[versions.Version]:
+    """Store the trip cube and, from its stored rows, the five marts."""
+    settings = gold_settings(target_month, target_year)
+    staged = versions.stage(cube, tables.CUBE_TABLE, lake.cube_path, settings)
+    stored = cube.sparkSession.read.schema(cube.schema).parquet(staged.location)
+    built = marts.build_marts(stored, target_month, run_time or _dt.datetime.now(), target_year)
+    return [staged, *run_concurrently([
+        (lambda name=name, frame=frame: versions.stage(frame.coalesce(1), tables.GOLD_TABLES[name], lake.gold_path(name), settings))
+        for name, frame in built.items()
+    ])]
+
+
 def gold_job(
     spark: SparkSession,
     lake: Lake,
@@ -303,21 +306,12 @@ def gold_job(
 ) -> GoldResult:
     """Write the five marts from one scan of the clean table and answer the business questions.
 
-    The trip cube is stored in shared storage first (one scan of the clean
+    The trip cube of every source file is stored first (one scan of the clean
     table), so the five mart writes read a few thousand rows instead of the
-    clean table.
+    clean table, and a month loaded later adds its own cube only.
     """
     silver = spark.table(tables.qualified(lake.database, tables.SILVER_TABLE))
-    cube = materialize(marts.trip_cube(silver), "trip_cube")
-    built = marts.build_marts(cube, target_month, run_time or _dt.datetime.now(), target_year)
-    run_concurrently(
-        [
-            (lambda name=name, frame=frame: tables.write_table(
-                frame.coalesce(1), lake.database, tables.GOLD_TABLES[name], lake.gold_path(name)
-            ))
-            for name, frame in built.items()
-        ]
-    )
+    publish(spark, lake, _stage_gold(marts.trip_cube(silver, "source_file"), lake, target_month, run_time, target_year))
     stored = {name: spark.table(tables.qualified(lake.database, t)) for name, t in tables.GOLD_TABLES.items()}
     return GoldResult(
         marts=stored,
@@ -327,54 +321,31 @@ def gold_job(
     )
 
 
-def _bronze_month_folders(spark: SparkSession, lake: Lake) -> list[tuple[int, int]]:
-    """(year, month) of every bronze folder holding Parquet files, from a Spark file listing."""
-    try:
-        files = (
-            spark.read.format("binaryFile")
-            .option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.parquet")
-            .load(f"{lake.root}/bronze")
-            .select("path")
-        )
-        found = files.select(
-            F.regexp_extract("path", r"/year=(\d{4})/month=(\d{2})/", 1).alias("y"),
-            F.regexp_extract("path", r"/year=(\d{4})/month=(\d{2})/", 2).alias("m"),
-        ).filter(F.col("y") != "").distinct().collect()  # one row per month folder
-    except Exception:  # no bronze folder yet
-        return []
-    return sorted((int(r.y), int(r.m)) for r in found)
-
-
 def attach_lake(spark: SparkSession, lake: Lake) -> list[str]:
     """Register a lake's stored tables in this session's catalog; returns the tables attached.
 
-    For sessions whose catalog does not persist between processes: bronze
-    months are found by their ``year=/month=`` folders, the clean table's
-    partitions are recovered from its folders, and the quality history,
-    quarantine and marts are attached where their folders hold data.
+    For sessions whose catalog does not persist between processes. The
+    version log names the current folders of all layers; the histories are
+    attached where their folders hold data.
     """
     tables.ensure_database(spark, lake.database)
-    wanted: dict[str, str] = {bronze_table_name(y, m): lake.bronze_path(y, m) for y, m in _bronze_month_folders(spark, lake)}
-    wanted[tables.SILVER_TABLE] = lake.silver_path
-    wanted[tables.QUALITY_TABLE] = lake.quality_path
-    wanted[tables.QUARANTINE_TABLE] = lake.quarantine_path
-    wanted[tables.CLEANING_STATS_TABLE] = lake.cleaning_stats_path
-    for mart, table in tables.GOLD_TABLES.items():
-        wanted[table] = lake.gold_path(mart)
+    present = [t.name for t in spark.catalog.listTables(lake.database) if not t.isTemporary]
+    for name in present:
+        stored = tables.table_location(spark, lake.database, name)
+        if not stored.startswith(tables.plain_path(lake.root) + "/"):
+            raise ValueError(f"{lake.database}.{name} is stored in {stored}, not in this lake; give the lake a database of its own")
     attached = []
-    for name, path in wanted.items():
-        if tables.table_exists(spark, lake.database, name):
-            stored = tables.table_location(spark, lake.database, name)
-            if stored != tables.plain_path(path):
-                raise ValueError(f"{lake.database}.{name} is stored in {stored}, not in this lake; give the lake a database of its own")
+    for name, found in versions.current(spark, lake.version_log_path).items():
+        if name not in present:
+            versions.show(spark, lake.database, found.version)
+            attached.append(name)
+    for name, path in ((tables.QUALITY_TABLE, lake.quality_path), (tables.CLEANING_STATS_TABLE, lake.cleaning_stats_path)):
+        if name in present:
             continue
         try:
             spark.catalog.createTable(f"{lake.database}.{name}", path=path, source="parquet")
         except AnalysisException:  # nothing stored at that folder
             continue
-        if name == tables.SILVER_TABLE:
-            spark.sql(f"ALTER TABLE {tables.qualified(lake.database, name)} RECOVER PARTITIONS")
         attached.append(name)
     return attached
 
@@ -454,7 +425,8 @@ def run_layers(
     duration, each saved at once, so a run that breaks off can be resumed. The
     run stops at the first failed layer. With ``validate`` the layer status is checked after each
     layer (advisory unless ``strict``). With ``resume`` the layers completed
-    by a previous failed run are skipped. Every write replaces its table, so
+    by a previous failed run are skipped, up to the first one that had other
+    settings (source, cleaning rules, target month). Every write replaces its table, so
     a rerun never duplicates data. ``silver_rebalance`` chooses the clean
     table's write layout (see ``write_silver``) and ``quarantine`` keeps the
     dropped rows (see ``silver_job``).
@@ -464,6 +436,15 @@ def run_layers(
     done = layers_done_by_last_run(spark, lake) if resume else []
     if done and not all(tables.table_exists(spark, lake.database, bronze_table_name(y, m)) for y, m in scan_periods(spark, source_uri, year, months).frames):
         done = []  # a requested month was never loaded
+    if done:
+        made = versions.current(spark, lake.version_log_path)
+        wanted = {
+            "bronze": ([bronze_table_name(year, m) for m in months], source_uri),
+            "silver": ([tables.SILVER_TABLE], silver_settings(rules, quarantine)),
+            "gold": (list(tables.GOLD_TABLES.values()), gold_settings(target_month)),
+        }
+        same = [all(made[n].settings == {settings} for n in names if n in made) for names, settings in map(wanted.get, done)]
+        done = done[:(*same, False).index(False)]  # what was made with other settings is made again
     enabled = {"bronze": run_bronze, "silver": run_silver, "gold": run_gold}
     jobs = {
         "bronze": lambda: bronze_job(spark, lake, source_uri, year, months, run_time),
@@ -493,47 +474,36 @@ def run_layers(
     return result
 
 
-# Reloading one month.
+# Loading one month.
 
 def _check_fit(silver: DataFrame, fresh: DataFrame) -> None:
-    """Raise if ``fresh`` has columns or wider types that the clean table cannot take; missing columns are fine."""
+    """Raise if a column of ``fresh`` needs another type than the clean table has; missing and new columns are fine."""
     stored = dict(silver.dtypes)
     united = silver.unionByName(fresh, allowMissingColumns=True).dtypes
     # Spark would read text as numbers only while the rows are written
-    drifted = [c for c, kind in [*united, *(f for f in fresh.dtypes if f[1] == "string")] if stored.get(c) != kind]
+    drifted = [c for c, kind in [*united, *(f for f in fresh.dtypes if f[1] == "string")] if stored.get(c, kind) != kind]
     if drifted:
         raise ValueError(f"the clean table does not fit columns {drifted} of the new file; run the silver job in full")
 
 
-def reload_silver_month(
-    spark: SparkSession,
-    lake: Lake,
-    source_uri: str,
-    year: int = DEFAULT_YEAR,
-    month: int = 2,
-    rules: cleaning.QualityRules = cleaning.DEFAULT_RULES,
-    run_time: _dt.datetime | None = None,
-) -> DataFrame:
-    """Reload one month's source file and replace its rows in the clean table.
-
-    Rows of that file may sit in several pickup partitions (late and stray
-    pickups). Only the partitions holding old or new rows of the file are
-    rewritten: their rows from other files are kept as they are, the file's
-    rows are replaced by freshly cleaned ones, and every other partition is
-    untouched. The new partition contents are staged in shared storage and
-    then swapped in one static partition overwrite per touched partition, so
-    reading and overwriting the same table never overlap and a partition
-    left without rows is emptied. Reloading twice gives the same rows. A
-    column that the file lacks is NULL; one that the clean table cannot take
-    raises before anything is written.
+def _stage_bronze_month(spark: SparkSession, lake: Lake, source_uri: str, year: int, month: int, rules: cleaning.QualityRules, when: _dt.datetime) -> versions.Version:
+    """Store a month's file once it is known to have the contract columns and to fit the clean table."""
+    frame = scan_periods(spark, source_uri, year, [month]).frames[(year, month)]
+    stamped = stamp_lineage(frame, period_file_name(year, month), when)
+    _check_fit(spark.table(tables.qualified(lake.database, tables.SILVER_TABLE)), refine(stamped, rules, when))
+    return versions.stage(stamped, bronze_table_name(year, month), lake.bronze_path(year, month), source_uri)
+
+
+def _stage_silver_month(
+    spark: SparkSession, lake: Lake, bronze: versions.Version, file_name: str, rules: cleaning.QualityRules, when: _dt.datetime
+) -> tuple[versions.Version, DataFrame]:
+    """Store the pickup partitions that hold old or new rows of the file; also returns the file's stored new rows.
+
+    Rows of a file may sit in several partitions (late and stray pickups).
+    There the rows of other files are copied as they are; all other partitions stay untouched.
     """
-    silver_name = tables.qualified(lake.database, tables.SILVER_TABLE)
-    silver = spark.table(silver_name)
-    for (y, m), frame in scan_periods(spark, source_uri, year, [month]).frames.items():
-        _check_fit(silver, refine(stamp_lineage(frame, period_file_name(y, m), run_time or _dt.datetime.now()), rules, run_time))
-    bronze_job(spark, lake, source_uri, year, [month], run_time)
-    file_name = period_file_name(year, month)
-    fresh = refine(spark.table(tables.qualified(lake.database, bronze_table_name(year, month))), rules, run_time)
+    silver = spark.table(tables.qualified(lake.database, tables.SILVER_TABLE))
+    fresh = refine(spark.read.parquet(bronze.location), rules, when)
     from_file = F.col("source_file").eqNullSafe(F.lit(file_name))
     touched = (
         silver.filter(from_file).select(*PARTITION_COLUMNS)
@@ -541,35 +511,48 @@ def reload_silver_month(
         .distinct()
         .collect()  # one row per calendar month touched by one file: bounded and small
     )
-    if not touched:
-        return read_silver(spark, lake)
-    in_touched = None
+    in_touched = F.lit(False)
     for r in touched:
-        cond = (F.col("pickup_year") == r.pickup_year) & (F.col("pickup_month") == r.pickup_month)
-        in_touched = cond if in_touched is None else in_touched | cond
-    kept = silver.filter(in_touched & ~from_file)
-    staged = kept.unionByName(fresh, allowMissingColumns=True)
-    stage_path = work_location(spark, "silver_reload")
-    staged.write.partitionBy(*PARTITION_COLUMNS).parquet(stage_path)
-    view = f"silver_reload_{uuid.uuid4().hex[:12]}"
-    spark.read.schema(staged.schema).parquet(stage_path).createOrReplaceTempView(view)
-    data_columns = ", ".join(f"`{c}`" for c in silver.columns if c not in PARTITION_COLUMNS)
-    try:
-        for r in touched:
-            # A static partition overwrite replaces exactly this partition, also when it ends up empty.
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {silver_name} "
-                f"PARTITION (pickup_year={r.pickup_year}, pickup_month={r.pickup_month}) "
-                f"SELECT {data_columns} FROM {view} "
-                f"WHERE pickup_year = {r.pickup_year} AND pickup_month = {r.pickup_month}"
-            )
-    finally:
-        spark.catalog.dropTempView(view)
-    spark.catalog.refreshTable(silver_name)
+        in_touched |= (F.col("pickup_year") == r.pickup_year) & (F.col("pickup_month") == r.pickup_month)
+    rows = silver.filter(in_touched & ~from_file).unionByName(fresh, allowMissingColumns=True)
+    folder = versions.new_folder(lake.silver_path)
+    rows.write.partitionBy(*PARTITION_COLUMNS).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    filled, _ = _partition_folders(stored, folder)
+    emptied = {", ".join(f"{c}={r[c]}" for c in PARTITION_COLUMNS): None for r in touched}
+    version = versions.Version(
+        tables.SILVER_TABLE, folder, versions.column_list(rows, PARTITION_COLUMNS), ", ".join(PARTITION_COLUMNS), emptied | filled, whole=False,
+        settings=silver_settings(rules, False))
+    return version, stored.filter(from_file)
+
+
+def reload_silver_month(
+    spark: SparkSession,
+    lake: Lake,
+    source_uri: str,
+    year: int = DEFAULT_YEAR,
+    month: int = 2,
+    rules: cleaning.QualityRules = cleaning.DEFAULT_RULES,
+    run_time: _dt.datetime | None = None,
+) -> DataFrame:
+    """Replace one file's rows in the raw and clean tables and return the clean table; the marts stay (see ``load_month``)."""
+    when = run_time or _dt.datetime.now()
+    bronze = _stage_bronze_month(spark, lake, source_uri, year, month, rules, when)
+    silver, _ = _stage_silver_month(spark, lake, bronze, period_file_name(year, month), rules, when)
+    publish(spark, lake, [bronze, silver])
     return read_silver(spark, lake)
 
 
-def reload_month(
+def _cube_of_other_files(spark: SparkSession, lake: Lake, file_name: str) -> DataFrame:
+    """The stored trip cube without one file, or a new one if the clean table has changed since."""
+    others = ~F.col("source_file").eqNullSafe(F.lit(file_name))
+    made = versions.current(spark, lake.version_log_path)
+    if tables.CUBE_TABLE in made and made[tables.CUBE_TABLE].at >= made[tables.SILVER_TABLE].at:
+        return spark.table(tables.qualified(lake.database, tables.CUBE_TABLE)).filter(others)
+    return marts.trip_cube(spark.table(tables.qualified(lake.database, tables.SILVER_TABLE)).filter(others), "source_file")
+
+
+def load_month(
     spark: SparkSession,
     lake: Lake,
     source_uri: str,
@@ -577,10 +560,30 @@ def reload_month(
     month: int = 2,
     rules: cleaning.QualityRules = cleaning.DEFAULT_RULES,
     target_month: int = 5,
-) -> None:
-    """Reload one month into the clean table and rebuild the marts from it, logging both steps."""
+    run_time: _dt.datetime | None = None,
+) -> int:
+    """Load a new or corrected month's file into a filled lake and refresh the marts; returns the run's id.
+
+    All tables are stored aside and switched together at the end, so a run
+    that fails changes nothing, and ``undo_run`` brings the earlier rows back.
+    Each layer is logged. The clean table gains columns that only the new file
+    has, and columns that the file lacks are NULL in its rows. A missing contract column or
+    a changed type raises before anything is written. Loading a file twice
+    changes nothing. The marts are built from the stored trip cube of the other
+    files and the new rows alone.
+    """
+    when, file_name = run_time or _dt.datetime.now(), period_file_name(year, month)
     runlog = RunLog(spark, lake.run_log_path)
+    with runlog.step("bronze"):
+        bronze = _stage_bronze_month(spark, lake, source_uri, year, month, rules, when)
     with runlog.step("silver"):
-        reload_silver_month(spark, lake, source_uri, year, month, rules)
+        silver, fresh = _stage_silver_month(spark, lake, bronze, file_name, rules, when)
     with runlog.step("gold"):
-        gold_job(spark, lake, target_month)
+        cube = _cube_of_other_files(spark, lake, file_name).unionByName(marts.trip_cube(fresh, "source_file"))
+        publish(spark, lake, [bronze, silver, *_stage_gold(cube, lake, target_month, when)], runlog.run_id)
+    return runlog.run_id
+
+
+def undo_run(spark: SparkSession, lake: Lake, run_id: int) -> list[str]:
+    """Bring back all tables that a ``load_month`` run changed as they were before it; returns their names."""
+    return versions.undo(spark, lake.database, lake.version_log_path, run_id)

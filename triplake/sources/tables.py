@@ -15,6 +15,7 @@ SILVER_TABLE = "silver_taxi_trips_clean"
 QUALITY_TABLE = "silver_quality_reports"
 QUARANTINE_TABLE = "silver_rejected_trips"
 CLEANING_STATS_TABLE = "silver_cleaning_stats"
+CUBE_TABLE = "gold_trip_cube"
 
 # Gold table of each mart.
 GOLD_TABLES = {
