@@ -20,6 +20,7 @@ from pyspark.sql import SparkSession
 from triplake.operators.cleaning import QualityRules
 from triplake.plans.layers import Lake, attach_lake, load_month, run_layers, undo_run
 from triplake.plans.reporting import analysis_report
+from triplake.plans.settings import run_configured
 
 
 def _months(text: str) -> list[int]:
@@ -52,6 +53,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     run.add_argument("--strict", action="store_true", help="fail a layer whose validation is not 'valid'")
     run.add_argument("--no-validate", action="store_true", help="do not check each layer after loading it")
     run.add_argument("--quarantine", action="store_true", help="keep the rows that cleaning drops in a table")
+    run.add_argument("--settings", help="JSON document that sets everything else but source, lake and resume")
     run.add_argument("--report", help="folder for the analysis report document after a successful run")
     commands.choices["load"].add_argument("--month", type=int, required=True)
     undo = commands.add_parser("undo")
@@ -75,7 +77,7 @@ def main(argv: list[str] | None = None) -> int:
         print(f"loaded by run {run_id}")
         return 0
     skip = {s.strip() for s in args.skip.split(",") if s.strip()}
-    result = run_layers(
+    result = run_configured(spark, lake, args.source, args.settings, args.resume) if args.settings else run_layers(
         spark, lake, args.source, args.year, args.months,
         run_bronze="bronze" not in skip, run_silver="silver" not in skip, run_gold="gold" not in skip,
         validate=not args.no_validate, strict=args.strict, resume=args.resume, rules=rules,

@@ -196,6 +196,11 @@ def file_period_mismatch(raw: DataFrame) -> DataFrame:
     )
 
 
+def filled_by_file(trips: DataFrame, *columns: str) -> DataFrame:
+    """Per source file: its rows (``kept_rows``) and, as ``<column>_rows``, those in which a column is not NULL."""
+    return trips.groupBy("source_file").agg(F.count("*").alias("kept_rows"), *(F.count(c).alias(f"{c}_rows") for c in columns))
+
+
 def repeated_rows_by_file(raw: DataFrame) -> DataFrame:
     """Per source file: raw rows, distinct rows and rows that exactly repeat another row.
 
