@@ -12,6 +12,7 @@ DUCK_TO_SPARK = {
     "VARCHAR": "string",
     "TIMESTAMP": "timestamp_ntz",
     "BOOLEAN": "boolean",
+    "DATE": "date",
 }
 
 

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from oracle import assert_matches
-from triplake.operators import cleaning, fare_stats, marts, quality, reports, runlog
+from triplake.operators import alerts, cleaning, demand, fare_stats, marts, quality, reports, runlog
 from triplake.plans import quality_plans, runlog_plans, trip_plans
 
 CASES = {
@@ -51,6 +51,11 @@ CASES = {
     "time_band_occupancy": (trip_plans.time_band_occupancy, fare_stats.TIME_BAND_OCCUPANCY_SQL),
     "analysis_completeness": (trip_plans.analysis_completeness, fare_stats.ANALYSIS_COMPLETENESS_SQL),
     "quality_report_trend": (quality_plans.quality_report_trend, quality.QUALITY_REPORT_TREND_SQL),
+    "fleet_staging_plan": (trip_plans.fleet_staging_plan, demand.FLEET_STAGING_PLAN_SQL),
+    "borough_demand_patterns": (trip_plans.borough_demand_patterns, demand.BOROUGH_DEMAND_PATTERNS_SQL),
+    "daily_demand_trend": (trip_plans.daily_demand_trend, demand.DAILY_DEMAND_TREND_SQL),
+    "quality_alerts": (quality_plans.quality_alerts, alerts.QUALITY_ALERTS_SQL),
+    "layer_outages": (runlog_plans.layer_outages, alerts.LAYER_OUTAGES_SQL),
     "run_audit_summary": (runlog_plans.run_audit_summary, runlog.RUN_AUDIT_SUMMARY_SQL),
     "failed_steps_by_layer": (runlog_plans.failed_steps_by_layer, runlog.FAILED_STEPS_BY_LAYER_SQL),
     "layer_duration_stats": (runlog_plans.layer_duration_stats, runlog.LAYER_DURATION_STATS_SQL),

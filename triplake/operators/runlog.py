@@ -17,6 +17,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -113,6 +114,24 @@ def layer_duration_stats(steps: DataFrame) -> DataFrame:
     )
 
 
+def append_events(steps: DataFrame, log_path: str) -> None:
+    """Append to the log at ``log_path`` the events of ``steps`` that it lacks, each once.
+
+    Appending the same events again, also after a run that broke off, adds
+    nothing. Events are compared in all columns, with NULL equal to NULL.
+    """
+    columns = RUN_LOG_SCHEMA.names
+    events = steps.select(*columns).dropDuplicates()
+    try:
+        stored = steps.sparkSession.read.schema(RUN_LOG_SCHEMA).parquet(log_path)
+    except AnalysisException:  # the log starts with these events
+        stored = None
+    if stored is not None:
+        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in columns]
+        events = events.alias("new").join(stored.alias("old"), same, "left_anti")
+    events.write.mode("append").parquet(log_path)
+
+
 class RunLog:
     """Collects the step events of one job run and appends them to a log table.
 

@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.operators import cleaning, fare_stats, forecast, marts, quality, reports
+from triplake.operators import cleaning, demand, fare_stats, forecast, marts, quality, reports
 from triplake.session import materialize, work_location
 from triplake.sources.tables import GOLD_TABLES, ensure_database, qualified, read_dataset, write_table
 
@@ -261,7 +261,19 @@ def popular_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.popular_routes(clean(spark, data_dir), spark.read.parquet(f"{data_dir}/taxi_zones.parquet"))
 
 
-# Demand forecast.
+# Demand.
+
+def fleet_staging_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.fleet_staging_plan(clean(spark, data_dir))
+
+
+def borough_demand_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.borough_demand_patterns(clean(spark, data_dir), read_dataset(spark, data_dir, "taxi_zones"))
+
+
+def daily_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.daily_demand_trend(clean(spark, data_dir), read_dataset(spark, data_dir, "taxi_zones"))
+
 
 def hourly_demand_forecast(spark: SparkSession, data_dir: str, horizon_days: int = 7) -> DataFrame:
     """Trips per pickup zone and hour for the week after the latest source file's month."""
