@@ -54,6 +54,7 @@ CASES = {
     "fleet_staging_plan": (trip_plans.fleet_staging_plan, demand.FLEET_STAGING_PLAN_SQL),
     "borough_demand_patterns": (trip_plans.borough_demand_patterns, demand.BOROUGH_DEMAND_PATTERNS_SQL),
     "daily_demand_trend": (trip_plans.daily_demand_trend, demand.DAILY_DEMAND_TREND_SQL),
+    "dashboard_totals": (trip_plans.dashboard_totals, demand.DASHBOARD_TOTALS_SQL),
     "quality_alerts": (quality_plans.quality_alerts, alerts.QUALITY_ALERTS_SQL),
     "layer_outages": (runlog_plans.layer_outages, alerts.LAYER_OUTAGES_SQL),
     "run_audit_summary": (runlog_plans.run_audit_summary, runlog.RUN_AUDIT_SUMMARY_SQL),

@@ -39,15 +39,24 @@ def test_bronze_stream(spark, scratch):
 
 
 def test_clean_stream_routes_every_row_once(spark, scratch):
-    clean, quarantine, cp = f"{scratch}/clean", f"{scratch}/quarantine", f"{scratch}/cp"
-    raw = _two_waves(spark, scratch, lambda s: jobs.start_clean_stream(s, clean, quarantine, cp))
-    counts = {(r.source_file, r.outcome): r.record_count for r in jobs.outcome_counts(spark, clean, quarantine).collect()}
+    raw = _two_waves(spark, scratch, lambda s: jobs.start_clean_stream(s, "streamed", f"{scratch}/tables", f"{scratch}/cp"))
+    counts = {(r.source_file, r.outcome): r.record_count for r in jobs.outcome_counts(spark, "streamed").collect()}
     assert sum(counts.values()) == raw.count()
     kept = sum(v for (f, o), v in counts.items() if o == "kept")
     assert kept == cleaning.clean_trips(raw).count()
     assert set(o for _, o in counts) <= {"kept", *cleaning.RULE_NAMES}
 
 
+def test_clean_stream_that_keeps_no_row_can_be_read(spark, scratch):
+    _batch(spark, 4, 9).write.parquet(f"{scratch}/landing")
+    none = cleaning.QualityRules(amount_min=900)
+    jobs.start_clean_stream(jobs.trip_stream(spark, f"{scratch}/landing"), "streamed_none", f"{scratch}/tables", f"{scratch}/cp", none).awaitTermination()
+    assert {r.outcome for r in jobs.outcome_counts(spark, "streamed_none").collect()} == {
+        r.rejection_rule for r in cleaning.rejected_trips(_batch(spark, 4, 9), none).collect()}
+    clean = spark.table("streamed_none." + jobs.CLEAN_TABLE)
+    assert clean.count() == 0 and {"pickup_month", "trip_duration_minutes"} <= set(clean.columns)
+
+
 def test_mart_stream_equals_batch_marts(spark, scratch):
     monthly, hourly, cp = f"{scratch}/monthly", f"{scratch}/hourly", f"{scratch}/cp"
     outputs = {"monthly": (jobs.streaming_monthly_mart, monthly), "hourly": (jobs.streaming_hourly_mart(5), hourly)}

@@ -12,9 +12,9 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from triplake.functions.expressions import safe_ratio
+from triplake.functions.expressions import day_type_label, safe_ratio, weekend_flag
 from triplake.operators.cleaning import CLEAN_TRIPS_SQL
-from triplake.operators.marts import AMOUNT_UNITS, DURATION_UNITS, whole_sum
+from triplake.operators.marts import AMOUNT_UNITS, DURATION_UNITS, exact_revenue, whole_sum
 
 PERIOD = (_dt.date(2023, 1, 1), _dt.date(2023, 6, 1))  # the second date is the first one after the period
 UNKNOWN = "Unknown"
@@ -105,6 +105,22 @@ def daily_demand_trend(clean: DataFrame, zones: DataFrame, period: tuple[_dt.dat
         "borough", "pickup_date", "total_trips", "trend", "weekday_factor", (F.col("trend") * F.col("weekday_factor")).alias("expected_trips"))
 
 
+def dashboard_totals(clean: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips, revenue and active pickup zones for every choice of month, borough, day type and payment type.
+
+    An open dimension is NULL, so the row with four NULLs covers all trips. The
+    16 levels are built from one cell per zone and combination, not from trips.
+    """
+    pickup, dimensions = F.col("tpep_pickup_datetime"), ["pickup_period", "borough", "day_type", "payment_type"]
+    cells = clean.groupBy(
+        "PULocationID", F.date_format(pickup, "yyyy-MM").alias("pickup_period"), day_type_label(weekend_flag(F.dayofweek(pickup))).alias("day_type"),
+        F.coalesce("payment_type", F.lit(0)).alias("payment_type")).agg(F.count("*").alias("trips"), whole_sum("total_amount", AMOUNT_UNITS).alias("amount"))
+    totals = _with_borough(cells, zones).cube(*dimensions).agg(
+        F.sum("trips").alias("total_trips"), F.sum("amount").alias("amount"), F.count_distinct("PULocationID").alias("active_zones"))
+    return totals.select(*dimensions, "total_trips", exact_revenue("amount").alias("total_revenue"),
+                         (F.col("amount").cast("double") / AMOUNT_UNITS / F.col("total_trips")).alias("avg_total_amount"), "active_zones")
+
+
 # Reference SQL (DuckDB dialect) over views named trip_records and taxi_zones.
 
 FLEET_STAGING_PLAN_SQL = f"""
@@ -169,3 +185,17 @@ factors AS (
 )
 SELECT *, trend * weekday_factor AS expected_trips FROM factors
 """
+
+DASHBOARD_TOTALS_SQL = f"""
+WITH trips AS (
+  SELECT strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_period, coalesce(z.Borough, 'Unknown') AS borough,
+         CASE WHEN dayofweek(tpep_pickup_datetime) IN (0, 6) THEN 'Weekend' ELSE 'Weekday' END AS day_type,
+         coalesce(payment_type, 0) AS payment_type, total_amount, PULocationID
+  FROM ({CLEAN_TRIPS_SQL}) t LEFT JOIN taxi_zones z ON z.LocationID = t.PULocationID
+)
+SELECT pickup_period, borough, day_type, payment_type, count(*) AS total_trips,
+       CAST(round(CAST(sum(total_amount) AS DECIMAL(38,8)), 2) AS DOUBLE) AS total_revenue, avg(total_amount) AS avg_total_amount,
+       count(DISTINCT PULocationID) AS active_zones
+FROM trips GROUP BY CUBE (pickup_period, borough, day_type, payment_type)
+HAVING count(*) > 0
+"""

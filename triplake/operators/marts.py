@@ -35,9 +35,10 @@ def whole_sum(column: str, units: int) -> Column:
     return F.sum(F.rint(F.col(column) * units).cast("long").cast("decimal(18,0)"))
 
 
-def _total(units: Column, per_one: int) -> Column:
-    """A sum of whole units as a decimal, still exact to the unit."""
-    return units.cast("decimal(32,0)") / F.lit(per_one).cast("decimal(7,0)")
+def exact_revenue(amount: Column | str) -> Column:
+    """Revenue, rounded half-up to two decimals, from a sum of whole amount units."""
+    units = F.col(amount) if isinstance(amount, str) else amount
+    return F.round(units.cast("decimal(32,0)") / F.lit(AMOUNT_UNITS).cast("decimal(7,0)"), 2).cast("double")
 
 
 def trip_cube(enriched: DataFrame, *more_keys: str) -> DataFrame:
@@ -69,7 +70,7 @@ def _mean(sum_column: str, units: int = 1) -> Column:
 
 
 def _revenue() -> Column:
-    return F.round(_total(F.sum("sum_amount"), AMOUNT_UNITS), 2).cast("double")
+    return exact_revenue(F.sum("sum_amount"))
 
 
 def standard_measures(amount_name: str = "avg_total_amount") -> list[Column]:
@@ -164,7 +165,7 @@ def zone_monthly_mart(enriched: DataFrame) -> DataFrame:
             r2(F.avg("total_amount")).alias("avg_total_amount"),
             r2(F.avg("passenger_count")).alias("avg_passenger_count"),
             r2(F.avg("trip_duration_minutes")).alias("avg_trip_duration_minutes"),
-            F.round(_total(whole_sum("total_amount", AMOUNT_UNITS), AMOUNT_UNITS), 2).cast("double").alias("total_revenue"),
+            exact_revenue(whole_sum("total_amount", AMOUNT_UNITS)).alias("total_revenue"),
         )
         .orderBy("PULocationID", "pickup_year", "pickup_month")
     )

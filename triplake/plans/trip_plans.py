@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.operators import cleaning, demand, fare_stats, forecast, marts, quality, reports
+from triplake.operators import cleaning, demand, fare_stats, forecast, marts, price_review, quality, quantiles, reports
 from triplake.session import materialize, work_location
 from triplake.sources.tables import GOLD_TABLES, ensure_database, qualified, read_dataset, write_table
 
@@ -275,6 +275,19 @@ def daily_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.daily_demand_trend(clean(spark, data_dir), read_dataset(spark, data_dir, "taxi_zones"))
 
 
+def dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.dashboard_totals(clean(spark, data_dir), read_dataset(spark, data_dir, "taxi_zones"))
+
+
+def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return price_review.fare_outliers(clean(spark, data_dir))
+
+
+def trip_quantile_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantiles per month and over all months, from stored monthly sketches."""
+    return quantiles.quantile_profile(_stored(quantiles.quantile_sketches(enriched(spark, data_dir)), "quantile_sketches"))
+
+
 def hourly_demand_forecast(spark: SparkSession, data_dir: str, horizon_days: int = 7) -> DataFrame:
     """Trips per pickup zone and hour for the week after the latest source file's month."""
     start = forecast.next_period_start(raw_trips(spark, data_dir))

@@ -7,9 +7,9 @@ restarts where it left off without losing or repeating rows:
   through the file sink, whose commit log makes every micro-batch land
   exactly once.
 * ``start_clean_stream`` converts and checks each row once per micro-batch
-  and routes it to the clean folder or to quarantine with its first failed
-  rule. Each batch writes into folders named by its batch id with overwrite,
-  so a batch replayed after a failure replaces its own output.
+  and routes it to the clean table or to quarantine with its first failed
+  rule. Each batch is a partition of both tables, so a batch replayed after a
+  failure replaces its own rows.
 * ``start_mart_stream`` keeps the trip cube (trips by pickup year, month,
   hour, weekend flag and vendor) as streaming state without a watermark, so
   late rows of any age still count; the state holds one row per cube key,
@@ -19,6 +19,7 @@ restarts where it left off without losing or repeating rows:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from triplake.operators import cleaning, marts
+from triplake.sources.tables import ensure_database, qualified
 from triplake.sources.trip_files import stamp_lineage
+from triplake.sources.versions import column_list
 
 # Layout of raw trip rows as the monthly feed delivers them.
 RAW_TRIP_SCHEMA = T.StructType(
@@ -104,32 +107,52 @@ def bronze_file_counts(spark: SparkSession, bronze_path: str) -> DataFrame:
     )
 
 
+CLEAN_TABLE, REJECTED_TABLE = "streamed_trips_clean", "streamed_trips_rejected"
+
+
+def _replace_batch(rows: DataFrame, table: str, batch_id: int, partition_by: list[str]) -> None:
+    """Store a batch as its own part of a table; a batch that comes again replaces its rows."""
+    columns = [c for c in rows.sparkSession.table(table).columns if c != "batch_id"]
+    view = f"batch_{uuid.uuid4().hex}"
+    rows.createOrReplaceTempView(view)
+    try:
+        parts = ", ".join([f"batch_id={batch_id}", *partition_by])
+        rows.sparkSession.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({parts}) SELECT {', '.join(f'`{c}`' for c in columns)} FROM {view}")
+    finally:
+        rows.sparkSession.catalog.dropTempView(view)
+
+
 def start_clean_stream(
     stream: DataFrame,
-    clean_path: str,
-    quarantine_path: str,
+    database: str,
+    path: str,
     checkpoint_path: str,
     rules: cleaning.QualityRules = cleaning.DEFAULT_RULES,
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Clean arriving rows into ``clean_path`` and quarantine the rest with their first failed rule.
+    """Append arriving clean, enriched rows to one table of ``database`` and the rest, with their first failed rule, to another.
 
-    Kept rows are the clean, enriched trips, laid out by pickup year and
-    month inside each batch folder like the batch clean table; quarantined
-    rows keep the converted columns plus ``rejection_rule``.
+    The tables are created with their full layout before the first batch, below
+    ``path``, so they can be read even if no row was kept. Clean rows are laid out by batch and
+    pickup year and month.
     """
+    spark, clean, rejected = stream.sparkSession, qualified(database, CLEAN_TABLE), qualified(database, REJECTED_TABLE)
     checked = cleaning.split_by_rule(stream, rules)
+    by_month = ["pickup_year", "pickup_month"]
+    ensure_database(spark, database)
+    layouts = ((clean, cleaning.enrich_trips(checked).drop(cleaning.REJECTION_COLUMN), CLEAN_TABLE, by_month),
+               (rejected, checked.drop(cleaning.DURATION_COLUMN), REJECTED_TABLE, []))
+    for table, rows, folder, keys in layouts:
+        columns = column_list(rows.withColumn("batch_id", F.lit(0).cast("long")), ["batch_id", *keys])
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet PARTITIONED BY ({', '.join(['batch_id', *keys])}) LOCATION '{path}/{folder}'")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            kept = cleaning.enrich_trips(batch.filter(F.col("rejection_rule").isNull()).drop("rejection_rule"))
-            rejected = batch.filter(F.col("rejection_rule").isNotNull()).drop(cleaning.DURATION_COLUMN)
-            kept.write.mode("overwrite").partitionBy("pickup_year", "pickup_month").parquet(
-                f"{clean_path}/batch_id={batch_id}"
-            )
-            rejected.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+            kept = batch.filter(F.col(cleaning.REJECTION_COLUMN).isNull())
+            _replace_batch(cleaning.enrich_trips(kept), clean, batch_id, by_month)
+            _replace_batch(batch.filter(F.col(cleaning.REJECTION_COLUMN).isNotNull()), rejected, batch_id, [])
         finally:
             batch.unpersist()
 
@@ -137,10 +160,10 @@ def start_clean_stream(
     return _trigger(writer, available_now, interval).start()
 
 
-def outcome_counts(spark: SparkSession, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Rows per source file and outcome ('kept' or the failed rule) across both outputs."""
-    kept = spark.read.parquet(clean_path).select("source_file", F.lit("kept").alias("outcome"))
-    rejected = spark.read.parquet(quarantine_path).select("source_file", F.col("rejection_rule").alias("outcome"))
+def outcome_counts(spark: SparkSession, database: str) -> DataFrame:
+    """Rows per source file and outcome ('kept' or the failed rule) across both tables of the clean stream."""
+    kept = spark.table(qualified(database, CLEAN_TABLE)).select("source_file", F.lit("kept").alias("outcome"))
+    rejected = spark.table(qualified(database, REJECTED_TABLE)).select("source_file", F.col(cleaning.REJECTION_COLUMN).alias("outcome"))
     return kept.unionByName(rejected).groupBy("source_file", "outcome").agg(F.count(F.lit(1)).alias("record_count"))
 
 
