@@ -8,9 +8,15 @@ settings these jobs are tuned for.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Folders that ``materialize`` has made inside the innermost ``temporary_folders``.
+_made: ContextVar[list[tuple[str, DataFrame]] | None] = ContextVar("made_folders", default=None)
+
 
 def build_session(master: str | None = None, app_name: str = "triplake", shuffle_partitions: int | None = None) -> SparkSession:
     """A session with adaptive execution and the settings the jobs assume.
@@ -76,4 +82,34 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = work_location(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    stored = spark.read.parquet(path)
+    if (made := _made.get()) is not None:
+        made.append((path, stored))
+    return stored
+
+
+@contextmanager
+def temporary_folders(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Delete what ``materialize`` stores inside the block when it ends.
+
+    Yields a function that keeps one of the stored tables; it then belongs to
+    the surrounding block, if there is one. Nothing lazy that still reads other stored
+    tables may leave the block. Only folders made inside are touched.
+    """
+    outer, made = _made.get(), []
+    token = _made.set(made)
+
+    def keep(stored: DataFrame) -> DataFrame:
+        entry = next(e for e in made if e[1] is stored)
+        made.remove(entry)
+        if outer is not None:
+            outer.append(entry)
+        return stored
+
+    try:
+        yield keep
+    finally:
+        _made.reset(token)
+        for path, _ in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
