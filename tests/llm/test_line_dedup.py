@@ -66,7 +66,9 @@ def test_lines_with_other_figures_stay(make_documents):
 
 def test_stage_drops_emptied_documents(spark, make_documents):
     docs = make_documents([SHARED, SHARED, "", f"{SHARED}\nown"])
+    docs = docs.withColumns({c: F.lit("own") for c in ("removed_lines", "lines", "row", "key")})
     left = d.drop_repeated_lines(spark, docs, "")
+    assert {tuple(r)[5:] for r in left.collect()} == {("own",) * 4}
     assert left.columns == docs.columns
     assert {(r.doc_id, r.text, r.n_chars) for r in left.collect()} == {(0, SHARED, len(SHARED)), (2, "", 0), (3, "own", 3)}
     assert d.drop_repeated_lines(spark, docs.limit(0), "").count() == 0

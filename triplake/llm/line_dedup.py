@@ -1,9 +1,10 @@
 """Remove repeated and slightly changed lines from documents.
 
-Lines are normalised and summarised twice from their words: by MinHash bands, of
-which similar lines share at least one, and by a 128-bit SimHash, which sorts
-chance meetings out. The remaining pairs are compared by edit distance, and each
-connected group keeps only its first line.
+Lines are normalised and summarised by SimHash. Their words are dealt out to blocks,
+each with a SimHash of its own, so that a changed word spoils at most two blocks
+and similar lines still share another one (the pigeonhole principle). Lines that
+meet in a block are compared by a SimHash of the whole line, then by edit
+distance, and each connected group keeps only its first line.
 """
 
 from __future__ import annotations
@@ -13,23 +14,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.llm.groups import possible, similar_groups
+from triplake.llm.groups import connected, in_cells, possible
 from triplake.llm.words import NOT_SPACE, document_key
-from triplake.session import materialize
+from triplake.session import materialize, temporary_folders
 
 MIN_CHARS = 12  # after normalisation; shorter lines (headings, list marks) are structure and always stay
 CHANGED = 10  # percent of the longer line that edits may change
 BITS = 128
-BANDS, BAND = 10, 4  # a band joins four MinHash values in 32 bits
+BLOCKS = 8  # SimHash blocks of a line at most, each of about three to six words
+FEWEST, WORDS = 4, 3  # a line's words are dealt to 4, 8, 16 ... blocks, so that each gets at least this many
+MEMBERS = 2000  # lines of one block that are compared in one task
 CONTENT = 5  # bytes from which a word counts in both summaries; common short words would make unrelated lines alike
 FEW = 4  # with fewer of these words, all words of the line count
 UNBROKEN = 40  # bytes from which a word of another alphabet is taken for text written without blanks
-_random = np.random.default_rng(21)
-FLIP = _random.integers(0, 1 << 63, BANDS * BAND, np.uint64)
-SPREAD = _random.integers(0, 1 << 63, BANDS * BAND, np.uint64) | np.uint64(1)
 #: UTF-8 bytes after normalisation: ASCII letters and digits, line ends and all other alphabets stay, the rest becomes blank.
 PLAIN = bytes(c if c > 127 or c == 10 or chr(c).isalnum() else 32 for c in range(256))
 
@@ -66,32 +66,44 @@ def word_hashes(lines: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     return pd.util.hash_array(np.fromiter((w for ws in lines for w in ws), object, sizes.sum()), categorize=False), sizes
 
 
-def minhash_bands(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """One row of 32-bit bands per line; two lines agree on a band with the fourth power of their words' Jaccard similarity."""
+def simhashes(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A 64-bit SimHash for each run of hashes: for each bit, what most of them have there."""
     starts = np.cumsum(sizes) - sizes
-    bands = np.zeros((len(sizes), BANDS), np.uint64)
-    for k in range(BANDS * BAND):
-        least = np.minimum.reduceat((hashes ^ FLIP[k]) * SPREAD[k], starts)
-        bands[:, k // BAND] = (bands[:, k // BAND] ^ least ^ (least >> np.uint64(29))) * SPREAD[0]
-    return (bands >> np.uint64(32)).astype(np.uint32)
+    # eight counters of one byte share a 64-bit lane, so parts end after 255 words
+    parts = np.repeat(starts, -(-sizes // 255))
+    parts += 255 * (np.arange(len(parts)) - np.searchsorted(parts, parts))
+    ones = np.unpackbits(hashes.view(np.uint8)).view(np.uint64).reshape(-1, 8)
+    ones = np.add.reduceat(ones, parts, axis=0).view(np.uint8)
+    ones = np.add.reduceat(ones, np.searchsorted(parts, starts), axis=0, dtype=np.int64)
+    return np.packbits(2 * ones > sizes[:, None], axis=1).view(np.uint64)[:, 0]
 
 
-def simhashes(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """One row of 16 bytes per line: for each bit, what most of the line's word hashes have there."""
-    pair = np.stack([hashes, (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)], axis=1)
-    starts = np.cumsum(sizes) - sizes
-    # eight counters of one byte share a 64-bit lane, so runs end after 255 words
-    runs = np.concatenate([np.arange(s, s + n, 255) for s, n in zip(starts, sizes, strict=True)])
-    ones = np.unpackbits(pair.view(np.uint8), axis=1).view(np.uint64)
-    ones = np.add.reduceat(ones, runs, axis=0).view(np.uint8)
-    ones = np.add.reduceat(ones, np.searchsorted(runs, starts), axis=0, dtype=np.int64)
-    return np.packbits(2 * ones > sizes[:, None], axis=1)
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    return (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
 
 
-def closeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Fewer differing bits are closer; unrelated lines differ in half of them, and hardly ever in less than five sixteenths."""
-    differ = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
-    return np.where(differ <= BITS * 5 // 16, -differ, -np.inf)
+def simhash_blocks(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """SimHash blocks of all lines: number of the line, block.
+
+    A word's hash chooses its block among 4, 8, 16 ... by the length of the line; the first
+    eight that hold two words or more count. Lengths near a step are dealt both ways, and
+    short lines twice, since they have few blocks.
+    """
+    line = np.repeat(np.arange(len(sizes)), sizes)
+    steps = [FEWEST << np.maximum(np.log2(np.maximum(sizes * near, 1) / (FEWEST * WORDS)), 0).astype(np.int64) for near in (0.95, 1.06)]
+    lines, blocks = [], []
+    for deal, counts in enumerate((steps[0], np.where(steps[1] != steps[0], steps[1], 0), np.where(steps[0] == FEWEST, FEWEST, 0))):
+        own = counts[line]
+        block = (hashes >> np.uint64(20 if deal == 2 else 40)).astype(np.int64) % np.maximum(own, 1)
+        place = (line * BLOCKS + block)[taken := (own > 0) & (block < BLOCKS)]
+        order = np.argsort(place, kind="stable")
+        places, n = np.unique(place, return_counts=True)
+        if len(places):
+            kind = (places % BLOCKS + (counts[places // BLOCKS] + (deal == 2)) * BLOCKS).astype(np.uint64)
+            several = n > 1
+            lines.append((places // BLOCKS)[several])
+            blocks.append((_mixed(simhashes(hashes[taken][order], n)) + _mixed(kind + np.uint64(1)))[several])
+    return np.concatenate(lines), np.concatenate(blocks)
 
 
 def _summarise(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -100,12 +112,14 @@ def _summarise(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             rows = part.iloc[at:at + 100]
             found = [(i, n, w) for i, t in zip(rows["doc_id"], rows["text"], strict=True) if t
                      for n, w in enumerate(normal_lines(t)) if characters(w) >= MIN_CHARS]
-            if found:
+            if found is not None:
                 ids, numbers, lines = zip(*found, strict=True)
                 hashes, sizes = word_hashes(lines)
+                line, blocks = simhash_blocks(hashes, sizes)
+                blocks = np.split(blocks[np.argsort(line, kind="stable")].view(np.int64), np.cumsum(np.bincount(line, minlength=len(lines)))[:-1])
                 yield pd.DataFrame({
-                    "doc_id": ids, "line": numbers, "signature": [s.tobytes() for s in simhashes(hashes, sizes)],
-                    "bands": [b.tobytes() for b in minhash_bands(hashes, sizes)],
+                    "doc_id": ids, "line": numbers, "s1": simhashes(hashes, sizes).view(np.int64), "s2": simhashes(_mixed(hashes), sizes).view(np.int64),
+                    "blocks": blocks,
                     "id": [hashlib.blake2b(b" ".join(w), digest_size=16).digest() for w in lines]})
 
 
@@ -118,50 +132,97 @@ def _read_lines(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(read, columns=["id", "words"])
 
 
+def _line_texts(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """``id`` and normalised ``words`` of the given distinct lines, read from the document that has each first."""
+    wanted = lines.groupBy("first.doc_id").agg(F.collect_list(F.struct("id", "first.line")).alias("wanted"))
+    wanted = materialize(wanted, "wanted-lines")
+    texts = possible(docs.select("doc_id", "text"), "doc_id", wanted.select("doc_id")).join(wanted, "doc_id").select("text", "wanted")
+    return texts.mapInPandas(_read_lines, "id binary, words string").dropDuplicates(["id"])
+
+
+def _similar(a: str, b: str) -> Column:
+    """Whether two lines are near by SimHash and differ in at most 10% of the longer one's characters."""
+    col = lambda side, name: F.col(f"{side}.{name}")
+    differ = sum(F.bit_count(col(a, s).bitwiseXOR(col(b, s))) for s in ("s1", "s2"))
+    sizes = [F.char_length(col(side, "words")) for side in (a, b)]
+    most = F.floor(F.greatest(*sizes) * CHANGED / 100).cast("int")
+    return (differ <= BITS * 5 // 16) & (F.abs(sizes[0] - sizes[1]) <= most) & F.expr(
+        f"levenshtein({a}.words, {b}.words, cast(floor(greatest(char_length({a}.words), char_length({b}.words)) * {CHANGED} / 100) as int)) >= 0")
+
+
+def similar_lines(distinct: DataFrame, docs: DataFrame) -> DataFrame:
+    """Groups of similar lines: ``id`` and the smallest id that links reach, ``root``; lines without links are left out.
+
+    Twice, every line is compared with one other line of each block that it shares, which joins large
+    groups in few comparisons. Then all lines are compared that share a block but no group yet. Only
+    similar pairs leave a comparison.
+    """
+    placed = distinct.select("id", F.explode("blocks").alias("block"))
+    shared = materialize(placed.groupBy("block").agg(F.count("*").alias("n")).filter("n > 1"), "shared-blocks")
+    members = materialize(possible(placed, "block", shared.select("block")).join(shared, "block"), "blocks")
+    ids = members.select("id").distinct()
+    chosen = materialize(possible(distinct, "id", ids).join(ids, "id", "left_semi"), "chosen-lines")
+    texts = _line_texts(docs, chosen).join(chosen.select("id", "s1", "s2", "blocks"), "id")
+    texts = materialize(texts, "line-texts")
+    found = None
+    for turn in range(3):
+        root = F.col("id") if found is None else F.coalesce("root", "id")
+        rooted = (members if found is None else members.join(found, "id", "left")).withColumn("root", root)
+        if found is not None:
+            split = rooted.groupBy("block").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
+            rooted = materialize(rooted.join(split.select("block"), "block"), "open-blocks")
+        if turn < 2:
+            central = F.col("weight") if turn == 0 else F.xxhash64("root")
+            weighed = rooted.join(rooted.groupBy("id").agg(F.sum("n").alias("weight")), "id")
+            hubs = weighed.groupBy("block").agg(F.max(F.struct(central.alias("rank"), "id", "root")).alias("hub"))
+            pairs = rooted.join(hubs, "block").filter("root != hub.root").select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
+            links = pairs.join(texts.alias("x"), F.col("a") == F.col("x.id")).join(texts.alias("y"), (F.col("b") == F.col("y.id")) & _similar("x", "y")).select("a", "b")
+        else:
+            full = rooted.join(texts, "id").withColumnRenamed("blocks", "places").withColumn("blocks", F.ceil(F.col("n") / MEMBERS))
+            cells = materialize(in_cells(full, "block"), "cells")
+            x, y = cells.alias("x"), cells.alias("y")
+            # lines that share several blocks are compared in one of them
+            once = F.array_min(F.array_intersect("x.places", "y.places")) == F.col("x.block")
+            met = (F.col("x.cell") == F.col("y.cell")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.root") != F.col("y.root"))
+            links = x.join(y, met & once & _similar("x", "y")).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+        links = materialize(links, "similar")
+        found = connected(links if found is None else links.union(found.select(F.col("id").alias("a"), F.col("root").alias("b"))))
+    return found
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the numbers of its lines (``lines``, from 0) that repeat an earlier line of the corpus.
 
     Lines of at least twelve characters count as repeats if they are equal once
     normalised, or if a chain of lines leads from one to the other in which at most 10%
     of the characters change from line to line. The first line by document
-    id and position stays. Fully repeated rows keep the same lines.
+    id and position stays. Fully repeated rows keep the same lines. The result is
+    stored; everything stored on the way is deleted.
     """
-    lines = materialize(docs.select("doc_id", "text").mapInPandas(
-        _summarise, "doc_id long, line int, signature binary, bands binary, id binary"), "lines")
     place = F.struct("doc_id", "line")
-    distinct = materialize(lines.groupBy("id").agg(
-        F.min(place).alias("first"), F.count("*").alias("n"), F.min("signature").alias("signature"), F.min("bands").alias("bands")), "distinct-lines")
-    bands = F.array(*(F.xxhash64(F.lit(i), F.substring("bands", i * 4 + 1, 4)) for i in range(BANDS)))
-
-    def confirm(pairs: DataFrame) -> DataFrame:
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        wanted = possible(distinct.select("id", "first"), "id", ids).join(ids, "id").groupBy("first.doc_id").agg(F.collect_list(F.struct("id", "first.line")).alias("wanted"))
-        wanted = materialize(wanted, "wanted-lines")
-        texts = possible(docs.select("doc_id", "text"), "doc_id", wanted.select("doc_id")).join(wanted, "doc_id").select("text", "wanted")
-        read = materialize(texts.mapInPandas(_read_lines, "id binary, words string").dropDuplicates(["id"]), "line-texts")
-        both = pairs.join(read.toDF("a", "wa"), "a").join(read.toDF("b", "wb"), "b")
-        longer = F.greatest(F.char_length("wa"), F.char_length("wb"))
-        both = both.withColumn("most", F.floor(longer * CHANGED / 100).cast("int"))
-        near = F.abs(F.char_length("wa") - F.char_length("wb")) <= F.col("most")
-        return both.filter(near).filter("levenshtein(wa, wb, most) >= 0").select("a", "b")
-
-    groups = similar_groups(distinct.select("id", "signature", bands.alias("buckets")), closeness, confirm)
-    groups = groups.union(groups.select(F.col("root").alias("id"), "root").distinct())
-    # only lines that occur again or belong to a group can be repeats
-    rooted = distinct.select("id", "first", "n").join(groups, "id", "left").filter("n > 1 or root is not null")
-    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "id")), "line-groups")
-    repeats = rooted.select("id", "root").join(rooted.groupBy("root").agg(F.min("first").alias("kept")), "root").select("id", "kept")
-    found = possible(lines.select("id", "doc_id", "line"), "id", rooted.select("id")).join(repeats, "id")
-    return found.filter(place != F.col("kept")).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+    with temporary_folders(docs.sparkSession) as keep:
+        lines = materialize(docs.select("doc_id", "text").mapInPandas(
+            _summarise, "doc_id long, line int, s1 long, s2 long, blocks array<long>, id binary"), "lines")
+        distinct = materialize(lines.groupBy("id").agg(
+            F.min(place).alias("first"), F.count("*").alias("n"), *(F.first(c).alias(c) for c in ("s1", "s2", "blocks"))), "distinct-lines")
+        groups = similar_lines(distinct, docs)
+        groups = groups.union(groups.select(F.col("root").alias("id"), "root").distinct())
+        # only lines that occur again or belong to a group can be repeats
+        rooted = distinct.select("id", "first", "n").join(groups, "id", "left").filter("n > 1 or root is not null")
+        rooted = materialize(rooted.withColumn("root", F.coalesce("root", "id")), "line-groups")
+        repeats = rooted.select("id", "root").join(rooted.groupBy("root").agg(F.min("first").alias("kept")), "root").select("id", "kept")
+        found = possible(lines.select("id", "doc_id", "line"), "id", rooted.select("id")).join(repeats, "id")
+        return keep(materialize(found.filter(place != F.col("kept")).groupBy("doc_id").agg(F.collect_set("line").alias("lines")), "repeated-lines"))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without repeated lines, with ``removed_lines`` counting them; null and empty texts stay as they are."""
-    found = repeated_lines(docs).withColumnRenamed("lines", "_lines")
-    cut = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_lines", i)), "\n")
-    return docs.join(found, "doc_id", "left").withColumns({
-        "text": F.when(F.col("_lines").isNull(), F.col("text")).otherwise(cut),
-        "removed_lines": F.coalesce(F.size("_lines"), F.lit(0))}).drop("_lines")
+    found = repeated_lines(docs).withColumnRenamed("doc_id", "key")
+    both = docs.select("doc_id", F.struct(*docs.columns).alias("row")).join(found, F.col("doc_id") == F.col("key"), "left")
+    cut = F.array_join(F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains("lines", i)), "\n")
+    text = F.when(F.col("lines").isNull(), F.col("row.text")).otherwise(cut)
+    return both.select(*((text if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns if c != "removed_lines"),
+                       F.coalesce(F.size("lines"), F.lit(0)).alias("removed_lines"))
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,8 +233,7 @@ def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without repeated lines; those left without any word because of it are dropped."""
-    keyed = docs.withColumns({"_doc_id": F.col("doc_id"), "doc_id": document_key()})
-    cut = remove_repeated_lines(keyed).withColumn("doc_id", F.col("_doc_id")).filter((F.col("removed_lines") == 0) | F.col("text").rlike(NOT_SPACE))
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(F.col("removed_lines") == 0, F.col("n_chars")).otherwise(F.char_length("text")))
-    return cut.select(*docs.columns)
+    keyed = docs.select(document_key().alias("doc_id"), "text", F.struct(*docs.columns).alias("row"))
+    cut = remove_repeated_lines(keyed).filter((F.col("removed_lines") == 0) | F.col("text").rlike(NOT_SPACE))
+    changed = {"text": F.col("text"), "n_chars": F.when(F.col("removed_lines") == 0, F.col("row")["n_chars"]).otherwise(F.char_length("text"))} if "n_chars" in docs.columns else {"text": F.col("text")}
+    return cut.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
