@@ -112,7 +112,7 @@ def _summarise(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             rows = part.iloc[at:at + 100]
             found = [(i, n, w) for i, t in zip(rows["doc_id"], rows["text"], strict=True) if t
                      for n, w in enumerate(normal_lines(t)) if characters(w) >= MIN_CHARS]
-            if found is not None:
+            if found:
                 ids, numbers, lines = zip(*found, strict=True)
                 hashes, sizes = word_hashes(lines)
                 line, blocks = simhash_blocks(hashes, sizes)
@@ -140,30 +140,44 @@ def _line_texts(docs: DataFrame, lines: DataFrame) -> DataFrame:
     return texts.mapInPandas(_read_lines, "id binary, words string").dropDuplicates(["id"])
 
 
+def _near(a: str, b: str) -> Column:
+    """Whether two lines are near by SimHash; unrelated ones differ in half the bits, and hardly ever in less than five sixteenths."""
+    return sum(F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in ("s1", "s2")) <= BITS * 5 // 16
+
+
 def _similar(a: str, b: str) -> Column:
-    """Whether two lines are near by SimHash and differ in at most 10% of the longer one's characters."""
-    col = lambda side, name: F.col(f"{side}.{name}")
-    differ = sum(F.bit_count(col(a, s).bitwiseXOR(col(b, s))) for s in ("s1", "s2"))
-    sizes = [F.char_length(col(side, "words")) for side in (a, b)]
-    most = F.floor(F.greatest(*sizes) * CHANGED / 100).cast("int")
-    return (differ <= BITS * 5 // 16) & (F.abs(sizes[0] - sizes[1]) <= most) & F.expr(
-        f"levenshtein({a}.words, {b}.words, cast(floor(greatest(char_length({a}.words), char_length({b}.words)) * {CHANGED} / 100) as int)) >= 0")
+    """Whether two lines are near and differ in at most 10% of the longer one's characters."""
+    sizes = f"char_length({a}.words), char_length({b}.words)"
+    most = f"cast(floor(greatest({sizes}) * {CHANGED} / 100) as int)"
+    return _near(a, b) & F.expr(f"abs(char_length({a}.words) - char_length({b}.words)) <= {most}") & F.expr(f"levenshtein({a}.words, {b}.words, {most}) >= 0")
+
+
+def _in_cells(members: DataFrame) -> DataFrame:
+    return in_cells(members.withColumn("blocks", F.ceil(F.col("n") / MEMBERS)), "block")
+
+
+def _met(*more: Column) -> Column:
+    found = (F.col("x.cell") == F.col("y.cell")) & (F.col("x.id") != F.col("y.id"))
+    for condition in more:
+        found &= condition
+    return found
 
 
 def similar_lines(distinct: DataFrame, docs: DataFrame) -> DataFrame:
     """Groups of similar lines: ``id`` and the smallest id that links reach, ``root``; lines without links are left out.
 
-    Twice, every line is compared with one other line of each block that it shares, which joins large
-    groups in few comparisons. Then all lines are compared that share a block but no group yet. Only
-    similar pairs leave a comparison.
+    Most lines that share a block only do so by chance. Those without a near one in any block are dropped before
+    texts are read. Then, twice, every line is compared with one other line of each block, which joins large groups in
+    few comparisons, and at last with all that share a block but no group yet. Only similar pairs leave a comparison.
     """
-    placed = distinct.select("id", F.explode("blocks").alias("block"))
+    placed = distinct.select("id", "s1", "s2", F.explode("blocks").alias("block"))
     shared = materialize(placed.groupBy("block").agg(F.count("*").alias("n")).filter("n > 1"), "shared-blocks")
-    members = materialize(possible(placed, "block", shared.select("block")).join(shared, "block"), "blocks")
+    cells = _in_cells(possible(placed, "block", shared.select("block")).join(shared, "block"))
+    near = cells.alias("x").join(cells.alias("y"), _met(_near("x", "y")), "left_semi")
+    members = materialize(near.select("block", "id", "n").distinct(), "near-lines")
     ids = members.select("id").distinct()
     chosen = materialize(possible(distinct, "id", ids).join(ids, "id", "left_semi"), "chosen-lines")
-    texts = _line_texts(docs, chosen).join(chosen.select("id", "s1", "s2", "blocks"), "id")
-    texts = materialize(texts, "line-texts")
+    texts = materialize(_line_texts(docs, chosen).join(chosen.select("id", "s1", "s2", F.col("blocks").alias("places")), "id"), "line-texts")
     found = None
     for turn in range(3):
         root = F.col("id") if found is None else F.coalesce("root", "id")
@@ -178,13 +192,11 @@ def similar_lines(distinct: DataFrame, docs: DataFrame) -> DataFrame:
             pairs = rooted.join(hubs, "block").filter("root != hub.root").select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
             links = pairs.join(texts.alias("x"), F.col("a") == F.col("x.id")).join(texts.alias("y"), (F.col("b") == F.col("y.id")) & _similar("x", "y")).select("a", "b")
         else:
-            full = rooted.join(texts, "id").withColumnRenamed("blocks", "places").withColumn("blocks", F.ceil(F.col("n") / MEMBERS))
-            cells = materialize(in_cells(full, "block"), "cells")
-            x, y = cells.alias("x"), cells.alias("y")
+            cells = materialize(_in_cells(rooted.join(texts, "id")), "cells")
             # lines that share several blocks are compared in one of them
             once = F.array_min(F.array_intersect("x.places", "y.places")) == F.col("x.block")
-            met = (F.col("x.cell") == F.col("y.cell")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.root") != F.col("y.root"))
-            links = x.join(y, met & once & _similar("x", "y")).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+            apart = (F.col("x.id") < F.col("y.id")) & (F.col("x.root") != F.col("y.root"))
+            links = cells.alias("x").join(cells.alias("y"), _met(apart, _near("x", "y"), once, _similar("x", "y"))).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
         links = materialize(links, "similar")
         found = connected(links if found is None else links.union(found.select(F.col("id").alias("a"), F.col("root").alias("b"))))
     return found
