@@ -108,19 +108,16 @@ class PieceModel:
 
     def encode(self, texts: list[str]) -> tuple[list[list[int]], list[bool]]:
         """Piece ids of every text, and whether all of it equals the reference and decodes to itself."""
-        ids, exact = [], []
-        for text in texts:
-            parts = self._stretches(text)
-            new = [s for s in dict.fromkeys(parts) if s not in self.known]
-            if new:
-                if len(self.known) > CACHED:
-                    self.known.clear()
-                    new = list(dict.fromkeys(parts))
-                self._learn(new)
-            found = [self.known[s] for s in parts] if text else []
-            ids.append(list(chain.from_iterable(f[0] for f in found)))
-            exact.append(all(f[1] for f in found))
-        return ids, exact
+        parts = [self._stretches(text) if text else [] for text in texts]
+        needed = dict.fromkeys(chain.from_iterable(parts))
+        new = [s for s in needed if s not in self.known]
+        if len(self.known) + len(new) > CACHED:
+            # the newer half stays, and what these texts need
+            self.known = {s: found for n, (s, found) in enumerate(self.known.items()) if 2 * n > CACHED or s in needed}
+        if new:
+            self._learn(new)
+        found = [[self.known[s] for s in p] for p in parts]
+        return [list(chain.from_iterable(f[0] for f in fs)) for fs in found], [all(f[1] for f in fs) for fs in found]
 
     def decode(self, ids: list[list[int]]) -> list[str]:
         return self.whole.decode_batch(ids, skip_special_tokens=False)
