@@ -62,7 +62,7 @@ def test_language_of_held_out_documents(spark, data_root, make_documents):
 
 
 def test_language_of_odd_texts(spark, make_documents):
-    docs = make_documents([None, "", "12 | 34", "word", "x" * 300_000])
+    docs = make_documents([None, "", "12 | ½² Ⅳ ①", "word", "x" * 300_000])
     unlearnt = language_id.fit_languages(docs.withColumn("lang", F.lit(None).cast("string")))
     assert {r.lang_pred for r in language_id.identify(docs, unlearnt).collect()} == {"und"}
     learnt = language_id.fit_languages(docs)

@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKETS, WIDTH = 1 << 13, 16
-SAMPLE = 3000  # labelled documents that train the model, whatever the size of the corpus
+SAMPLE = 3000  # labelled documents that train the model, about as many of each language, whatever the size of the corpus
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = re.compile(r"[^\W\d_]")  # and numerals such as ½, which are told apart afterwards
 
 
 def group_counts(text: str) -> np.ndarray:
@@ -45,7 +45,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and its probability; ``und`` with 0 for a text without a letter."""
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not any(m[0].isalpha() for m in LETTER.finditer(text)):
             return UNKNOWN, 0.0
         counts = group_counts(text)
         p = _softmax(self.scale * (counts @ self.weights / counts.sum() + self.bias))
@@ -94,7 +94,10 @@ def train(counts: np.ndarray, labels: np.ndarray, passes: int = 12, rate: float
 
 
 def fit_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
-    """Train on the ``sample`` rows of ``labelled`` (``doc_id``, ``text``, ``lang``) with the smallest id hashes."""
+    """Train on about ``sample`` rows of ``labelled`` (``doc_id``, ``text``, ``lang``), as many of each language as it has.
+
+    The ids' hashes choose the rows while the table is read, so only their counts move.
+    """
     def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             for text, lang in zip(part["text"], part["lang"], strict=True):
@@ -102,7 +105,11 @@ def fit_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
                 used = np.flatnonzero(counts)
                 yield pd.DataFrame({"lang": [lang], "used": [used.astype(np.int32)], "n": [counts[used].astype(np.int32)]})
 
-    chosen = labelled.dropna(subset=["text", "lang"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    labelled = labelled.dropna(subset=["text", "lang"])
+    sizes = labelled.groupBy("lang").count().collect()  # one row per language
+    shares = {r.lang: sample / len(sizes) / r["count"] for r in sizes}
+    share = F.create_map(*(F.lit(x) for entry in shares.items() for x in entry))[F.col("lang")] if shares else F.lit(0.0)
+    chosen = labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < share * (1 << 40))
     rows = chosen.select("text", "lang").mapInPandas(count, "lang string, used array<int>, n array<int>").toPandas()
     counts = np.zeros((len(rows), BUCKETS), np.float32)
     for i, (used, n) in enumerate(zip(rows["used"], rows["n"], strict=True)):
