@@ -45,3 +45,18 @@ def test_equal_days_have_no_weekday_effect(spark):
     rows = demand.daily_demand_trend(trips, spark.createDataFrame([], "LocationID long, Borough string, Zone string")).orderBy("pickup_date").collect()
     assert len(rows) == 151 and {(r.borough, r.total_trips, r.weekday_factor) for r in rows} == {("Unknown", 2, 1.0)}
     assert [r.trend for r in rows] == [None] * 3 + [2.0] * 145 + [None] * 3
+
+
+def test_rides_within_the_limit_share_a_taxi(spark):
+    def route(zone, *times, party=1):  # made-up rides
+        return [(zone, 9, dt.datetime.fromisoformat(f"2023-01-0{t}"), party) for t in times]
+
+    rows = (route(1, "5 08:00", "5 08:09", "5 08:18", "5 08:27") + route(2, "5 08:00", "5 08:09", "5 08:18") + route(3, "5 08:00", "5 08:11")
+            + route(4, "5 23:55", "6 00:05", "6 00:15:00.000001") + route(5, "5 08:00", "5 08:00", party=2) + route(6, "5 08:00", "5 08:01", party=3)
+            + route(7, "5 08:00", "5 08:10:00.000001"))
+    trips = spark.createDataFrame(rows, "PULocationID long, DOLocationID long, tpep_pickup_datetime timestamp_ntz, passenger_count int")
+    got = {r.PULocationID: (r.rides, r.taxis_spared) for r in demand.ride_sharing_potential(trips).collect()}
+    assert got == {1: (4, 2), 2: (3, 1), 3: (2, 0), 4: (3, 1), 5: (1, 0), 7: (2, 0)}
+    longer = {r.PULocationID: r.taxis_spared for r in demand.ride_sharing_potential(trips, dt.timedelta(minutes=11)).collect()}
+    assert longer == {1: 2, 2: 1, 3: 1, 4: 1, 5: 0, 7: 1}
+    assert {r.taxis_spared for r in demand.ride_sharing_potential(trips, dt.timedelta(0)).collect()} == {0}

@@ -52,6 +52,7 @@ CASES = {
     "analysis_completeness": (trip_plans.analysis_completeness, fare_stats.ANALYSIS_COMPLETENESS_SQL),
     "quality_report_trend": (quality_plans.quality_report_trend, quality.QUALITY_REPORT_TREND_SQL),
     "fleet_staging_plan": (trip_plans.fleet_staging_plan, demand.FLEET_STAGING_PLAN_SQL),
+    "ride_sharing_potential": (trip_plans.ride_sharing_potential, demand.RIDE_SHARING_POTENTIAL_SQL),
     "borough_demand_patterns": (trip_plans.borough_demand_patterns, demand.BOROUGH_DEMAND_PATTERNS_SQL),
     "daily_demand_trend": (trip_plans.daily_demand_trend, demand.DAILY_DEMAND_TREND_SQL),
     "dashboard_totals": (trip_plans.dashboard_totals, demand.DASHBOARD_TOTALS_SQL),

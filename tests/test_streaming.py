@@ -3,6 +3,8 @@
 import datetime as dt
 import time
 
+from pyspark.sql import functions as F
+
 from triplake.operators import cleaning, marts
 from triplake.streaming import jobs
 
@@ -84,3 +86,20 @@ def test_bronze_stream_stopped_mid_way_loses_and_repeats_nothing(spark, scratch)
     second.awaitTermination()
     counts = {r.ingestion_month: r.record_count for r in jobs.bronze_file_counts(spark, bronze).collect()}
     assert counts == {1: 11, 2: 12, 3: 13, 4: 14}
+
+
+def test_newest_delivery_of_a_file_replaces_the_others(spark, scratch):
+    def deliver(month, n, delivery):
+        rows = _batch(spark, month, n).withColumn("delivery", F.lit(delivery))
+        rows.unionByName(rows.limit(1)).write.mode("append").parquet(f"{scratch}/landing")  # one trip twice, both count
+        stream = jobs.trip_stream(spark, f"{scratch}/landing", jobs.DELIVERED_SCHEMA, max_files_per_trigger=1)
+        jobs.start_delivery_stream(stream, "delivered", f"{scratch}/table", f"{scratch}/cp").awaitTermination()
+
+    for delivery in [(4, 20, 1), (5, 30, 2), (4, 40, 3), (5, 10, 1), (4, 9, 2), (6, 1, 1)]:
+        deliver(*delivery)
+    got = {r.source_file[-10:-8]: r for r in jobs.newest_deliveries(spark, "delivered").collect()}
+    assert {m: (r.delivery, r.record_count) for m, r in got.items()} == {"04": (3, 41), "05": (2, 31), "06": (1, 2)}
+    assert spark.table("delivered." + jobs.DELIVERED_TABLE).count() == 41 + 31 + 2
+    kept = cleaning.clean_trips(_batch(spark, 4, 40)).collect()
+    assert (got["04"].kept_trips, got["04"].total_revenue) == (len(kept), sum(r.total_amount for r in kept))
+    assert (got["06"].kept_trips, got["06"].total_revenue) == (0, None)

@@ -62,6 +62,12 @@ def whole_epoch_seconds(ts: Column | str) -> Column:
     return since_epoch.cast("interval second").cast("long")
 
 
+def whole_epoch_microseconds(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a zone-less timestamp, on the wall clock."""
+    since_epoch = _col(ts).cast("timestamp_ntz") - F.lit(_NTZ_EPOCH).cast("timestamp_ntz")
+    return (since_epoch.cast("interval second").cast("decimal(18,6)") * 1_000_000).cast("long")
+
+
 def trip_duration_minutes(pickup: Column | str, dropoff: Column | str) -> Column:
     """Minutes between two meter times, each first cut to whole seconds."""
     return (whole_epoch_seconds(dropoff) - whole_epoch_seconds(pickup)) / F.lit(60.0)

@@ -1,4 +1,4 @@
-"""Demand over time and place: fleet staging per zone and day, weekly patterns and daily trend per borough.
+"""Demand over time and place: fleet staging per zone and day, shared rides per route, weekly patterns and daily trend per borough.
 
 Trips are first reduced to small cells (zone and instant, zone and weekday hour,
 zone and date), combined inside each task before they are shuffled, so a
@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from triplake.functions.expressions import day_type_label, safe_ratio, weekend_flag
+from triplake.functions.expressions import day_type_label, safe_ratio, weekend_flag, whole_epoch_microseconds
 from triplake.operators.cleaning import CLEAN_TRIPS_SQL
 from triplake.operators.marts import AMOUNT_UNITS, DURATION_UNITS, exact_revenue, whole_sum
 
@@ -47,6 +47,27 @@ def fleet_staging_plan(clean: DataFrame) -> DataFrame:
     return days.withColumn("taxis_left", F.col("taxis_needed") + F.col("arrivals") - F.col("departures"))
 
 
+def ride_sharing_potential(clean: DataFrame, limit: _dt.timedelta = _dt.timedelta(minutes=10)) -> DataFrame:
+    """Taxis that each route could spare if two small parties leaving within ``limit`` of each other shared one.
+
+    Rides have one or two passengers; a ride sent twice counts once. Pickups of a
+    route that follow each other within the limit form a chain, and a chain of n
+    rides gives n // 2 pairs, which is the most possible. Rides in one block
+    as long as the limit always belong together, so only the blocks' counts and
+    outer pickups are put in order, never a busy route's rides.
+    """
+    route, width = ["PULocationID", "DOLocationID"], limit // _dt.timedelta(microseconds=1)
+    if width < 0:
+        raise ValueError("the limit must not be negative")
+    rides = clean.filter(F.col("passenger_count").isin(1, 2)).distinct().select(*route, whole_epoch_microseconds("tpep_pickup_datetime").alias("at"))
+    blocks = rides.groupBy(*route, (F.col("at") - F.pmod("at", F.lit(max(width, 1)))).alias("block")).agg(
+        F.count("*").alias("rides"), F.min("at").alias("first"), F.max("at").alias("last"))
+    in_order = Window.partitionBy(*route).orderBy("block")
+    starts = F.coalesce((F.col("first") - F.lag("last").over(in_order) > width).cast("int"), F.lit(1))
+    chains = blocks.withColumn("starts", starts).withColumn("chain", F.sum("starts").over(in_order)).groupBy(*route, "chain").agg(F.sum("rides").alias("rides"))
+    return chains.groupBy(*route).agg(F.sum("rides").alias("rides"), F.sum(F.floor(F.col("rides") / 2)).alias("taxis_spared"))
+
+
 def _in_period(clean: DataFrame, period: tuple[_dt.date, _dt.date]) -> DataFrame:
     start, end = (F.lit(_dt.datetime.combine(d, _dt.time())).cast("timestamp_ntz") for d in period)
     return clean.filter((F.col("tpep_pickup_datetime") >= start) & (F.col("tpep_pickup_datetime") < end))
@@ -140,6 +161,19 @@ days AS (
 SELECT *, taxis_needed + arrivals - departures AS taxis_left FROM days
 """
 
+RIDE_SHARING_POTENTIAL_SQL = f"""
+WITH rides AS (SELECT DISTINCT * FROM ({CLEAN_TRIPS_SQL}) WHERE passenger_count IN (1, 2)),
+instants AS (SELECT PULocationID, DOLocationID, tpep_pickup_datetime AS moment, count(*) AS n FROM rides GROUP BY ALL),
+gaps AS (
+  SELECT *, coalesce(moment - lag(moment) OVER (PARTITION BY PULocationID, DOLocationID ORDER BY moment) <= INTERVAL 10 MINUTE, false) AS follows FROM instants
+),
+chains AS (
+  SELECT *, count(*) FILTER (WHERE NOT follows) OVER (PARTITION BY PULocationID, DOLocationID ORDER BY moment) AS chain FROM gaps
+),
+sizes AS (SELECT PULocationID, DOLocationID, chain, sum(n) AS n FROM chains GROUP BY ALL)
+SELECT PULocationID, DOLocationID, CAST(sum(n) AS BIGINT) AS rides, CAST(sum(n // 2) AS BIGINT) AS taxis_spared FROM sizes GROUP BY ALL
+"""
+
 _BOROUGH_TRIPS_SQL = f"""
 SELECT coalesce(z.Borough, 'Unknown') AS borough, CAST(tpep_pickup_datetime AS DATE) AS pickup_date,
        CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour, total_amount, trip_duration_minutes

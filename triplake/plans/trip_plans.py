@@ -267,6 +267,10 @@ def fleet_staging_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.fleet_staging_plan(clean(spark, data_dir))
 
 
+def ride_sharing_potential(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.ride_sharing_potential(clean(spark, data_dir))
+
+
 def borough_demand_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.borough_demand_patterns(clean(spark, data_dir), read_dataset(spark, data_dir, "taxi_zones"))
 

@@ -75,8 +75,9 @@ def publish(spark: SparkSession, database: str, log: str, versions: list[Version
         show(spark, database, v)
 
 
-def _address(folder: str) -> str:
-    return "'" + folder.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def quoted(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def show(spark: SparkSession, database: str, version: Version) -> None:
@@ -92,16 +93,16 @@ def show(spark: SparkSession, database: str, version: Version) -> None:
             if folder is None:
                 spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({partition})")
             elif partition.replace(", ", "/") in present:
-                spark.sql(f"ALTER TABLE {name} PARTITION ({partition}) SET LOCATION {_address(folder)}")
+                spark.sql(f"ALTER TABLE {name} PARTITION ({partition}) SET LOCATION {quoted(folder)}")
             else:
-                spark.sql(f"ALTER TABLE {name} ADD PARTITION ({partition}) LOCATION {_address(folder)}")
+                spark.sql(f"ALTER TABLE {name} ADD PARTITION ({partition}) LOCATION {quoted(folder)}")
     elif known and not version.partition_by and column_list(spark.table(name)) == version.columns:
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_address(version.location)}")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(version.location)}")
     else:
         spark.sql(f"DROP TABLE IF EXISTS {name}")  # the rows stay in their folders
         split = f"PARTITIONED BY ({version.partition_by})" if version.partition_by else "OPTIONS (recursiveFileLookup 'true')"
-        spark.sql(f"CREATE TABLE {name} ({version.columns}) USING parquet {split} LOCATION {_address(version.location)}")
-        filled = " ".join(f"PARTITION ({p}) LOCATION {_address(folder)}" for p, folder in version.partitions.items() if folder)
+        spark.sql(f"CREATE TABLE {name} ({version.columns}) USING parquet {split} LOCATION {quoted(version.location)}")
+        filled = " ".join(f"PARTITION ({p}) LOCATION {quoted(folder)}" for p, folder in version.partitions.items() if folder)
         if filled:
             spark.sql(f"ALTER TABLE {name} ADD {filled}")
     spark.catalog.refreshTable(name)

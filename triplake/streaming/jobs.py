@@ -10,6 +10,8 @@ restarts where it left off without losing or repeating rows:
   and routes it to the clean table or to quarantine with its first failed
   rule. Each batch is a partition of both tables, so a batch replayed after a
   failure replaces its own rows.
+* ``start_delivery_stream`` stores files that a sender may deliver again; the
+  newest delivery of a file replaces the earlier ones, in whatever order they come.
 * ``start_mart_stream`` keeps the trip cube (trips by pickup year, month,
   hour, weekend flag and vendor) as streaming state without a watermark, so
   late rows of any age still count; the state holds one row per cube key,
@@ -21,6 +23,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from triplake.operators import cleaning, marts
 from triplake.sources.tables import ensure_database, qualified
 from triplake.sources.trip_files import stamp_lineage
-from triplake.sources.versions import column_list
+from triplake.sources.versions import column_list, quoted
 
 # Layout of raw trip rows as the monthly feed delivers them.
 RAW_TRIP_SCHEMA = T.StructType(
@@ -167,6 +170,58 @@ def outcome_counts(spark: SparkSession, database: str) -> DataFrame:
     return kept.unionByName(rejected).groupBy("source_file", "outcome").agg(F.count(F.lit(1)).alias("record_count"))
 
 
+DELIVERED_TABLE = "delivered_trips"
+DELIVERED_SCHEMA = T.StructType([*RAW_TRIP_SCHEMA.fields, T.StructField("delivery", T.IntegerType())])
+
+
+def _drop_outdated(spark: SparkSession, table: str) -> None:
+    """Take partitions of earlier deliveries out of the table; reads only the list of partitions."""
+    stored = [dict(part.split("=", 1) for part in r[0].split("/")) for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    newest: dict[str, int] = {}
+    for p in stored:
+        newest[p["source_file"]] = max(int(p["delivery"]), newest.get(p["source_file"], 0))
+    outdated = [p for p in stored if int(p["delivery"]) < newest[p["source_file"]]]
+    if outdated:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS " + ", ".join(
+            f"PARTITION (batch_id={p['batch_id']}, source_file={quoted(unquote(p['source_file']))}, delivery={p['delivery']})" for p in outdated))
+
+
+def start_delivery_stream(
+    stream: DataFrame, database: str, path: str, checkpoint_path: str, available_now: bool = True, interval: str = "1 minute"
+) -> StreamingQuery:
+    """Store arriving rows by ``source_file`` and number of its ``delivery`` (from 1), and keep only each file's newest delivery.
+
+    A delivery may arrive in several files and batches. One that arrives after a
+    newer one changes nothing. A batch replayed after a failure replaces its own rows. Both
+    deliveries are in the table for a moment while one replaces the other;
+    ``newest_deliveries`` is right at any time. Folders of replaced deliveries
+    stay below ``path``.
+    """
+    spark, table = stream.sparkSession, qualified(database, DELIVERED_TABLE)
+    keys = ["batch_id", "source_file", "delivery"]
+    ensure_database(spark, database)
+    columns = column_list(stream.withColumn("batch_id", F.lit(0).cast("long")), keys)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet PARTITIONED BY ({', '.join(keys)}) LOCATION {quoted(path)}")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        _replace_batch(batch, table, batch_id, keys[1:])
+        _drop_outdated(spark, table)
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(write_batch)
+    return _trigger(writer, available_now, interval).start()
+
+
+def newest_deliveries(spark: SparkSession, database: str, rules: cleaning.QualityRules = cleaning.DEFAULT_RULES) -> DataFrame:
+    """Per source file its newest delivery with all rows, those that cleaning keeps, and their revenue (NULL without any)."""
+    kept = F.col(cleaning.REJECTION_COLUMN).isNull()
+    checked = cleaning.split_by_rule(spark.table(qualified(database, DELIVERED_TABLE)), rules).withColumn("revenue", F.when(kept, F.col("total_amount")))
+    deliveries = checked.groupBy("source_file", "delivery").agg(
+        F.count("*").alias("record_count"), F.count_if(kept).alias("kept_trips"),
+        marts.exact_revenue(marts.whole_sum("revenue", marts.AMOUNT_UNITS)).alias("total_revenue"))
+    newest = F.max_by(F.struct("delivery", "record_count", "kept_trips", "total_revenue"), "delivery")
+    return deliveries.groupBy("source_file").agg(newest.alias("newest")).select("source_file", "newest.*")
+
+
 def start_mart_stream(
     stream: DataFrame,
     outputs: dict[str, tuple[Callable[[DataFrame], DataFrame], str]],
