@@ -45,11 +45,12 @@ def test_rare_words_by_join_equal_shipped_words(spark, make_documents, monkeypat
 
 def test_probabilities_of_all_symbols_add_up_to_one():
     rng = np.random.default_rng(2)
-    w = recurrent.initial_weights(rng.integers(1, 90, recurrent.SYMBOLS))
-    w = recurrent.train(w, [rng.integers(0, recurrent.SYMBOLS, 60).astype(np.int32) for _ in range(8)])
-    start = rng.integers(0, recurrent.SYMBOLS, 40).astype(np.int32)
+    symbols = recurrent.frequent_words(0) + recurrent.ENDINGS
+    w = recurrent.initial_weights(rng.integers(1, 90, symbols))
+    w = recurrent.train(w, [rng.integers(0, symbols, 60).astype(np.int32) for _ in range(8)])
+    start = rng.integers(0, symbols, 40).astype(np.int32)
     before = recurrent.log_likelihoods(w, [start])[0]
-    after = recurrent.log_likelihoods(w, [np.append(start, s).astype(np.int32) for s in range(recurrent.SYMBOLS)])
+    after = recurrent.log_likelihoods(w, [np.append(start, s).astype(np.int32) for s in range(symbols)])
     assert np.exp(after - before).sum() == pytest.approx(1, abs=1e-3)
 
 

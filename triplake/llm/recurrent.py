@@ -10,28 +10,32 @@ from __future__ import annotations
 import numpy as np
 
 WIDTH = 16  # components of the recurrent state
-CLASS = 32  # frequent words in a class
-FREQUENT, ENDINGS = 512, 32
-CLASSES = FREQUENT // CLASS + ENDINGS
-SYMBOLS = FREQUENT + ENDINGS
+CLASS = 64  # frequent words in a class
+ENDINGS = 32  # classes of the other words, whose symbols follow those of the frequent ones
 WINDOW = 24  # steps that errors travel back, and that are scored at a time
+PIECE = 20 * WINDOW  # a text trains in pieces of this length, each from an empty state
 
 
-def symbol_class(symbols: np.ndarray) -> np.ndarray:
-    return np.where(symbols < FREQUENT, symbols // CLASS, symbols - FREQUENT + FREQUENT // CLASS)
+def frequent_words(different: int) -> int:
+    """Words with symbols of their own: one in 256 different words, from 512 to 8192."""
+    return CLASS * min(max(different // (256 * CLASS), 8), 128)
+
+
+def symbol_class(symbols: np.ndarray, frequent: int) -> np.ndarray:
+    return np.where(symbols < frequent, symbols // CLASS, symbols - frequent + frequent // CLASS)
 
 
 def initial_weights(counts: np.ndarray, seed: int = 3) -> dict[str, np.ndarray]:
     """Weights that predict every symbol by its count, whatever came before."""
     rng = np.random.default_rng(seed)
-    part = counts + 1e-3
-    by_class = np.bincount(symbol_class(np.arange(SYMBOLS)), part, CLASSES)
+    part, frequent = counts + 1e-3, len(counts) - ENDINGS
+    by_class = np.bincount(symbol_class(np.arange(len(counts)), frequent), part)
     return {k: v.astype(np.float32) for k, v in {
-        "input": rng.normal(0, 0.5, (SYMBOLS, 3 * WIDTH)),
+        "input": rng.normal(0, 0.5, (len(counts), 3 * WIDTH)),
         "state": rng.normal(0, 0.5 / WIDTH**0.5, (WIDTH, 3 * WIDTH)),
-        "classes": np.zeros((WIDTH, CLASSES)), "class_bias": np.log(by_class / by_class.sum()),
-        "words": np.zeros((FREQUENT // CLASS, WIDTH, CLASS)),
-        "word_bias": np.log(part[:FREQUENT]).reshape(-1, CLASS),
+        "classes": np.zeros((WIDTH, len(by_class))), "class_bias": np.log(by_class / by_class.sum()),
+        "words": np.zeros((frequent // CLASS, WIDTH, CLASS)),
+        "word_bias": np.log(part[:frequent]).reshape(-1, CLASS),
     }.items()}
 
 
@@ -63,14 +67,15 @@ def _recur(w: dict, state: np.ndarray, symbols: np.ndarray, keep: list | None) -
         reset, hold = gates[:, :WIDTH], gates[:, WIDTH:]
         new = np.tanh(x[:, 2 * WIDTH:] + reset * u[:, 2 * WIDTH:])
         if keep is not None:
-            keep.append((state, u[:, 2 * WIDTH:], reset, hold, new))
+            keep.append((u[:, 2 * WIDTH:], reset, hold, new))
         state = new + hold * (state - new)
     return before, state
 
 
 def _predict(w: dict, states: np.ndarray, symbols: np.ndarray, grads: dict | None, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
     """Natural log probability of each symbol after its state; with ``grads``, also the error of the states."""
-    kinds, rows = symbol_class(symbols), np.arange(len(symbols))
+    classes = len(w["words"])
+    kinds, rows = symbol_class(symbols, classes * CLASS), np.arange(len(symbols))
     logs = _log_softmax(states @ w["classes"] + w["class_bias"])
     total = logs[rows, kinds]
     back = None
@@ -82,8 +87,8 @@ def _predict(w: dict, states: np.ndarray, symbols: np.ndarray, grads: dict | Non
         grads["class_bias"] += error.sum(axis=0)
         back = error @ w["classes"].T
     order = np.argsort(kinds, kind="stable")
-    cuts = np.searchsorted(kinds[order], np.arange(FREQUENT // CLASS + 1))
-    for k in range(FREQUENT // CLASS):
+    cuts = np.searchsorted(kinds[order], np.arange(classes + 1))
+    for k in range(classes):
         own = order[cuts[k]:cuts[k + 1]]
         if len(own):
             logs, word = _log_softmax(states[own] @ w["words"][k] + w["word_bias"][k]), symbols[own] % CLASS
@@ -98,18 +103,23 @@ def _predict(w: dict, states: np.ndarray, symbols: np.ndarray, grads: dict | Non
     return total, back
 
 
-def _travel_back(w: dict, symbols: np.ndarray, kept: list, errors: np.ndarray, grads: dict) -> None:
-    """Add the recurrent part's gradients; ``errors`` belong to the state before each step."""
+def _travel_back(w: dict, symbols: np.ndarray, before: np.ndarray, kept: list, errors: np.ndarray, grads: dict) -> None:
+    """Add the recurrent part's gradients; ``errors`` belong to the states ``before`` each step."""
     after = np.zeros_like(errors[0])
+    d_input, d_state = (np.empty((*symbols.shape, 3 * WIDTH), np.float32) for _ in range(2))
     for t in range(len(symbols) - 1, -1, -1):
-        state, u, reset, hold, new = kept[t]
-        d_new = after * (1 - hold) * (1 - new**2)
-        d_reset = d_new * u * reset * (1 - reset)
-        d_hold = after * (state - new) * hold * (1 - hold)
-        np.add.at(grads["input"], symbols[t], np.hstack([d_reset, d_hold, d_new]))
-        d_u = np.hstack([d_reset, d_hold, d_new * reset])
-        grads["state"] += state.T @ d_u
-        after = after * hold + d_u @ w["state"].T + errors[t]
+        u, reset, hold, new = kept[t]
+        d_new = after * (1 - hold) * (1 - new * new)
+        d_input[t, :, :WIDTH] = d_new * u * reset * (1 - reset)
+        d_input[t, :, WIDTH:2 * WIDTH] = after * (before[t] - new) * hold * (1 - hold)
+        d_input[t, :, 2 * WIDTH:] = d_new
+        d_state[t, :, :2 * WIDTH] = d_input[t, :, :2 * WIDTH]
+        d_state[t, :, 2 * WIDTH:] = d_new * reset
+        after = after * hold + d_state[t] @ w["state"].T + errors[t]
+    grads["state"] += before.reshape(-1, WIDTH).T @ d_state.reshape(-1, 3 * WIDTH)
+    order = np.argsort(symbols.ravel(), kind="stable")
+    met, first = np.unique(symbols.ravel()[order], return_index=True)
+    grads["input"][met] += np.add.reduceat(d_input.reshape(-1, 3 * WIDTH)[order], first)
 
 
 def _windows(texts: list[np.ndarray]):
@@ -139,19 +149,23 @@ def log_likelihoods(w: dict, texts: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def train(w: dict, texts: list[np.ndarray], rate: float = 0.05, together: int = 64) -> dict:
-    """One pass of truncated backpropagation with per-weight step sizes; returns new weights."""
+def train(w: dict, texts: list[np.ndarray], rate: float = 0.2, together: int = 128, seed: int = 5) -> dict:
+    """One pass of truncated backpropagation over all of ``texts`` with per-weight step sizes; returns new weights.
+
+    Pieces of similar length learn side by side, in an order of their own.
+    """
     w = {k: v.copy() for k, v in w.items()}
     seen = {k: np.full_like(v, 1e-4) for k, v in w.items()}
-    for at in range(0, len(texts), together):
-        batch = texts[at:at + together]
+    pieces = sorted((t[at:at + PIECE] for t in texts for at in range(0, len(t), PIECE)), key=len)
+    for at in np.random.default_rng(seed).permutation(range(0, len(pieces), together)):
+        batch = pieces[at:at + together]
         state = np.zeros((len(batch), WIDTH), np.float32)
         for active, symbols, real in _windows(batch):
             grads, kept = {k: np.zeros_like(v) for k, v in w.items()}, []
             before, state = _recur(w, state[:len(active)], symbols, kept)
             weight = (real.ravel() / real.sum()).astype(np.float32)
             _, errors = _predict(w, before.reshape(-1, WIDTH), symbols.ravel(), grads, weight)
-            _travel_back(w, symbols, kept, errors.reshape(before.shape), grads)
+            _travel_back(w, symbols, before, kept, errors.reshape(before.shape), grads)
             for k, g in grads.items():
                 seen[k] += g * g
                 w[k] -= rate * g / np.sqrt(seen[k])

@@ -2,8 +2,8 @@
 
 Words are counted over all training documents. The counts give the unigram
 score, the model's vocabulary and the share of each rare word in its class.
-The recurrent weights are trained on all these documents, where the texts lie, and
-averaged between passes.
+The recurrent weights are trained on all these documents, where the texts lie,
+each document once. The tasks' weights are averaged after every third of them.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,9 @@ from triplake.session import materialize
 
 END = b" "  # closes every text; no word contains a blank
 SHIPPED = 200_000  # most frequent words sent to every task; rarer ones are looked up by a join
-PASSES = 3
+TASK_TOKENS = 1_000_000  # a task trains on at least as many, so that its weights are worth averaging
+HELD_TOKENS = 2_000_000  # tokens that a task holds in memory
+ROUNDS = 3  # averages of the weights while training, each after an equal share of the texts
 
 
 def ending(word: bytes) -> int:
@@ -45,17 +49,19 @@ class Vocabulary:
 
     def __init__(self, words: list[bytes], counts: list[int], endings: dict[int, tuple[int, int]]):
         self.index = {w: i for i, w in enumerate(words)}
+        self.tokens = sum(n for n, _ in endings.values())
+        self.frequent = net.frequent_words(sum(kinds for _, kinds in endings.values()))
         n = np.array(counts, np.float64)
         self.counts = np.append(n, 0)
         self.log_counts = np.append(np.log10(n + 1), 0)
         groups = np.array([ending(w) for w in words], int)
-        self.symbols = np.append(np.where(np.arange(len(words)) < net.FREQUENT, np.arange(len(words)), net.FREQUENT + groups), 0).astype(np.int32)
+        self.symbols = np.append(np.where(np.arange(len(words)) < self.frequent, np.arange(len(words)), self.frequent + groups), 0).astype(np.int32)
         tokens, kinds = (np.array([endings.get(g, (0, 0))[i] for g in range(net.ENDINGS)], float) for i in (0, 1))
-        first = slice(0, net.FREQUENT)
+        first = slice(0, self.frequent)
         tokens -= np.bincount(groups[first], n[first], net.ENDINGS)
         kinds -= np.bincount(groups[first], minlength=net.ENDINGS)
-        self.symbol_counts = np.concatenate([np.pad(n[first], (0, net.FREQUENT - len(n[first]))), tokens])
-        self.log_sizes = np.concatenate([np.zeros(net.FREQUENT), np.log10(tokens + kinds + 1)])
+        self.symbol_counts = np.concatenate([np.pad(n[first], (0, self.frequent - len(n[first]))), tokens])
+        self.log_sizes = np.concatenate([np.zeros(self.frequent), np.log10(tokens + kinds + 1)])
 
     def read(self, text: str | None) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
         """Places in the vocabulary (-1: not shipped), symbols, and the words that were not shipped."""
@@ -64,7 +70,7 @@ class Vocabulary:
         symbols = self.symbols[places]
         other = np.flatnonzero(places < 0)
         rare = [words[i] for i in other]
-        symbols[other] = [net.FREQUENT + ending(w) for w in rare]
+        symbols[other] = [self.frequent + ending(w) for w in rare]
         return places, symbols, rare
 
 
@@ -76,7 +82,7 @@ def count_words(docs: DataFrame) -> DataFrame:
 def read_vocabulary(counts: DataFrame, most: int = SHIPPED) -> tuple[Vocabulary, int, int]:
     """The at most ``most`` words above one count, with the numbers of all tokens and of all different ones."""
     endings = {r.ending: (r.n, r.words) for r in counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()}
-    levels = sorted((tuple(r) for r in counts.groupBy("n").count().collect()), reverse=True)
+    levels = counts.groupBy("n").count().orderBy(F.desc("n")).limit(most + 1).collect()  # no more levels than words can be shipped
     level, shipped = math.inf, 0
     for n, words in levels:
         if shipped + words > most:
@@ -89,28 +95,33 @@ def read_vocabulary(counts: DataFrame, most: int = SHIPPED) -> tuple[Vocabulary,
     return Vocabulary(list(rows["word"]), list(rows["n"]), endings), total, different
 
 
-def fit(docs: DataFrame, vocabulary: Vocabulary, passes: int = PASSES) -> dict[str, np.ndarray]:
-    """Recurrent weights from all ``docs``: each task trains on its own texts, then the weights are averaged.
+def fit(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> dict[str, np.ndarray]:
+    """Recurrent weights from all ``docs``: each task trains on its own texts, then the weights are averaged by tokens.
 
-    Averages are weighted by tokens and taken by Spark, one row per weight.
+    Every round takes an equal share of the texts, by their hash, and starts from the last average.
     """
     spark = docs.sparkSession
     weights = net.initial_weights(vocabulary.symbol_counts)
-    texts = materialize(docs.select("text"), "training-texts")
     words = spark.sparkContext.broadcast(vocabulary)
-    for _ in range(passes):
-        current = weights
-
-        def learn(parts: Iterator[pd.DataFrame], start=current) -> Iterator[pd.DataFrame]:
-            texts = [words.value.read(t)[1] for part in parts for t in part["text"]]
-            if texts:
-                yield pd.DataFrame({"tokens": [float(sum(map(len, texts)))], "weights": [net.flatten(net.train(start, texts))]})
-
-        learnt = texts.mapInPandas(learn, "tokens double, weights array<float>")
-        mean = learnt.select("tokens", F.posexplode("weights").alias("at", "w")).groupBy("at").agg(
-            (F.sum(F.col("w") * F.col("tokens")) / F.sum("tokens")).alias("w")).toPandas().sort_values("at")
-        if len(mean):
-            weights = net.unflatten(mean["w"].to_numpy(), current)
+    for turn in range(rounds):
+        start = spark.sparkContext.broadcast(weights)
+
+        def learn(parts: Iterator[pd.DataFrame], start=start) -> Iterator[pd.DataFrame]:
+            learnt, texts, held, tokens = start.value, [], 0, 0
+            for text in (t for part in parts for t in part["text"]):
+                texts.append(words.value.read(text)[1])
+                held, tokens = held + len(texts[-1]), tokens + len(texts[-1])
+                if held >= HELD_TOKENS:
+                    learnt, texts, held = net.train(learnt, texts), [], 0
+            if tokens:
+                yield pd.DataFrame({"tokens": [float(tokens)], "weights": [net.flatten(net.train(learnt, texts))]})
+
+        share = docs.select("text").coalesce(vocabulary.tokens // TASK_TOKENS + 1).filter(F.pmod(F.xxhash64("text"), F.lit(rounds)) == turn)
+        learnt = share.mapInPandas(learn, "tokens double, weights array<float>").select("tokens", array_to_vector("weights").alias("weights"))
+        mean = [Summarizer.mean(F.col("weights"), F.col("tokens")).alias("weights"), F.sum("tokens").alias("tokens")]
+        last = learnt.groupBy(F.spark_partition_id() % 64).agg(*mean).agg(*mean).first()  # in two steps, so that no task adds up all
+        if last.tokens:
+            weights = net.unflatten(last.weights.toArray(), weights)
     return weights
 
 
@@ -135,7 +146,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                 places, symbols, rare = v.read(text)
                 texts.append(symbols)
                 rows.append((len(places), int((places >= 0).sum()), v.log_counts[places].sum(),
-                             v.log_counts[places[symbols >= net.FREQUENT]].sum() - v.log_sizes[symbols].sum(), rare))
+                             v.log_counts[places[symbols >= v.frequent]].sum() - v.log_sizes[symbols].sum(), rare))
             out = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base", "inside", "rare"])
             out.insert(0, "doc_id", part["doc_id"].to_numpy())
             out["inside"] += net.log_likelihoods(weights, texts) / math.log(10)
