@@ -204,11 +204,12 @@ def filled_by_file(trips: DataFrame, *columns: str) -> DataFrame:
 def repeated_rows_by_file(raw: DataFrame) -> DataFrame:
     """Per source file: raw rows, distinct rows and rows that exactly repeat another row.
 
-    Grouping on the whole row hashes every column, which spreads rows evenly
-    over tasks, and the map-side partial count combines a row repeated many
-    times inside each task before the shuffle.
+    Few rows repeat, so counting before the shuffle would only hold nearly all
+    rows of a file split in memory. Rows are first dealt out by a hash of all
+    columns, and each task compares the whole rows of its small share.
     """
-    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    dealt = raw.withColumn("row_hash", F.xxhash64(*raw.columns)).repartition("row_hash")
+    copies = dealt.groupBy("row_hash", *raw.columns).agg(F.count(F.lit(1)).alias("copies"))
     return copies.groupBy("source_file").agg(
         F.sum("copies").alias("total_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
