@@ -103,3 +103,17 @@ def test_newest_delivery_of_a_file_replaces_the_others(spark, scratch):
     kept = cleaning.clean_trips(_batch(spark, 4, 40)).collect()
     assert (got["04"].kept_trips, got["04"].total_revenue) == (len(kept), sum(r.total_amount for r in kept))
     assert (got["06"].kept_trips, got["06"].total_revenue) == (0, None)
+
+
+def _backlog(spark, scratch):
+    for month, n in [(1, 11), (2, 12), (3, 13)]:
+        _batch(spark, month, n).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+    return jobs.trip_stream(spark, f"{scratch}/landing", max_bytes_per_trigger=1)
+
+
+def test_clean_stream_works_off_a_backlog_in_bounded_batches(spark, scratch):
+    jobs.start_clean_stream(_backlog(spark, scratch), "streamed_backlog", f"{scratch}/tables", f"{scratch}/cp").awaitTermination()
+    stored = [spark.table(f"streamed_backlog.{t}").select("batch_id", "source_file") for t in (jobs.CLEAN_TABLE, jobs.REJECTED_TABLE)]
+    rows = stored[0].union(stored[1])
+    assert rows.count() == 11 + 12 + 13
+    assert rows.distinct().count() == rows.select("batch_id").distinct().count() == 3

@@ -62,13 +62,24 @@ RAW_TRIP_SCHEMA = T.StructType(
 )
 
 
+BATCH_BYTES = 512 << 20  # Parquet bytes of one micro-batch
+
+
 def trip_stream(
-    spark: SparkSession, landing_path: str, schema: T.StructType = RAW_TRIP_SCHEMA, max_files_per_trigger: int | None = None
+    spark: SparkSession, landing_path: str, schema: T.StructType = RAW_TRIP_SCHEMA, max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Raw trip rows read as a stream from the Parquet files arriving in a folder."""
+    """Raw trip rows read as a stream from the Parquet files arriving in a folder.
+
+    A backlog is worked off in batches of about ``max_bytes_per_trigger``, so
+    that what a batch sorts and caches does not grow with the backlog; give a
+    large cluster larger batches. ``max_files_per_trigger`` counts files instead.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(landing_path)
 
 
