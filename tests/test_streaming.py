@@ -117,3 +117,10 @@ def test_clean_stream_works_off_a_backlog_in_bounded_batches(spark, scratch):
     rows = stored[0].union(stored[1])
     assert rows.count() == 11 + 12 + 13
     assert rows.distinct().count() == rows.select("batch_id").distinct().count() == 3
+
+
+def test_bronze_stream_works_off_a_backlog_in_bounded_batches(spark, scratch):
+    query = jobs.start_bronze_stream(_backlog(spark, scratch), f"{scratch}/bronze", f"{scratch}/cp")
+    query.awaitTermination()
+    assert sorted(p["numInputRows"] for p in query.recentProgress if p["numInputRows"]) == [11, 12, 13]
+    assert {r.ingestion_month: r.record_count for r in jobs.bronze_file_counts(spark, f"{scratch}/bronze").collect()} == {1: 11, 2: 12, 3: 13}
