@@ -48,3 +48,15 @@ def test_unigram_models_are_rebuilt():
     texts = ["ab", "a b", "bab  a"]
     ids, exact = made.encode(texts)
     assert ids == SentencePieceProcessor(model_proto=raw).encode(texts) and all(exact)
+
+
+def test_words_in_use_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(p, "CACHED", 20)
+    model, learnt = p.PieceModel(p.read_model()), []
+    learn = model._learn
+    monkeypatch.setattr(model, "_learn", lambda new: (learnt.extend(new), learn(new)))
+    texts = [f"common rare{n}" if n % 2 else f"seldom{n} scarce{n} ▁odd" for n in range(100)]  # made up for the test
+    found = [model.encode([t]) for t in texts]
+    assert [ids for (ids,), _ in found] == model.reference.encode(texts)
+    assert [exact for _, (exact,) in found] == ["▁" not in t for t in texts]
+    assert learnt.count("common") == 1 and len(learnt) == len(set(learnt)) and len(model.known) + len(model.older) <= 30

@@ -2,8 +2,8 @@
 
 The model file is read directly: its pieces, scores and normaliser settings
 are rebuilt as a fast tokenizer with white-space markers and byte fallback.
-Each different stretch of text is encoded once per cache fill, by many
-threads, and compared with the SentencePiece library's own result.
+Stretches of text are encoded when they are first met, compared with the
+SentencePiece library's own result, and remembered while texts keep using them.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 MARK = "▁"  # stands for a blank inside pieces
 NORMAL, USER_DEFINED = 1, 4  # piece types that text can match
 UNIGRAM = 1  # model type; 2 is pair merging
-CACHED = 200_000  # different stretches kept by a worker
+CACHED = 400_000  # different stretches kept by a worker, about 200 bytes each
 
 
 def message_fields(raw: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -81,7 +82,10 @@ class PieceModel:
         self.reference = sentencepiece.SentencePieceProcessor(model_proto=raw)
         #: No piece continues past a blank, so stretches from blank to blank can be encoded alone.
         self.divisible = prefix and not squeeze and not table and not any(MARK in p.lstrip(MARK) for p, _, _ in self.pieces)
-        self.known: dict[str, tuple[list[int], bool]] = {}
+        #: Stretches used since the last change of shift, with their ids as 32-bit integers, and those used before.
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.inexact: set[str] = set()
 
     def _merges(self, ids: dict[str, int]) -> list[tuple[str, str]]:
         """Pairs of pieces that join into a piece, best score first."""
@@ -100,24 +104,37 @@ class PieceModel:
             made = [e.ids for e in self.part.encode_batch_fast([MARK + s for s in new], add_special_tokens=False)]
         else:
             made = [e.ids for e in self.whole.encode_batch_fast(new, add_special_tokens=False)]
-        expected = self.reference.encode(new, num_threads=2)
+        expected = self.reference.encode(new, num_threads=1)
         restored = self.whole.decode_batch(made, skip_special_tokens=False)
         for s, ids, want, back in zip(new, made, expected, restored, strict=True):
+            self.known[s] = array("i", ids).tobytes()
             # alone, an empty stretch has no marker for the reference to encode
-            self.known[s] = (ids, (ids == want or not s) and back == s)
+            if back != s or ids != want and s:
+                self.inexact.add(s)
 
-    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[bool]]:
-        """Piece ids of every text, and whether all of it equals the reference and decodes to itself."""
+    def packed(self, texts: list[str]) -> tuple[list[bytes], list[bool]]:
+        """Piece ids of every text as 32-bit integers, and whether all of it equals the reference and decodes to itself."""
         parts = [self._stretches(text) if text else [] for text in texts]
-        needed = dict.fromkeys(chain.from_iterable(parts))
-        new = [s for s in needed if s not in self.known]
-        if len(self.known) + len(new) > CACHED:
-            # the newer half stays, and what these texts need
-            self.known = {s: found for n, (s, found) in enumerate(self.known.items()) if 2 * n > CACHED or s in needed}
+        new = []
+        for s in dict.fromkeys(chain.from_iterable(parts)):
+            if s not in self.known:
+                if s in self.older:
+                    self.known[s] = self.older[s]
+                else:
+                    new.append(s)
         if new:
             self._learn(new)
-        found = [[self.known[s] for s in p] for p in parts]
-        return [list(chain.from_iterable(f[0] for f in fs)) for fs in found], [all(f[1] for f in fs) for fs in found]
+        ids = [b"".join(map(self.known.__getitem__, p)) for p in parts]
+        exact = [self.inexact.isdisjoint(p) for p in parts] if self.inexact else [True] * len(parts)
+        if 2 * len(self.known) > CACHED:
+            self.older, self.known = self.known, {}
+            self.inexact &= self.older.keys()
+        return ids, exact
+
+    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[bool]]:
+        """Like ``packed``, with a list of ids for every text."""
+        ids, exact = self.packed(texts)
+        return [array("i", i).tolist() for i in ids], exact
 
     def decode(self, ids: list[list[int]]) -> list[str]:
         return self.whole.decode_batch(ids, skip_special_tokens=False)
@@ -128,7 +145,7 @@ _loaded: dict[int, PieceModel] = {}
 
 def _model(raw: bytes) -> PieceModel:
     """This worker's tokenizer for a model, built once."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "true")
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already keep all cores busy
     key = hash(raw)
     if key not in _loaded:
         _loaded.clear()
@@ -154,10 +171,10 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
             for at in range(0, batch.num_rows, 200):
                 part = batch.slice(at, 200)
                 texts = part.column(1).to_pylist()
-                ids, exact = pieces.encode([t or "" for t in texts])
-                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                flat = np.fromiter(chain.from_iterable(ids), np.int32, ends[-1])
-                tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat), mask=pa.array([t is None for t in texts]))
+                ids, exact = pieces.packed([t or "" for t in texts])
+                flat = np.frombuffer(b"".join(ids), np.int32)
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int64) // flat.itemsize
+                tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat), mask=pa.array([t is None for t in texts]))
                 yield pa.RecordBatch.from_arrays([part.column(0), tokens, pa.array(exact)], ["doc_id", "token_ids", "exact"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, token_ids array<int>, exact boolean")
