@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from triplake.llm import line_dedup as d
@@ -72,3 +73,40 @@ def test_stage_drops_emptied_documents(spark, make_documents):
     assert left.columns == docs.columns
     assert {(r.doc_id, r.text, r.n_chars) for r in left.collect()} == {(0, SHARED, len(SHARED)), (2, "", 0), (3, "own", 3)}
     assert d.drop_repeated_lines(spark, docs.limit(0), "").count() == 0
+
+
+def test_edit_limit_equals_the_full_distance_table():
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            above, row = row, [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
+        return row[-1]
+
+    rng = random.Random(4)
+    for _ in range(3000):
+        a = "".join(rng.choices("ab ", k=rng.randrange(15)))
+        cut, end = sorted(rng.choices(range(len(a) + 1), k=2))
+        b = a[:cut] + "".join(rng.choices("ab ", k=rng.randrange(3))) + a[end if rng.random() < 0.3 else cut:]
+        most = rng.randrange(5)
+        assert d.within_edits(a, b, most) == (distance(a, b) <= most), (a, b, most)
+
+
+def test_near_rows_are_found_in_groups_of_any_size(monkeypatch):
+    bits = np.random.default_rng(1).integers(0, 1 << 63, (40, 2), np.uint64)
+    bits[7] = bits[3]
+    keys = np.repeat([1, 2, 3], [10, 28, 2])
+    assert np.flatnonzero(d.with_near_one(keys, bits)).tolist() == [3, 7]
+    monkeypatch.setattr(d, "MEMBERS", 12)  # the group of 28 is larger and stays whole
+    assert np.flatnonzero(d.with_near_one(keys, bits)).tolist() == [3, 7, *range(10, 38)]
+
+
+def test_only_possible_repeats_are_compared_by_text(make_documents, monkeypatch):
+    # made up for the test: lines without a near one must not be read again
+    rng = random.Random(3)
+    own = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=90)) for _ in range(60)]
+    read, texts = [], d._line_texts
+    monkeypatch.setattr(d, "_line_texts", lambda docs, lines: read.append(lines.count()) or texts(docs, lines))
+    left = d.remove_repeated_lines(make_documents([*own, LONG, MOVED])).filter("removed_lines > 0").collect()
+    assert [r.doc_id for r in left] == [61] and read == [2]

@@ -3,18 +3,22 @@
 Lines are normalised and summarised by SimHash. Their words are dealt out to blocks,
 each with a SimHash of its own, so that a changed word spoils at most two blocks
 and similar lines still share another one (the pigeonhole principle). Lines that
-meet in a block are compared by a SimHash of the whole line, then by edit
-distance, and each connected group keeps only its first line.
+meet in a block are compared by a SimHash of the whole line. Only for those near
+another one are texts read and compared by edit distance. Each connected group
+keeps only its first line.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from difflib import SequenceMatcher
+from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triplake.llm.groups import connected, in_cells, possible
@@ -23,10 +27,12 @@ from triplake.session import materialize, temporary_folders
 
 MIN_CHARS = 12  # after normalisation; shorter lines (headings, list marks) are structure and always stay
 CHANGED = 10  # percent of the longer line that edits may change
-BITS = 128
+NEAR = 40  # differing bits of 128; unrelated lines differ in half the bits, and hardly ever in less than five sixteenths
 BLOCKS = 8  # SimHash blocks of a line at most, each of about three to six words
 FEWEST, WORDS = 4, 3  # a line's words are dealt to 4, 8, 16 ... blocks, so that each gets at least this many
 MEMBERS = 2000  # lines of one block that are compared in one task
+SMALL = 16  # lines of one block up to which a pair that shares several blocks is compared in only one of them
+LETTERS = 32  # groups of characters that are counted to rule lines out before their edit distance is taken
 CONTENT = 5  # bytes from which a word counts in both summaries; common short words would make unrelated lines alike
 FEW = 4  # with fewer of these words, all words of the line count
 UNBROKEN = 40  # bytes from which a word of another alphabet is taken for text written without blanks
@@ -43,6 +49,10 @@ def characters(words: list[bytes]) -> int:
     return len(b" ".join(words).decode("utf-8", "replace"))
 
 
+def _identity(line: bytes) -> bytes:
+    return hashlib.blake2b(line, digest_size=16).digest()
+
+
 def _pieces(word: bytes) -> list[bytes]:
     """The word itself, or all runs of three characters of a text without blanks."""
     if len(word) < UNBROKEN or word.isascii():
@@ -53,7 +63,7 @@ def _pieces(word: bytes) -> list[bytes]:
 
 def counted_words(words: list[bytes]) -> list[bytes]:
     """The words that summarise a line: its longer ones if there are enough."""
-    if max(map(len, words)) >= UNBROKEN:
+    if len(max(words, key=len)) >= UNBROKEN:
         words = [p for w in words for p in _pieces(w)]
     longer = [w for w in words if len(w) >= CONTENT]
     return longer if len(longer) >= FEW else words
@@ -106,100 +116,209 @@ def simhash_blocks(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, n
     return np.concatenate(lines), np.concatenate(blocks)
 
 
-def _summarise(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _summarise(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in parts:
-        for at in range(0, len(part), 100):
-            rows = part.iloc[at:at + 100]
-            found = [(i, n, w) for i, t in zip(rows["doc_id"], rows["text"], strict=True) if t
-                     for n, w in enumerate(normal_lines(t)) if characters(w) >= MIN_CHARS]
-            if found:
-                ids, numbers, lines = zip(*found, strict=True)
+        for at in range(0, part.num_rows, 100):
+            rows, numbers, ids, lines = [], [], [], []
+            for row, text in enumerate(part["text"].slice(at, 100).to_pylist(), at):
+                for number, words in enumerate(normal_lines(text) if text else ()):
+                    line = b" ".join(words)
+                    if len(line) >= MIN_CHARS and (line.isascii() or characters(words) >= MIN_CHARS):
+                        rows.append(row)
+                        numbers.append(number)
+                        ids.append(_identity(line))
+                        lines.append(words)
+            if lines:
                 hashes, sizes = word_hashes(lines)
                 line, blocks = simhash_blocks(hashes, sizes)
-                blocks = np.split(blocks[np.argsort(line, kind="stable")].view(np.int64), np.cumsum(np.bincount(line, minlength=len(lines)))[:-1])
-                yield pd.DataFrame({
-                    "doc_id": ids, "line": numbers, "s1": simhashes(hashes, sizes).view(np.int64), "s2": simhashes(_mixed(hashes), sizes).view(np.int64),
-                    "blocks": blocks,
-                    "id": [hashlib.blake2b(b" ".join(w), digest_size=16).digest() for w in lines]})
+                ends = np.cumsum([0, *np.bincount(line, minlength=len(lines))])
+                blocks = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(blocks[np.argsort(line, kind="stable")].view(np.int64)))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(ids, pa.binary()), part["doc_id"].take(pa.array(rows)), pa.array(numbers, pa.int32()), pa.array(simhashes(hashes, sizes).view(np.int64)),
+                    pa.array(simhashes(_mixed(hashes), sizes).view(np.int64)), blocks], ["id", "doc_id", "line", "s1", "s2", "blocks"])
 
 
-def _read_lines(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _normalise(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for part in parts:
-        read: list[tuple[bytes, str]] = []
-        for text, wanted in zip(part["text"], part["wanted"], strict=True):
-            lines = text.split("\n")
-            read.extend((w["id"], b" ".join(normal_lines(lines[w["line"]])[0]).decode("utf-8", "replace")) for w in wanted)
-        yield pd.DataFrame(read, columns=["id", "words"])
+        lines = [b" ".join(normal_lines(x)[0]) for x in part["words"]]
+        part["words"] = [x.decode("utf-8", "replace") for x in lines]
+        yield part[[_identity(x) == i for x, i in zip(lines, part["id"], strict=True)]]  # another text can have the same document id
 
 
 def _line_texts(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """``id`` and normalised ``words`` of the given distinct lines, read from the document that has each first."""
-    wanted = lines.groupBy("first.doc_id").agg(F.collect_list(F.struct("id", "first.line")).alias("wanted"))
-    wanted = materialize(wanted, "wanted-lines")
-    texts = possible(docs.select("doc_id", "text"), "doc_id", wanted.select("doc_id")).join(wanted, "doc_id").select("text", "wanted")
-    return texts.mapInPandas(_read_lines, "id binary, words string").dropDuplicates(["id"])
+    wanted = lines.select("id", F.xxhash64("first.doc_id", "first.line").alias("place"))
+    every = docs.filter("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words"))
+    texts = possible(every.select(F.xxhash64("doc_id", "line").alias("place"), "words"), "place", wanted.select("place")).join(wanted, "place")
+    return texts.select("id", "words").mapInPandas(_normalise, "id binary, words string").dropDuplicates(["id"])
+
 
+def _whole_groups(parts: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """The rows of ``parts``, which are sorted by ``key``, in tables that never end inside a group of equal keys."""
+    held, last = [], None
+    for part in parts:
+        if part.num_rows:
+            keys = part[key].to_numpy()
+            cut = int(np.searchsorted(keys, keys[-1]))
+            if held and (cut or last != keys[-1]):
+                yield pa.Table.from_batches([*held, part.slice(0, cut)])
+                held = []
+            elif cut:
+                yield pa.Table.from_batches([part.slice(0, cut)])
+            held.append(part.slice(cut))
+            last = keys[-1]
+    if held:
+        yield pa.Table.from_batches(held)
 
-def _near(a: str, b: str) -> Column:
-    """Whether two lines are near by SimHash; unrelated ones differ in half the bits, and hardly ever in less than five sixteenths."""
-    return sum(F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in ("s1", "s2")) <= BITS * 5 // 16
 
+def _bits(table: pa.Table) -> np.ndarray:
+    """Both SimHashes of every row, side by side."""
+    return np.stack([table[s].to_numpy().view(np.uint64) for s in ("s1", "s2")], axis=1)
 
-def _similar(a: str, b: str) -> Column:
-    """Whether two lines are near and differ in at most 10% of the longer one's characters."""
-    sizes = f"char_length({a}.words), char_length({b}.words)"
-    most = f"cast(floor(greatest({sizes}) * {CHANGED} / 100) as int)"
-    return _near(a, b) & F.expr(f"abs(char_length({a}.words) - char_length({b}.words)) <= {most}") & F.expr(f"levenshtein({a}.words, {b}.words, {most}) >= 0")
 
+def differing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Bits in which the SimHashes of two lines differ, row by row."""
+    return np.bitwise_count(a[..., 0] ^ b[..., 0]) + np.bitwise_count(a[..., 1] ^ b[..., 1])
 
-def _in_cells(members: DataFrame) -> DataFrame:
-    return in_cells(members.withColumn("blocks", F.ceil(F.col("n") / MEMBERS)), "block")
 
+def with_near_one(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Which rows are near another one with the same key; ``keys`` are sorted.
 
-def _met(*more: Column) -> Column:
-    found = (F.col("x.cell") == F.col("y.cell")) & (F.col("x.id") != F.col("y.id"))
-    for condition in more:
-        found &= condition
-    return found
+    Rows further than ``MEMBERS`` apart are not compared but taken for near, so that very large groups stay cheap.
+    """
+    near, apart = np.zeros(len(keys), bool), 1
+    left = np.flatnonzero(keys[1:] == keys[:-1])
+    while len(left):
+        found = left if apart > MEMBERS else left[differing(bits[left], bits[left + apart]) <= NEAR]
+        near[found] = near[found + apart] = True
+        if apart > MEMBERS:
+            # the rows of a group behind its first ones
+            near[np.isin(keys, keys[left])] = True
+            break
+        apart += 1
+        left = left[left + apart < len(keys)]
+        left = left[keys[left + apart] == keys[left]]
+    return near
+
+
+def _near_summaries(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for table in _whole_groups(parts, "block"):
+        near = with_near_one(table["block"].to_numpy(), _bits(table))
+        if near.any():
+            yield from table.select(["s1", "s2"]).filter(pa.array(near)).combine_chunks().to_batches()
+
+
+def _by_words(a: list[str], b: list[str]) -> int:
+    """Edits that replace, insert and delete whole words: at least as many as the fewest, and quickly counted."""
+    if len(a) == len(b):
+        return sum(max(len(x), len(y)) for x, y in zip(a, b, strict=True) if x != y)
+    changed = (c for c in SequenceMatcher(None, a, b, False).get_opcodes() if c[0] != "equal")
+    return sum(max(sum(map(len, a[i:j])) + j - i, sum(map(len, b[k:n])) + n - k) for _, i, j, k, n in changed)
+
+
+def within_edits(a: str, b: str, most: int) -> bool:
+    """Whether at most ``most`` edits lead from one text to the other.
+
+    Works on a column of the distance table at a time, whose steps up and down are the bits of two numbers.
+    """
+    if abs(len(a) - len(b)) > most:
+        return False
+    same = len(commonprefix([a, b]))
+    a, b = a[:same - 1 if same else None:-1], b[:same - 1 if same else None:-1]
+    same = len(commonprefix([a, b]))
+    a, b = a[same:], b[same:]
+    if not a or not b or _by_words(a.split(" "), b.split(" ")) <= most:
+        return True
+    places: dict[str, int] = {}
+    for i, c in enumerate(a):
+        places[c] = places.get(c, 0) | 1 << i
+    every, last = (1 << len(a)) - 1, 1 << len(a) - 1
+    up, down, edits = every, 0, len(a)
+    for left, c in zip(range(len(b) - 1, -1, -1), b, strict=True):
+        same = places.get(c, 0)
+        level = (((same & up) + up) ^ up) | same
+        more, less = down | every & ~(level | up), up & level
+        if more & last:
+            edits += 1
+            if edits - left > most:
+                return False
+        elif less & last:
+            edits -= 1
+        more = more << 1 | 1
+        same |= down
+        up, down = (less << 1 | ~(same | more)) & every, more & same & every
+    return edits <= most
+
+
+class _Lines:
+    """Lines side by side, with what rules most pairs out before their edit distance is taken."""
+
+    def __init__(self, table: pa.Table):
+        self.bits, self.words = _bits(table), table["words"].to_pylist()
+        self.sizes = np.array([len(w) for w in self.words], np.int64)
+        letters = np.frombuffer("".join(self.words).encode("utf-32-le"), np.uint32) % LETTERS
+        letters = letters + np.repeat(np.arange(len(self.words)) * LETTERS, self.sizes)
+        self.letters = np.bincount(letters, minlength=len(self.words) * LETTERS).reshape(-1, LETTERS)
+
+    def possible(self, i: np.ndarray | int, j: np.ndarray) -> np.ndarray:
+        """Which pairs are near and have letters that so few edits can turn into each other; an edit adds and removes one at most."""
+        near = np.flatnonzero(differing(self.bits[i], self.bits[j]) <= NEAR)
+        i, j = i if np.isscalar(i) else i[near], j[near]
+        surplus = self.letters[j] - self.letters[i]
+        edits = np.maximum(surplus.clip(0).sum(axis=1), (-surplus).clip(0).sum(axis=1))
+        return near[edits <= np.maximum(self.sizes[i], self.sizes[j]) * CHANGED // 100]
+
+    def similar(self, i: int, j: int) -> bool:
+        return within_edits(self.words[i], self.words[j], int(max(self.sizes[i], self.sizes[j])) * CHANGED // 100)
+
+
+def _join_group(lines: _Lines, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """Links between similar lines of a large group, as few as join them; the line nearest to all others is compared first."""
+    order = start + np.argsort([differing(own, lines.bits[start:end]).sum(dtype=np.int64) for own in lines.bits[start:end]], kind="stable")
+    roots = np.arange(end)
+    for at, i in enumerate(order.tolist()):
+        other = order[at + 1:]
+        other = other[roots[other] != roots[i]]
+        for j in other[lines.possible(i, other)].tolist():
+            if roots[i] != roots[j] and lines.similar(i, j):
+                yield i, j
+                roots[roots == roots[j]] = roots[i]
+
+
+def _links(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for table in _whole_groups(parts, "cell"):
+        table = table.filter(pa.array(with_near_one(table["cell"].to_numpy(), _bits(table))))
+        if not table.num_rows:
+            continue
+        lines, cells, blocks, places = _Lines(table), table["cell"].to_numpy(), table["block"].to_pylist(), table["places"].to_pylist()
+        cuts = np.flatnonzero(np.concatenate([[True], cells[1:] != cells[:-1], [True]]))
+        sizes = np.diff(cuts)
+        small, links = np.repeat(sizes <= SMALL, sizes), []
+        for apart in range(1, min(SMALL, len(cells))):
+            i = np.flatnonzero(small[apart:] & (cells[apart:] == cells[:-apart]))
+            i = i[lines.possible(i, i + apart)]
+            links += [(x, x + apart) for x in i.tolist() if min(set(places[x]).intersection(places[x + apart])) == blocks[x] and lines.similar(x, x + apart)]
+        for start, size in zip(cuts[:-1][sizes > SMALL].tolist(), sizes[sizes > SMALL].tolist(), strict=True):
+            links += _join_group(lines, start, start + size)
+        yield pa.RecordBatch.from_arrays([table["id"].take(pa.array([x[end] for x in links], pa.int64())).combine_chunks() for end in (0, 1)], ["a", "b"])
 
 
 def similar_lines(distinct: DataFrame, docs: DataFrame) -> DataFrame:
-    """Groups of similar lines: ``id`` and the smallest id that links reach, ``root``; lines without links are left out.
+    """Lines in groups of similar ones: ``id``, ``first`` and the smallest id that links reach, ``root``.
 
-    Most lines that share a block only do so by chance. Those without a near one in any block are dropped before
-    texts are read. Then, twice, every line is compared with one other line of each block, which joins large groups in
-    few comparisons, and at last with all that share a block but no group yet. Only similar pairs leave a comparison.
+    Most lines that share a block only do so by chance. The blocks are therefore searched with the SimHashes alone,
+    and only lines near another one are read and compared. Lines without links are left out.
     """
-    placed = distinct.select("id", "s1", "s2", F.explode("blocks").alias("block"))
-    shared = materialize(placed.groupBy("block").agg(F.count("*").alias("n")).filter("n > 1"), "shared-blocks")
-    cells = _in_cells(possible(placed, "block", shared.select("block")).join(shared, "block"))
-    near = cells.alias("x").join(cells.alias("y"), _met(_near("x", "y")), "left_semi")
-    members = materialize(near.select("block", "id", "n").distinct(), "near-lines")
-    ids = members.select("id").distinct()
-    chosen = materialize(possible(distinct, "id", ids).join(ids, "id", "left_semi"), "chosen-lines")
+    placed = distinct.select(F.explode("blocks").alias("block"), "s1", "s2").repartition("block").sortWithinPartitions("block")
+    near = materialize(placed.mapInArrow(_near_summaries, "s1 long, s2 long").distinct(), "near-summaries")
+    chosen = materialize(possible(distinct, "s1", near.select("s1")).join(near, ["s1", "s2"], "left_semi"), "chosen-lines")
     texts = materialize(_line_texts(docs, chosen).join(chosen.select("id", "s1", "s2", F.col("blocks").alias("places")), "id"), "line-texts")
-    found = None
-    for turn in range(3):
-        root = F.col("id") if found is None else F.coalesce("root", "id")
-        rooted = (members if found is None else members.join(found, "id", "left")).withColumn("root", root)
-        if found is not None:
-            split = rooted.groupBy("block").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
-            rooted = materialize(rooted.join(split.select("block"), "block"), "open-blocks")
-        if turn < 2:
-            central = F.col("weight") if turn == 0 else F.xxhash64("root")
-            weighed = rooted.join(rooted.groupBy("id").agg(F.sum("n").alias("weight")), "id")
-            hubs = weighed.groupBy("block").agg(F.max(F.struct(central.alias("rank"), "id", "root")).alias("hub"))
-            pairs = rooted.join(hubs, "block").filter("root != hub.root").select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
-            links = pairs.join(texts.alias("x"), F.col("a") == F.col("x.id")).join(texts.alias("y"), (F.col("b") == F.col("y.id")) & _similar("x", "y")).select("a", "b")
-        else:
-            cells = materialize(_in_cells(rooted.join(texts, "id")), "cells")
-            # lines that share several blocks are compared in one of them
-            once = F.array_min(F.array_intersect("x.places", "y.places")) == F.col("x.block")
-            apart = (F.col("x.id") < F.col("y.id")) & (F.col("x.root") != F.col("y.root"))
-            links = cells.alias("x").join(cells.alias("y"), _met(apart, _near("x", "y"), once, _similar("x", "y"))).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-        links = materialize(links, "similar")
-        found = connected(links if found is None else links.union(found.select(F.col("id").alias("a"), F.col("root").alias("b"))))
-    return found
+    shared = texts.select(F.explode("places").alias("block")).groupBy("block").agg(F.ceil(F.count("*") / MEMBERS).alias("blocks"), F.count("*").alias("n"))
+    members = texts.withColumn("block", F.explode("places")).join(shared.filter("n > 1").drop("n"), "block")
+    cells = in_cells(members, "block").repartition("cell").sortWithinPartitions("cell")
+    found = connected(materialize(cells.mapInArrow(_links, "a binary, b binary"), "similar"))
+    found = found.union(found.select(F.col("root").alias("id"), "root").distinct())
+    return chosen.select("id", "first").join(found, "id")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -212,19 +331,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     stored; everything stored on the way is deleted.
     """
     place = F.struct("doc_id", "line")
+    equal = Window.partitionBy("id").orderBy("doc_id", "line")
     with temporary_folders(docs.sparkSession) as keep:
-        lines = materialize(docs.select("doc_id", "text").mapInPandas(
-            _summarise, "doc_id long, line int, s1 long, s2 long, blocks array<long>, id binary"), "lines")
-        distinct = materialize(lines.groupBy("id").agg(
-            F.min(place).alias("first"), F.count("*").alias("n"), *(F.first(c).alias(c) for c in ("s1", "s2", "blocks"))), "distinct-lines")
-        groups = similar_lines(distinct, docs)
-        groups = groups.union(groups.select(F.col("root").alias("id"), "root").distinct())
-        # only lines that occur again or belong to a group can be repeats
-        rooted = distinct.select("id", "first", "n").join(groups, "id", "left").filter("n > 1 or root is not null")
-        rooted = materialize(rooted.withColumn("root", F.coalesce("root", "id")), "line-groups")
-        repeats = rooted.select("id", "root").join(rooted.groupBy("root").agg(F.min("first").alias("kept")), "root").select("id", "kept")
-        found = possible(lines.select("id", "doc_id", "line"), "id", rooted.select("id")).join(repeats, "id")
-        return keep(materialize(found.filter(place != F.col("kept")).groupBy("doc_id").agg(F.collect_set("line").alias("lines")), "repeated-lines"))
+        lines = docs.select("doc_id", "text").mapInArrow(_summarise, "id binary, doc_id long, line int, s1 long, s2 long, blocks array<long>")
+        lines = lines.withColumns({"copy": F.row_number().over(equal), "first": F.first(place).over(equal)})
+        lines = materialize(lines.withColumn("blocks", F.when(F.col("copy") == 1, F.col("blocks"))), "lines")
+        groups = materialize(similar_lines(lines.filter("copy = 1").select("id", "first", "s1", "s2", "blocks"), docs), "line-groups")
+        changed = groups.join(groups.groupBy("root").agg(F.min("first").alias("kept")), "root").filter("first != kept").select("first.*")
+        found = lines.filter(place != F.col("first")).select("doc_id", "line").union(changed)
+        return keep(materialize(found.groupBy("doc_id").agg(F.collect_set("line").alias("lines")), "repeated-lines"))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
