@@ -5,6 +5,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from tests.llm.plain import components, shingles
+from triplake import session
 from triplake.llm import groups, line_dedup, near_duplicates as n, source_mix
 
 
@@ -59,6 +60,29 @@ def test_estimate_is_close_to_the_true_similarity():
     assert n.estimated_similarity(made[1:2], made[2:])[0] < 0.05
 
 
+def test_tasks_take_few_texts_at_a_time(spark, make_documents, monkeypatch):
+    sketch, most, before = n._sketch, session.TEXTS_IN_BATCH, spark.conf.get(session.BATCH_ROWS)
+
+    def watched(parts):
+        for part in parts:
+            assert len(part) <= most
+            yield from sketch([part])
+
+    monkeypatch.setattr(n, "_sketch", watched)
+    docs = make_documents([f"text {i}" for i in range(2 * most + 1)]).coalesce(1)
+    assert n.near_duplicates(docs).count() == 2 * most + 1
+    assert spark.conf.get(session.BATCH_ROWS) == before
+
+
+def test_rows_are_left_out_without_moving_the_others(spark):
+    rows = spark.range(3000).selectExpr("if(id % 10 = 0, null, id) id", "id own")
+    gone = spark.range(0, 3000, 7)
+    left = groups.without(rows, "id", gone)
+    assert left.columns == ["id", "own"]
+    assert sorted(r.own for r in left.collect()) == [i for i in range(3000) if i % 10 == 0 or i % 7]
+    assert groups.marked(rows, "id", gone).filter("_possible").count() < 500
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.range(200).selectExpr("id a", "id + 1 b")
     assert {r.root for r in groups.connected(links).collect()} == {0}

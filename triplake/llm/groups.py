@@ -20,19 +20,30 @@ SLOTS = 1 << 24  # bits of the map that a join is narrowed by: 512 rows of 4 KB
 Closeness = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def possible(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
-    """``rows`` less most of those whose ``column`` is not in ``wanted`` (its only column), without a shuffle of ``rows``.
+def marked(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """``rows`` with ``_possible``: false only if ``column`` is surely not in ``wanted`` (its only column); no shuffle of ``rows``.
 
-    The wanted values set bits of a map of fixed size, which is broadcast. A
-    join must follow, since different values can share a bit.
+    The wanted values set bits of a map of fixed size, which is broadcast. Different values can share a bit.
     """
     slot = lambda c: F.pmod(F.xxhash64(c), F.lit(SLOTS)) + 1
     bits = wanted.select(slot(F.col(wanted.columns[0])).alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("_page")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("_bits"))
     at = F.bitmap_bit_position(slot(F.col(column)))
     byte = F.conv(F.hex(F.substring(F.col("_bits"), (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    found = rows.join(F.broadcast(bits), F.bitmap_bucket_number(slot(F.col(column))) == F.col("_page"))
-    return found.filter(F.floor(byte / F.pow(F.lit(2), at % 8)) % 2 == 1).drop("_page", "_bits")
+    found = rows.join(F.broadcast(bits), F.bitmap_bucket_number(slot(F.col(column))) == F.col("_page"), "left")
+    is_set = F.col(column).isNotNull() & (F.floor(byte / F.pow(F.lit(2), at % 8)) % 2 == 1)
+    return found.withColumn("_possible", F.coalesce(is_set, F.lit(False))).drop("_page", "_bits")
+
+
+def possible(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """``rows`` less most of those whose ``column`` is not in ``wanted``; a join must follow to drop the others."""
+    return marked(rows, column, wanted).filter("_possible").drop("_possible")
+
+
+def without(rows: DataFrame, column: str, gone: DataFrame) -> DataFrame:
+    """``rows`` whose ``column`` is not in ``gone`` (stored, its only column); only rows that may be in it are shuffled."""
+    rows = marked(rows, column, gone)
+    return rows.filter("not _possible").union(rows.filter("_possible").join(gone, column, "left_anti").select(*rows.columns)).drop("_possible")
 
 
 def _toward_smallest(pairs: DataFrame) -> DataFrame:

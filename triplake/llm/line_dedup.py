@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from triplake.llm.groups import connected, in_cells, possible
 from triplake.llm.words import NOT_SPACE, document_key
-from triplake.session import materialize, temporary_folders
+from triplake.session import materialize, temporary_folders, text_batches
 
 MIN_CHARS = 12  # after normalisation; shorter lines (headings, list marks) are structure and always stay
 CHANGED = 10  # percent of the longer line that edits may change
@@ -321,6 +321,15 @@ def similar_lines(distinct: DataFrame, docs: DataFrame) -> DataFrame:
     return chosen.select("id", "first").join(found, "id")
 
 
+@text_batches
+def _stored_lines(docs: DataFrame) -> DataFrame:
+    """Every line that counts, with its summaries and the place of the ``first`` equal one; only that one has ``blocks``."""
+    equal = Window.partitionBy("id").orderBy("doc_id", "line")
+    lines = docs.select("doc_id", "text").mapInArrow(_summarise, "id binary, doc_id long, line int, s1 long, s2 long, blocks array<long>")
+    lines = lines.withColumns({"copy": F.row_number().over(equal), "first": F.first(F.struct("doc_id", "line")).over(equal)})
+    return materialize(lines.withColumn("blocks", F.when(F.col("copy") == 1, F.col("blocks"))), "lines")
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the numbers of its lines (``lines``, from 0) that repeat an earlier line of the corpus.
 
@@ -331,11 +340,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     stored; everything stored on the way is deleted.
     """
     place = F.struct("doc_id", "line")
-    equal = Window.partitionBy("id").orderBy("doc_id", "line")
     with temporary_folders(docs.sparkSession) as keep:
-        lines = docs.select("doc_id", "text").mapInArrow(_summarise, "id binary, doc_id long, line int, s1 long, s2 long, blocks array<long>")
-        lines = lines.withColumns({"copy": F.row_number().over(equal), "first": F.first(place).over(equal)})
-        lines = materialize(lines.withColumn("blocks", F.when(F.col("copy") == 1, F.col("blocks"))), "lines")
+        lines = _stored_lines(docs)
         groups = materialize(similar_lines(lines.filter("copy = 1").select("id", "first", "s1", "s2", "blocks"), docs), "line-groups")
         changed = groups.join(groups.groupBy("root").agg(F.min("first").alias("kept")), "root").filter("first != kept").select("first.*")
         found = lines.filter(place != F.col("first")).select("doc_id", "line").union(changed)

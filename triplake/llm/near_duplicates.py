@@ -17,15 +17,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.llm.groups import in_cells, possible, signature_matrix, similar_groups
+from triplake.llm.groups import in_cells, possible, signature_matrix, similar_groups, without
 from triplake.llm.words import byte_words
-from triplake.session import materialize
+from triplake.session import materialize, text_batches
 
 SHINGLE = 5
 SIMILAR = 75  # percent of the union that the intersection must reach
 REGISTERS, BAND, MANTISSA = 128, 4, 10
 TOGETHER = 4_000_000  # characters of similar texts in one block that a task compares
 CHUNK = 1 << 15  # shingles hashed at a time, to stay in the processor's cache
+TEXTS = 100  # texts whose single words are in memory at a time
 _random = np.random.default_rng(20)
 FLIP = _random.integers(0, 1 << 63, REGISTERS, np.uint64)
 SPREAD = _random.integers(0, 1 << 63, REGISTERS, np.uint64) | np.uint64(1)
@@ -47,11 +48,14 @@ def shingle_set(words: np.ndarray) -> np.ndarray:
 
 def shingle_sets(texts: pd.Series) -> list[np.ndarray]:
     """The shingle set of every text; empty for a null text or one without words."""
-    words = [byte_words(t) for t in texts]
-    ends = np.cumsum([len(w) for w in words])
-    flat = np.fromiter((w for ws in words for w in ws), object, ends[-1] if len(ends) else 0)
-    hashes = pd.util.hash_array(flat, categorize=False) if len(flat) else np.zeros(0, np.uint64)
-    return [shingle_set(h) for h in np.split(hashes, ends[:-1])]
+    sets = []
+    for at in range(0, len(texts), TEXTS):
+        words = [byte_words(t) for t in texts.iloc[at:at + TEXTS]]
+        ends = np.cumsum([len(w) for w in words])
+        flat = np.fromiter((w for ws in words for w in ws), object, ends[-1])
+        hashes = pd.util.hash_array(flat, categorize=False) if len(flat) else np.zeros(0, np.uint64)
+        sets += [shingle_set(h) for h in np.split(hashes, ends[:-1])]
+    return sets
 
 
 def registers(sets: list[np.ndarray]) -> np.ndarray:
@@ -134,6 +138,7 @@ def _link_components(part: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
+@text_batches
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Component of near-duplicates for every row of ``docs`` (``doc_id``, ``text``).
 
@@ -186,5 +191,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-rows")
     found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    kept = rows.select("_row", "doc_id").join(found, "_row").groupBy("component_id").agg(F.min(place)["_row"].alias("_row"))
-    return rows.join(kept.select("_row"), "_row", "left_semi").select(*docs.columns)
+    placed = materialize(rows.select("_row", "doc_id").join(found, "_row"), "components")
+    kept = placed.groupBy("component_id").agg(F.min(place)["_row"].alias("kept"), F.count("*").alias("n")).filter("n > 1")
+    gone = materialize(placed.join(kept, "component_id").filter("_row != kept").select("_row"), "near-copies")
+    return without(rows, "_row", gone).select(*docs.columns)
