@@ -110,3 +110,20 @@ def test_only_possible_repeats_are_compared_by_text(make_documents, monkeypatch)
     monkeypatch.setattr(d, "_line_texts", lambda docs, lines: read.append(lines.count()) or texts(docs, lines))
     left = d.remove_repeated_lines(make_documents([*own, LONG, MOVED])).filter("removed_lines > 0").collect()
     assert [r.doc_id for r in left] == [61] and read == [2]
+
+
+def test_documents_without_repeats_are_not_moved(spark, make_documents):
+    # made up for the test
+    rng = random.Random(9)
+    own = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=90)) for _ in range(59)]
+    docs = make_documents([SHARED, *own, SHARED])
+    docs = spark.createDataFrame(docs.orderBy(F.desc("doc_id")).collect(), docs.schema)
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        rows = d.remove_repeated_lines(docs).collect()
+    finally:
+        spark.conf.set(key, before)
+    assert [r.doc_id for r in rows if r.removed_lines] == [60]
+    assert [r.doc_id for r in rows if not r.removed_lines] == list(range(59, -1, -1))

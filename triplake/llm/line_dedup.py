@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from triplake.llm.groups import connected, in_cells, possible
+from triplake.llm.groups import connected, in_cells, marked, possible
 from triplake.llm.words import NOT_SPACE, document_key
 from triplake.session import materialize, temporary_folders, text_batches
 
@@ -351,7 +351,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without repeated lines, with ``removed_lines`` counting them; null and empty texts stay as they are."""
     found = repeated_lines(docs).withColumnRenamed("doc_id", "key")
-    both = docs.select("doc_id", F.struct(*docs.columns).alias("row")).join(found, F.col("doc_id") == F.col("key"), "left")
+    # only documents that may have repeated lines are shuffled
+    rows = marked(docs.select("doc_id", F.struct(*docs.columns).alias("row")), "doc_id", found.select("key"))
+    both = rows.filter("_possible").join(found, F.col("doc_id") == F.col("key"), "left").select("row", "lines").union(
+        rows.filter("not _possible").select("row", F.lit(None).cast("array<int>").alias("lines")))
     cut = F.array_join(F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains("lines", i)), "\n")
     text = F.when(F.col("lines").isNull(), F.col("row.text")).otherwise(cut)
     return both.select(*((text if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns if c != "removed_lines"),
